@@ -32,6 +32,22 @@ def with_layout(listing: DataFrame, roots: Sequence[str], allow_loose: bool = Tr
     )
 
 
+def accepted_entries(
+    listing: DataFrame,
+    roots: Sequence[str] = (P.TRAIN_ROOT,),
+    allow_loose: bool = True,
+) -> DataFrame:
+    """Accepted entries under ``roots`` with repeated entries still present.
+
+    For statistics that repeats cannot change (distinct words, the largest
+    file), this avoids the de-duplicating shuffle entirely.
+    """
+    laid = with_layout(listing, roots, allow_loose)
+    return laid.where(F.col("reason").isNull() & F.col("content").isNotNull()).select(
+        "path", "split", "doc_class", "file_name", "modified", "length", "content"
+    )
+
+
 def accepted_files(
     listing: DataFrame,
     roots: Sequence[str] = (P.TRAIN_ROOT,),
@@ -49,12 +65,7 @@ def accepted_files(
     than once per input partition. Columns the caller never uses (usually
     ``content``) are pruned by Catalyst before the scan.
     """
-    laid = with_layout(listing, roots, allow_loose)
-    return (
-        laid.where(F.col("reason").isNull() & F.col("content").isNotNull())
-        .select("path", "split", "doc_class", "file_name", "modified", "length", "content")
-        .dropDuplicates(["path"])
-    )
+    return accepted_entries(listing, roots, allow_loose).dropDuplicates(["path"])
 
 
 def rejected_entries(listing: DataFrame, roots: Sequence[str] = P.BOTH_ROOTS) -> DataFrame:
