@@ -28,3 +28,37 @@ def merge_file_changes(spark: SparkSession, tables_dir: str, location: str | Non
 def late_changes(spark: SparkSession, tables_dir: str, max_delay_seconds: int = 3600) -> DataFrame:
     """Changes that arrived more than an hour after they happened."""
     return C.late_changes(file_changes(spark, tables_dir), max_delay_seconds)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the jobs above.
+
+# Changes that arrived more than an hour after they happened, once each.
+LATE_CHANGES_SQL = """
+SELECT DISTINCT change_id, path, change, changed_at, received_at,
+       floor((epoch_us(received_at) - epoch_us(changed_at)) / 1000000)::BIGINT AS delay_seconds
+FROM file_changes
+WHERE epoch_us(received_at) - epoch_us(changed_at) > 3600000000
+"""
+
+# The listing after the winning change of each path is applied.
+MERGE_FILE_CHANGES_SQL = """
+WITH base AS (SELECT DISTINCT path, modified, length, content FROM corpus_files),
+ch AS (SELECT DISTINCT change_id, path, change, changed_at, content FROM file_changes),
+win AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY path ORDER BY changed_at DESC, change_id DESC) AS rn FROM ch)
+  WHERE rn = 1
+), joined AS (
+  SELECT coalesce(b.path, w.path) AS path, b.modified AS b_modified, b.length AS b_length, b.content AS b_content,
+         w.change, w.changed_at, w.content AS w_content, b.path IS NOT NULL AS listed, w.path IS NOT NULL AS changed
+  FROM base b FULL OUTER JOIN win w ON b.path = w.path
+), applied AS (
+  SELECT *, changed AND (NOT listed OR changed_at > b_modified) AS applies FROM joined
+)
+SELECT path,
+       CASE WHEN applies THEN changed_at ELSE b_modified END AS modified,
+       CASE WHEN applies THEN octet_length(w_content) ELSE b_length END AS length,
+       CASE WHEN applies THEN w_content ELSE b_content END AS content
+FROM applied
+WHERE (applies AND change = 'put') OR (NOT coalesce(applies, false) AND listed)
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from corpuskit.functions.paths import TRAIN_ROOT
 from corpuskit.functions.text import decode_utf8, starts_with_bom
 from corpuskit.operators import counts, documents
+from corpuskit.plans.listing import ACCEPTED_FILES_SQL
 from corpuskit.sources.listing import accepted_files
 from corpuskit.sources.tables import corpus_files
 
@@ -131,3 +132,12 @@ def text_encoding_issues(spark: SparkSession, tables_dir: str, root: str = TRAIN
         )
         .where(F.col("malformed") | F.col("has_bom"))
     )
+
+
+# Reference SQL (DuckDB dialect) for the per-class storage report.
+CLASS_STORAGE_REPORT_SQL = ACCEPTED_FILES_SQL + """
+SELECT doc_class, count(*) AS n_files, sum(length) AS total_bytes,
+       count(*) FILTER (WHERE length = 0) AS n_empty, count(*) FILTER (WHERE length < 4096) AS n_small,
+       max(length) AS max_bytes, min(modified) AS first_modified, max(modified) AS last_modified
+FROM accepted WHERE split = 'train' GROUP BY doc_class
+"""

@@ -165,3 +165,92 @@ def combined_class_word_counts(spark: SparkSession, tables_dir: str, root: str =
     )
     records = packed_records(spark, tables_dir).select("doc_key", "content").unionByName(new_records)
     return counts.word_class_count(records.select(class_from_key("doc_key").alias("doc_class"), "content"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what the reports above return, over
+# the tables registered as views under their own names.
+
+# Accepted files of both roots, with split, class, file name and depth.
+ACCEPTED_FILES_SQL = """
+WITH entries AS (
+  SELECT DISTINCT path, modified, length, content FROM corpus_files
+), laid AS (
+  SELECT *, CASE WHEN starts_with(path, 'file:/data/corpus/train/') THEN 'file:/data/corpus/train'
+                 WHEN starts_with(path, 'file:/data/corpus/test/') THEN 'file:/data/corpus/test' END AS root
+  FROM entries
+), parts AS (
+  SELECT *, regexp_extract(root, '[^/]+$') AS split,
+         string_split(substr(path, length(root) + 2), '/') AS segs
+  FROM laid WHERE root IS NOT NULL
+), named AS (
+  SELECT *, len(segs) AS depth, segs[-1] AS file_name,
+         CASE WHEN len(segs) = 2 THEN segs[1] END AS dir_name
+  FROM parts
+), judged AS (
+  SELECT *, CASE
+      WHEN depth > 2 THEN 'nested'
+      WHEN starts_with(file_name, '.') OR starts_with(file_name, '_')
+        OR coalesce(starts_with(dir_name, '.') OR starts_with(dir_name, '_'), false) THEN 'hidden'
+      WHEN ends_with(file_name, '._COPYING_') THEN 'partial'
+      WHEN content IS NULL THEN 'unreadable' END AS reason
+  FROM named
+), accepted AS (
+  SELECT path, split, coalesce(dir_name, split) AS doc_class, dir_name, file_name, modified, length, content
+  FROM judged WHERE reason IS NULL
+)
+"""
+
+CORPUS_MANIFEST_SQL = ACCEPTED_FILES_SQL + """
+SELECT path, split, doc_class, file_name, length, modified FROM accepted
+"""
+
+REJECTED_ENTRIES_SQL = ACCEPTED_FILES_SQL + """
+SELECT path, reason, length FROM judged WHERE reason IS NOT NULL
+"""
+
+CLASS_SPLIT_COUNTS_SQL = ACCEPTED_FILES_SQL + """
+SELECT doc_class, count(*) FILTER (WHERE split = 'train') AS n_train,
+       count(*) FILTER (WHERE split = 'test') AS n_test,
+       (count(*) FILTER (WHERE split = 'test'))::DOUBLE / count(*) AS test_share
+FROM accepted WHERE dir_name IS NOT NULL GROUP BY doc_class
+"""
+
+CATALOG_COVERAGE_SQL = ACCEPTED_FILES_SQL + """
+, present AS (
+  SELECT doc_class AS class_dir, count(*) FILTER (WHERE split = 'train') AS n_train,
+         count(*) FILTER (WHERE split = 'test') AS n_test
+  FROM accepted WHERE dir_name IS NOT NULL GROUP BY doc_class
+)
+SELECT coalesce(p.class_dir, c.class_dir) AS class_dir, c.class_dir IS NOT NULL AS in_catalog,
+       c.label_id, c.retired, coalesce(p.n_train, 0) AS n_train, coalesce(p.n_test, 0) AS n_test
+FROM present p FULL OUTER JOIN class_dirs c ON p.class_dir = c.class_dir
+"""
+
+GROUP_DOC_COUNTS_SQL = ACCEPTED_FILES_SQL + """
+SELECT c.top_group, count(DISTINCT a.doc_class) AS n_classes, count(*) AS doc_count
+FROM accepted a LEFT JOIN class_dirs c ON a.doc_class = c.class_dir
+WHERE a.dir_name IS NOT NULL AND a.split = 'train'
+GROUP BY c.top_group
+"""
+
+CLASS_MERGE_REPORT_SQL = ACCEPTED_FILES_SQL + """
+, per_class AS (
+  SELECT doc_class, split_part(doc_class, '_', 1) AS packed_class, count(*) AS n_files
+  FROM accepted WHERE dir_name IS NOT NULL AND split = 'train' GROUP BY doc_class
+)
+SELECT doc_class, packed_class, n_files FROM per_class
+WHERE packed_class IN (SELECT packed_class FROM per_class GROUP BY packed_class HAVING count(*) > 1)
+"""
+
+EXACT_DUPLICATE_CONTENTS_SQL = ACCEPTED_FILES_SQL + """
+, hashed AS (
+  SELECT path, split, doc_class, sha256(content) AS content_sha256
+  FROM accepted WHERE dir_name IS NOT NULL AND length > 0
+), groups AS (
+  SELECT content_sha256, count(*) AS n_copies, count(DISTINCT doc_class) AS n_classes
+  FROM hashed GROUP BY content_sha256 HAVING count(*) > 1
+)
+SELECT h.path, h.split, h.doc_class, h.content_sha256, g.n_copies, g.n_classes
+FROM hashed h JOIN groups g USING (content_sha256)
+"""

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from corpuskit.functions.paths import BOTH_ROOTS, TRAIN_ROOT
 from corpuskit.functions.text import class_from_key, make_doc_key, source_from_key
 from corpuskit.operators import counts
+from corpuskit.plans.listing import ACCEPTED_FILES_SQL
 from corpuskit.sinks import store
 from corpuskit.sinks.packed_store import write_packed_store
 from corpuskit.sinks.text import read_numbered_lines, write_tsv
@@ -290,3 +291,50 @@ def pack_into_sized_containers(
         F.sum(F.octet_length("content")).cast("long").alias("n_bytes"),
     )
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what the jobs above return, over the
+# tables registered as views under their own names.
+
+# Documents per class of the packed archive, the class cut at the first '_'.
+PACKED_CLASS_DOC_COUNTS_SQL = """
+SELECT split_part(doc_key, '_', 1) AS doc_class, count(*) AS doc_count
+FROM packed_records GROUP BY 1
+"""
+
+# The document count output lines, numbered in byte order of the class.
+DOC_COUNTS_TSV_SQL = """
+WITH c AS (SELECT split_part(doc_key, '_', 1) AS doc_class, count(*) AS n FROM packed_records GROUP BY 1)
+SELECT row_number() OVER (ORDER BY doc_class) AS pos, doc_class || chr(9) || n AS line FROM c
+"""
+
+PACKED_RECORDS_LABELLED_SQL = """
+SELECT doc_key, split_part(doc_key, '_', 1) AS doc_class,
+       CASE WHEN strpos(doc_key, '_') > 0 THEN substr(doc_key, strpos(doc_key, '_') + 1) END AS source_path,
+       octet_length(content) AS n_bytes
+FROM packed_records
+"""
+
+PACKED_RECORD_ISSUES_SQL = """
+WITH k AS (
+  SELECT doc_key, count(*) AS n_records, count(DISTINCT content) AS n_contents FROM packed_records GROUP BY doc_key
+), issues AS (
+  SELECT doc_key, 'no_separator' AS issue, n_records, n_contents FROM k WHERE strpos(doc_key, '_') = 0
+  UNION ALL SELECT doc_key, 'empty_class', n_records, n_contents FROM k WHERE starts_with(doc_key, '_')
+  UNION ALL SELECT doc_key, 'repeated_same', n_records, n_contents FROM k WHERE n_records > 1 AND n_contents = 1
+  UNION ALL SELECT doc_key, 'repeated_conflict', n_records, n_contents FROM k WHERE n_records > 1 AND n_contents > 1
+)
+SELECT * FROM issues
+"""
+
+# Accepted training files per class, full directory names as classes.
+TREE_CLASS_DOC_COUNTS_SQL = ACCEPTED_FILES_SQL + """
+SELECT doc_class, count(*) AS doc_count FROM accepted WHERE split = 'train' GROUP BY doc_class
+"""
+
+# The same files counted after packing: the class is cut at its first '_'.
+TREE_DOC_COUNTS_VIA_PACK_SQL = ACCEPTED_FILES_SQL + """
+SELECT split_part(doc_class || '_' || path, '_', 1) AS doc_class, count(*) AS doc_count
+FROM accepted WHERE split = 'train' GROUP BY 1
+"""
