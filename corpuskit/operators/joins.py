@@ -1,0 +1,29 @@
+"""Joins against a side whose size is only known at run time.
+
+A broadcast is used only after the small side has been counted and found
+within ``max_rows``; beyond that the join is left to a shuffle (sort-merge)
+join, which scales with the data. The count is one cheap extra job over the
+small side only.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    on: str | list[str],
+    how: str = "inner",
+    max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """``big.join(small, on, how)``, broadcasting ``small`` when its row count
+    is proven to be at most ``max_rows``."""
+    n = small.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)

@@ -51,10 +51,13 @@ class Model:
     """Class constants and per-word log counts of a trained model."""
 
     def __init__(self, train_docs: DataFrame):
-        self.class_word_counts = counts.word_class_count(train_docs)
+        # The class-word counts feed the vocabulary size, the class totals and
+        # the word table: compute them once and cut the lineage there
+        # (reliable checkpoint in the shared checkpoint folder).
+        self.class_word_counts = counts.word_class_count(train_docs).checkpoint()
         priors = class_priors(train_docs)
         tokens = self.class_word_counts.groupBy("doc_class").agg(F.sum("word_count").alias("_tokens"))
-        vocab_size = self.class_word_counts.select("word").distinct().count()
+        vocab_size = self.class_word_counts.agg(F.count_distinct("word")).first()[0]
         classes = (
             priors.join(tokens, "doc_class", "left")
             .select("doc_class", "log_prior", F.coalesce("_tokens", F.lit(0)).alias("tokens"))
@@ -114,20 +117,24 @@ def classify(model: Model, docs: DataFrame) -> DataFrame:
     of the maximum tie, and ties go to the smaller class in byte order.
     """
     bag = document_word_counts(docs)
-    joined = bag.join(model.word_table(), "word")
-    in_vocab = joined.groupBy("path").agg(F.sum("word_count").alias("n_in_vocab"))
-    sparse = (
-        joined.select("path", "word_count", F.explode("entries").alias("e"))
+    # Each in-vocabulary (document, word) row contributes n(w) * ln(count+1)
+    # to every class that saw the word, and n(w) to the document's count of
+    # in-vocabulary tokens. The latter rides along as one more entry with a
+    # NULL class and a factor of 1, so the joined rows are aggregated once.
+    in_vocab_entry = F.struct(F.lit(None).cast("string").alias("doc_class"), F.lit(1.0).alias("log_count"))
+    per_class = (
+        bag.join(model.word_table(), "word")
+        .select("path", "word_count", F.explode(F.concat("entries", F.array(in_vocab_entry))).alias("e"))
         .groupBy("path", F.col("e.doc_class").alias("doc_class"))
         .agg(F.sum(F.col("word_count") * F.col("e.log_count")).alias("s"))
-        .groupBy("path")
-        .agg(F.map_from_entries(F.collect_list(F.struct("doc_class", "s"))).alias("sparse"))
     )
-    per_doc = (
-        docs.select("path", F.col("doc_class").alias("true_class"))
-        .join(in_vocab, "path", "left")
-        .join(sparse, "path", "left")
+    per_path = per_class.groupBy("path").agg(
+        F.sum(F.when(F.col("doc_class").isNull(), F.col("s"))).cast("long").alias("n_in_vocab"),
+        F.map_from_entries(
+            F.collect_list(F.when(F.col("doc_class").isNotNull(), F.struct("doc_class", "s")))
+        ).alias("sparse"),
     )
+    per_doc = docs.select("path", F.col("doc_class").alias("true_class")).join(per_path, "path", "left")
     n = F.coalesce(F.col("n_in_vocab"), F.lit(0))
     scores = F.transform(
         model.class_constants(),

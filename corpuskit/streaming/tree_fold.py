@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from corpuskit.functions.paths import TRAIN_ROOT
 from corpuskit.operators import changes as C
 from corpuskit.operators.documents import words
+from corpuskit.operators.joins import join_small
 from corpuskit.sinks import store
 from corpuskit.sources.listing import accepted_entries
 from corpuskit.sources.tables import FILE_CHANGES_SCHEMA
@@ -118,10 +119,12 @@ class TreeFold:
         if _committed_for_batch(spark, self.state_location, batch_id):
             return
         prev_state_loc = _latest_or_none(spark, self.state_location, batch_id)
-        winners = C.winning_changes(batch)
+        # The batch's winners are reused several times below: cut their
+        # lineage once (reliable checkpoint in the shared checkpoint folder).
+        winners = C.winning_changes(batch).checkpoint()
         touched = winners.select("path")
 
-        base = C.listing_versions(self.listing.join(touched, "path", "left_semi"))
+        base = C.listing_versions(join_small(self.listing, touched, "path", "left_semi"))
         if prev_state_loc:
             prev_state = spark.read.parquet(prev_state_loc)
             known = prev_state.join(touched, "path", "left_semi")
