@@ -99,17 +99,24 @@ def top_words_per_class(word_counts: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
-def class_totals(docs: DataFrame, class_word_counts: DataFrame) -> DataFrame:
+def class_totals(docs: DataFrame) -> DataFrame:
     """Documents, tokens and distinct words per class.
 
-    Both sides are per-class aggregates (one row per class), so the join is
-    between two small results; adaptive execution turns it into a broadcast
-    join at run time once their actual size is known.
+    Both branches start from the same tokenized documents, so Spark reuses
+    one de-duplication exchange for them; each ends in a per-class aggregate
+    (one row per class), and adaptive execution broadcasts the smaller one
+    for the final join once their actual size is known.
     """
-    per_class_docs = doc_class_count(docs).withColumnRenamed("doc_count", "n_docs")
-    per_class_words = class_word_counts.groupBy("doc_class").agg(
-        F.sum("word_count").cast("long").alias("n_tokens"),
-        F.count(F.lit(1)).alias("n_words"),
+    toks = tokenized(docs)
+    per_class_docs = toks.groupBy("doc_class").agg(
+        F.count(F.lit(1)).alias("n_docs"),
+        F.sum("n_tokens").cast("long").alias("n_tokens"),
+    )
+    per_class_words = (
+        toks.select("doc_class", F.explode("tokens").alias("word"))
+        .distinct()
+        .groupBy("doc_class")
+        .agg(F.count(F.lit(1)).alias("n_words"))
     )
     return (
         per_class_docs.join(per_class_words, "doc_class", "left")
@@ -123,19 +130,19 @@ def class_totals(docs: DataFrame, class_word_counts: DataFrame) -> DataFrame:
 
 
 def token_lengths(docs: DataFrame) -> DataFrame:
-    """``doc_class`` and ``n_tokens`` of each document."""
-    return tokenized(docs).select("doc_class", "n_tokens")
+    """``path``, ``doc_class`` and ``n_tokens`` of each document."""
+    return tokenized(docs).select("path", "doc_class", "n_tokens")
 
 
-def class_length_summary(docs: DataFrame) -> DataFrame:
-    """Count, min, max, mean and median of document lengths (in tokens) per class.
+def class_length_summary(lengths: DataFrame) -> DataFrame:
+    """Count, min, max, mean and median of document lengths (in tokens) per
+    class, from one ``doc_class, n_tokens`` row per document.
 
     The median is the smallest length ``c`` such that at least half the
     documents have at most ``c`` tokens (``percentile_disc(0.5)``), computed
     exactly from per-class length frequencies, which partial aggregation keeps
     small however many documents a class has.
     """
-    lengths = token_lengths(docs)
     freq = lengths.groupBy("doc_class", "n_tokens").agg(F.count(F.lit(1)).alias("_f"))
     per_class = freq.groupBy("doc_class").agg(
         F.sum("_f").cast("long").alias("n_docs"),

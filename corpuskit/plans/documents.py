@@ -13,7 +13,7 @@ from corpuskit.functions.paths import TRAIN_ROOT
 from corpuskit.functions.text import decode_utf8, starts_with_bom
 from corpuskit.operators import counts, documents
 from corpuskit.plans.listing import ACCEPTED_FILES_SQL
-from corpuskit.sources.listing import accepted_files
+from corpuskit.sources.listing import accepted_entries, accepted_files, distinct_paths
 from corpuskit.sources.tables import corpus_files
 
 
@@ -21,6 +21,11 @@ def accepted(spark: SparkSession, tables_dir: str, root: str = TRAIN_ROOT) -> Da
     return accepted_files(corpus_files(spark, tables_dir), [root])
 
 
+def entries(spark: SparkSession, tables_dir: str, root: str = TRAIN_ROOT) -> DataFrame:
+    """Accepted entries before de-duplication (see ``distinct_paths``)."""
+    return accepted_entries(corpus_files(spark, tables_dir), [root])
+
+
 def decoded_documents(spark: SparkSession, tables_dir: str, root: str = TRAIN_ROOT) -> DataFrame:
     """Each accepted file's text, malformed bytes replaced rather than failing."""
     return accepted(spark, tables_dir, root).select("path", "doc_class", decode_utf8("content").alias("text"))
@@ -35,8 +40,11 @@ def document_tokens(spark: SparkSession, tables_dir: str, root: str = TRAIN_ROOT
 
 
 def document_stats(spark: SparkSession, tables_dir: str, root: str = TRAIN_ROOT) -> DataFrame:
-    """Bytes, characters, tokens and distinct tokens of every accepted file."""
-    return documents.document_stats(accepted(spark, tables_dir, root))
+    """Bytes, characters, tokens and distinct tokens of every accepted file.
+
+    Measured where the file is read; only the measurements are shuffled.
+    """
+    return distinct_paths(documents.document_stats(entries(spark, tables_dir, root)))
 
 
 def document_word_counts(spark: SparkSession, tables_dir: str, root: str = TRAIN_ROOT) -> DataFrame:
@@ -79,13 +87,16 @@ def top_words_per_class(
 
 def class_totals(spark: SparkSession, tables_dir: str, root: str = TRAIN_ROOT) -> DataFrame:
     """Documents, tokens and distinct words per class."""
-    docs = accepted(spark, tables_dir, root)
-    return counts.class_totals(docs, counts.word_class_count(docs))
+    return counts.class_totals(accepted(spark, tables_dir, root))
 
 
 def class_length_summary(spark: SparkSession, tables_dir: str, root: str = TRAIN_ROOT) -> DataFrame:
-    """Count, minimum, maximum, mean and median document length per class."""
-    return counts.class_length_summary(accepted(spark, tables_dir, root))
+    """Count, minimum, maximum, mean and median document length per class.
+
+    Token counts are taken where each file is read; only they are shuffled.
+    """
+    lengths = distinct_paths(counts.token_lengths(entries(spark, tables_dir, root)))
+    return counts.class_length_summary(lengths)
 
 
 def class_storage_report(spark: SparkSession, tables_dir: str, root: str = TRAIN_ROOT) -> DataFrame:
@@ -121,8 +132,8 @@ def text_encoding_issues(spark: SparkSession, tables_dir: str, root: str = TRAIN
     in_text = F.char_length(fixed) - F.char_length(F.replace(fixed, F.lit("\ufffd"), F.lit("")))
     spaced_hex = F.regexp_replace(F.hex("content"), "(..)", "$1 ")
     genuine = F.regexp_count(spaced_hex, F.lit("EF BF BD "))
-    return (
-        accepted(spark, tables_dir, root)
+    flagged = (
+        entries(spark, tables_dir, root)
         .select(
             "path",
             "doc_class",
@@ -132,6 +143,7 @@ def text_encoding_issues(spark: SparkSession, tables_dir: str, root: str = TRAIN
         )
         .where(F.col("malformed") | F.col("has_bom"))
     )
+    return distinct_paths(flagged)
 
 
 # Reference SQL (DuckDB dialect) for the per-class storage report.

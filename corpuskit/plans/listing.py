@@ -16,7 +16,13 @@ from corpuskit.functions.paths import BOTH_ROOTS, TRAIN_ROOT
 from corpuskit.functions.text import class_from_key, make_doc_key
 from corpuskit.operators import counts
 from corpuskit.sinks import store
-from corpuskit.sources.listing import accepted_files, paths_outside, rejected_entries as rejected
+from corpuskit.sources.listing import (
+    accepted_entries,
+    accepted_files,
+    distinct_paths,
+    paths_outside,
+    rejected_entries as rejected,
+)
 from corpuskit.sources.tables import class_dirs, corpus_files, packed_records
 
 
@@ -130,12 +136,12 @@ def exact_duplicate_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted non-empty files whose bytes equal another path's bytes.
 
     Files are grouped by SHA-256 of their content: the digest is computed
-    where the file is read, so only ``(path, digest, class)`` rows are
-    shuffled. Group sizes come from an aggregate (partial per task, so one
+    where the file is read, before repeated entries are removed, so only
+    ``(path, digest, class)`` rows are ever shuffled. Group sizes come from an aggregate (partial per task, so one
     hugely repeated content stays cheap) joined back on the digest.
     """
-    files = (
-        _class_files(spark, tables_dir)
+    files = distinct_paths(
+        accepted_entries(corpus_files(spark, tables_dir), BOTH_ROOTS, allow_loose=False)
         .where(F.col("length") > 0)
         .select("path", "split", "doc_class", F.sha2("content", 256).alias("content_sha256"))
     )

@@ -68,6 +68,17 @@ def accepted_files(
     return accepted_entries(listing, roots, allow_loose).dropDuplicates(["path"])
 
 
+def distinct_paths(entries: DataFrame) -> DataFrame:
+    """One row per path of entries derived from the listing.
+
+    Repeated entries are identical rows, so any value computed from one
+    (a digest, a token count, a flag) is the same for all its copies. Jobs
+    that only need such values compute them on the entries and de-duplicate
+    afterwards: the shuffle then moves those values instead of file bytes.
+    """
+    return entries.dropDuplicates(["path"])
+
+
 def rejected_entries(listing: DataFrame, roots: Sequence[str] = P.BOTH_ROOTS) -> DataFrame:
     """Entries under ``roots`` that are not documents, one row per distinct
     path, with the first reason that applies (``nested``, ``hidden``,
