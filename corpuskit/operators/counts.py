@@ -99,33 +99,33 @@ def top_words_per_class(word_counts: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
+def with_document_markers(docs: DataFrame, keys: list[str]) -> DataFrame:
+    """Token rows of each document preceded by one marker row (``word`` NULL).
+
+    Tokens are never NULL, so the marker lets one aggregation count
+    documents and tokens together, with no second pass over the documents.
+    """
+    marker = F.array(F.lit(None).cast("string"))
+    return tokenized(docs).select(*keys, F.explode(F.concat(marker, "tokens")).alias("word"))
+
+
 def class_totals(docs: DataFrame) -> DataFrame:
-    """Documents, tokens and distinct words per class.
+    """Documents, tokens and distinct words per class, in one pass.
 
-    Both branches start from the same tokenized documents, so Spark reuses
-    one de-duplication exchange for them; each ends in a per-class aggregate
-    (one row per class), and adaptive execution broadcasts the smaller one
-    for the final join once their actual size is known.
+    One aggregate per (class, word) counts occurrences, the document markers
+    counting documents; a second, per class, sums them up. Both are partial
+    aggregates, so neither moves more than one row per task and key.
     """
-    toks = tokenized(docs)
-    per_class_docs = toks.groupBy("doc_class").agg(
-        F.count(F.lit(1)).alias("n_docs"),
-        F.sum("n_tokens").cast("long").alias("n_tokens"),
-    )
-    per_class_words = (
-        toks.select("doc_class", F.explode("tokens").alias("word"))
-        .distinct()
-        .groupBy("doc_class")
-        .agg(F.count(F.lit(1)).alias("n_words"))
+    per_word = (
+        with_document_markers(docs, ["doc_class"])
+        .groupBy("doc_class", "word")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    return (
-        per_class_docs.join(per_class_words, "doc_class", "left")
-        .select(
-            "doc_class",
-            "n_docs",
-            F.coalesce("n_tokens", F.lit(0)).cast("long").alias("n_tokens"),
-            F.coalesce("n_words", F.lit(0)).cast("long").alias("n_words"),
-        )
+    is_doc = F.col("word").isNull()
+    return per_word.groupBy("doc_class").agg(
+        F.coalesce(F.sum(F.when(is_doc, F.col("n"))), F.lit(0)).cast("long").alias("n_docs"),
+        F.coalesce(F.sum(F.when(~is_doc, F.col("n"))), F.lit(0)).cast("long").alias("n_tokens"),
+        F.count(F.when(~is_doc, F.lit(1))).cast("long").alias("n_words"),
     )
 
 
@@ -139,27 +139,13 @@ def class_length_summary(lengths: DataFrame) -> DataFrame:
     class, from one ``doc_class, n_tokens`` row per document.
 
     The median is the smallest length ``c`` such that at least half the
-    documents have at most ``c`` tokens (``percentile_disc(0.5)``), computed
-    exactly from per-class length frequencies, which partial aggregation keeps
-    small however many documents a class has.
+    documents have at most ``c`` tokens: ``percentile_disc(0.5)``, exact, kept
+    by partial aggregation as per-class frequencies of distinct lengths.
     """
-    freq = lengths.groupBy("doc_class", "n_tokens").agg(F.count(F.lit(1)).alias("_f"))
-    per_class = freq.groupBy("doc_class").agg(
-        F.sum("_f").cast("long").alias("n_docs"),
+    return lengths.groupBy("doc_class").agg(
+        F.count(F.lit(1)).alias("n_docs"),
         F.min("n_tokens").cast("long").alias("min_tokens"),
         F.max("n_tokens").cast("long").alias("max_tokens"),
-        (F.sum(F.col("n_tokens") * F.col("_f")) / F.sum("_f")).cast("double").alias("mean_tokens"),
-    )
-    # Cumulative frequency over the distinct lengths of each class; a class has
-    # at most as many distinct lengths as its longest document has tokens.
-    w = Window.partitionBy("doc_class").orderBy("n_tokens").rowsBetween(Window.unboundedPreceding, 0)
-    cum = freq.withColumn("_cum", F.sum("_f").over(w))
-    median = (
-        cum.join(per_class.select("doc_class", "n_docs"), "doc_class")
-        .where(F.col("_cum") * 2 >= F.col("n_docs"))
-        .groupBy("doc_class")
-        .agg(F.min("n_tokens").cast("long").alias("median_tokens"))
-    )
-    return per_class.join(median, "doc_class").select(
-        "doc_class", "n_docs", "min_tokens", "max_tokens", "mean_tokens", "median_tokens"
+        F.avg("n_tokens").cast("double").alias("mean_tokens"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY n_tokens)").cast("long").alias("median_tokens"),
     )
