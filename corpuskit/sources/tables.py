@@ -32,12 +32,29 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame, key: str | None = None) -> DataFrame:
+    """``df`` with at least the session's default parallelism.
+
+    Per-row work on file content (decoding, tokenizing, hashing) runs in the
+    scan's tasks. A large table arrives in many splits and is left alone; a
+    small table stored as one row group would be a single task, so it is
+    spread, by hash of ``key`` when given (a later aggregation on that key
+    then reuses the partitioning instead of shuffling again), else
+    round-robin. Filters and column pruning still reach the scan through the
+    repartition.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key) if key else df.repartition(target)
+
+
 def corpus_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "corpus_files")
+    return spread(read_table(spark, tables_dir, "corpus_files"), "path")
 
 
 def packed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "packed_records")
+    return spread(read_table(spark, tables_dir, "packed_records"))
 
 
 def file_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
