@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpuskit.operators import counts
-from corpuskit.operators.documents import document_word_counts
+from corpuskit.sinks.store import reliable_checkpoint
 
 MAX_CLASSES = 100_000
 TIE_TOLERANCE = 1e-9
@@ -51,23 +51,33 @@ class Model:
     """Class constants and per-word log counts of a trained model."""
 
     def __init__(self, train_docs: DataFrame):
-        # The class-word counts feed the vocabulary size, the class totals and
-        # the word table: compute them once and cut the lineage there
-        # (reliable checkpoint in the shared checkpoint folder).
-        self.class_word_counts = counts.word_class_count(train_docs).checkpoint()
-        priors = class_priors(train_docs)
-        tokens = self.class_word_counts.groupBy("doc_class").agg(F.sum("word_count").alias("_tokens"))
-        vocab_size = self.class_word_counts.agg(F.count_distinct("word")).first()[0]
-        classes = (
-            priors.join(tokens, "doc_class", "left")
-            .select("doc_class", "log_prior", F.coalesce("_tokens", F.lit(0)).alias("tokens"))
-            .limit(MAX_CLASSES + 1)
-            .collect()
+        # One pass over the training files: per (class, word) occurrences,
+        # with one marker row per document (word NULL) counting the files.
+        # The result feeds the priors, the vocabulary size, the class totals
+        # and the word table, so the lineage is cut there (reliable
+        # checkpoint in the shared checkpoint folder).
+        stats = (
+            counts.with_document_markers(train_docs, ["doc_class"])
+            .groupBy("doc_class", "word")
+            .agg(F.count(F.lit(1)).alias("n"))
         )
+        stats = reliable_checkpoint(stats)
+        self.class_word_counts = stats.where(F.col("word").isNotNull()).select(
+            "doc_class", "word", F.col("n").alias("word_count")
+        )
+        is_doc = F.col("word").isNull()
+        per_class = stats.groupBy("doc_class").agg(
+            F.sum(F.when(is_doc, F.col("n"))).alias("docs"),
+            F.coalesce(F.sum(F.when(~is_doc, F.col("n"))), F.lit(0)).alias("tokens"),
+        )
+        classes = per_class.limit(MAX_CLASSES + 1).collect()
         if len(classes) > MAX_CLASSES:
             raise ValueError(f"more than {MAX_CLASSES} classes; refusing to inline the class table")
-        self.vocab_size = int(vocab_size)
-        self.classes = sorted((r["doc_class"], float(r["log_prior"]), int(r["tokens"])) for r in classes)
+        self.vocab_size = int(self.class_word_counts.agg(F.count_distinct("word")).first()[0])
+        total = sum(int(r["docs"]) for r in classes)
+        self.classes = sorted(
+            (r["doc_class"], math.log(int(r["docs"]) / total), int(r["tokens"])) for r in classes
+        )
 
     def log_denominator(self, tokens: int) -> float:
         return math.log(tokens + self.vocab_size)
@@ -116,25 +126,36 @@ def classify(model: Model, docs: DataFrame) -> DataFrame:
     The predicted class maximises the score; scores within ``1e-9`` relative
     of the maximum tie, and ties go to the smaller class in byte order.
     """
-    bag = document_word_counts(docs)
-    # Each in-vocabulary (document, word) row contributes n(w) * ln(count+1)
-    # to every class that saw the word, and n(w) to the document's count of
-    # in-vocabulary tokens. The latter rides along as one more entry with a
-    # NULL class and a factor of 1, so the joined rows are aggregated once.
-    in_vocab_entry = F.struct(F.lit(None).cast("string").alias("doc_class"), F.lit(1.0).alias("log_count"))
+    # One pass over the documents: per (document, word) occurrences plus one
+    # marker row per document, so every document reaches the final
+    # aggregate even when none of its words is in the vocabulary. Each
+    # in-vocabulary row contributes n(w) * ln(count+1) to every class that saw
+    # the word and n(w) to the document's in-vocabulary token count; the
+    # latter rides along as an entry with a NULL class and a factor of 1.
+    bag = (
+        counts.with_document_markers(docs, ["path", "doc_class"])
+        .groupBy("path", F.col("doc_class").alias("true_class"), "word")
+        .agg(F.count(F.lit(1)).alias("word_count"))
+    )
+    entry = F.struct(F.lit(None).cast("string").alias("doc_class"), F.lit(1.0).alias("log_count"))
+    marker = F.struct(F.lit(None).cast("string").alias("doc_class"), F.lit(0.0).alias("log_count"))
+    contributions = (
+        F.when(F.col("word").isNull(), F.array(marker))
+        .when(F.col("entries").isNotNull(), F.concat("entries", F.array(entry)))
+        .otherwise(F.array().cast("array<struct<doc_class:string,log_count:double>>"))
+    )
     per_class = (
-        bag.join(model.word_table(), "word")
-        .select("path", "word_count", F.explode(F.concat("entries", F.array(in_vocab_entry))).alias("e"))
-        .groupBy("path", F.col("e.doc_class").alias("doc_class"))
+        bag.join(model.word_table(), "word", "left")
+        .select("path", "true_class", "word_count", F.explode(contributions).alias("e"))
+        .groupBy("path", "true_class", F.col("e.doc_class").alias("doc_class"))
         .agg(F.sum(F.col("word_count") * F.col("e.log_count")).alias("s"))
     )
-    per_path = per_class.groupBy("path").agg(
+    per_doc = per_class.groupBy("path", "true_class").agg(
         F.sum(F.when(F.col("doc_class").isNull(), F.col("s"))).cast("long").alias("n_in_vocab"),
         F.map_from_entries(
             F.collect_list(F.when(F.col("doc_class").isNotNull(), F.struct("doc_class", "s")))
         ).alias("sparse"),
     )
-    per_doc = docs.select("path", F.col("doc_class").alias("true_class")).join(per_path, "path", "left")
     n = F.coalesce(F.col("n_in_vocab"), F.lit(0))
     scores = F.transform(
         model.class_constants(),

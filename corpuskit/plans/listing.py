@@ -137,17 +137,18 @@ def exact_duplicate_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Files are grouped by SHA-256 of their content: the digest is computed
     where the file is read, before repeated entries are removed, so only
-    ``(path, digest, class)`` rows are ever shuffled. Group sizes come from an aggregate (partial per task, so one
-    hugely repeated content stays cheap) joined back on the digest.
+    ``(path, digest, class)`` rows are ever shuffled. Group sizes come from
+    an aggregate (partial per task, so one hugely repeated content stays
+    cheap) joined back on the digest.
     """
     # The digests are used twice (group sizes, then each file's row): cut the
     # lineage there (reliable checkpoint in the shared checkpoint folder) so
     # file content is read and hashed once.
-    files = distinct_paths(
+    files = store.reliable_checkpoint(distinct_paths(
         accepted_entries(corpus_files(spark, tables_dir), BOTH_ROOTS, allow_loose=False)
         .where(F.col("length") > 0)
         .select("path", "split", "doc_class", F.sha2("content", 256).alias("content_sha256"))
-    ).checkpoint()
+    ))
     groups = (
         files.groupBy("content_sha256")
         .agg(

@@ -15,13 +15,14 @@ code works on a local disk, HDFS or an object store.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 GENERATION_PREFIX = "gen-"
 SUCCESS_MARKER = "_SUCCESS"
@@ -65,14 +66,24 @@ def scratch_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
 
 
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """``df`` materialised in the shared checkpoint folder, lineage cut.
+
+    Used where one intermediate result feeds several later steps; executors
+    lost afterwards do not force its recomputation.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(scratch_root(spark))
+    return df.checkpoint(eager=True)
+
+
 def default_location(spark: SparkSession, job: str, *parts: str) -> str:
     """A stable default output location for ``job`` under the shared folder.
 
     ``parts`` (typically the input folder) are folded into a short digest so
     different inputs do not share one output location.
     """
-    import hashlib
-
     digest = hashlib.sha1("\x00".join(parts).encode("utf-8")).hexdigest()[:12]
     return f"{scratch_root(spark)}/corpuskit/{job}-{digest}"
 

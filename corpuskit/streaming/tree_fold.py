@@ -121,7 +121,7 @@ class TreeFold:
         prev_state_loc = _latest_or_none(spark, self.state_location, batch_id)
         # The batch's winners are reused several times below: cut their
         # lineage once (reliable checkpoint in the shared checkpoint folder).
-        winners = C.winning_changes(batch).checkpoint()
+        winners = store.reliable_checkpoint(C.winning_changes(batch))
         touched = winners.select("path")
 
         base = C.listing_versions(join_small(self.listing, touched, "path", "left_semi"))
