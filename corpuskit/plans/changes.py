@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from corpuskit.operators import changes as C
 from corpuskit.sinks import store
 from corpuskit.sources.tables import corpus_files, file_changes
+from corpuskit.plans.corpus_sql import ACCEPTED_FILES_TEMPLATE_SQL
 
 
 def merge_file_changes(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
@@ -62,3 +63,6 @@ SELECT path,
 FROM applied
 WHERE (applies AND change = 'put') OR (NOT coalesce(applies, false) AND listed)
 """
+
+# Accepted files of the merged tree (listing with the change stream applied).
+ACCEPTED_MERGED_FILES_SQL = ACCEPTED_FILES_TEMPLATE_SQL.format(source=f"({MERGE_FILE_CHANGES_SQL}) AS merged_listing")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from corpuskit.functions.paths import TRAIN_ROOT
 from corpuskit.functions.text import decode_utf8, starts_with_bom
 from corpuskit.operators import counts, documents
-from corpuskit.plans.listing import ACCEPTED_FILES_SQL
+from corpuskit.plans.corpus_sql import ACCEPTED_FILES_SQL, DECODED_CTES_SQL, TOKENS_CTES_SQL
 from corpuskit.sources.listing import accepted_entries, accepted_files, distinct_paths
 from corpuskit.sources.tables import corpus_files
 
@@ -153,3 +153,81 @@ SELECT doc_class, count(*) AS n_files, sum(length) AS total_bytes,
        max(length) AS max_bytes, min(modified) AS first_modified, max(modified) AS last_modified
 FROM accepted WHERE split = 'train' GROUP BY doc_class
 """
+
+
+# Accepted training files (loose files included) as ``docs(id, doc_class,
+# content)``, decoded and tokenized, with ``words(id, doc_class, word)``.
+TRAIN_WORDS_SQL = ACCEPTED_FILES_SQL + """
+, docs AS (SELECT path AS id, doc_class, content FROM accepted WHERE split = 'train')
+""" + DECODED_CTES_SQL + TOKENS_CTES_SQL + """
+, words AS (SELECT id, doc_class, unnest(tokens) AS word FROM docs JOIN toks USING (id))
+"""
+
+DECODED_DOCUMENTS_SQL = TRAIN_WORDS_SQL + """
+SELECT id AS path, doc_class, text FROM docs JOIN decoded USING (id)
+"""
+
+DOCUMENT_TOKENS_SQL = TRAIN_WORDS_SQL + """
+SELECT id AS path, doc_class, tokens, len(tokens) AS n_tokens FROM docs JOIN toks USING (id)
+"""
+
+DOCUMENT_STATS_SQL = TRAIN_WORDS_SQL + """
+SELECT id AS path, doc_class, octet_length(content) AS n_bytes, length(text) AS n_chars,
+       len(tokens) AS n_tokens, len(list_distinct(tokens)) AS n_distinct
+FROM docs JOIN decoded USING (id) JOIN toks USING (id)
+"""
+
+DOCUMENT_WORD_COUNTS_SQL = TRAIN_WORDS_SQL + """
+SELECT id AS path, doc_class, word, count(*) AS word_count FROM words GROUP BY ALL
+"""
+
+CLASS_WORD_COUNTS_SQL = TRAIN_WORDS_SQL + """
+SELECT doc_class, word, count(*) AS word_count FROM words GROUP BY ALL
+"""
+
+WORD_DOC_FREQUENCY_SQL = TRAIN_WORDS_SQL + """
+SELECT doc_class, word, count(DISTINCT id) AS n_docs, count(*) AS word_count FROM words GROUP BY ALL
+"""
+
+VOCABULARY_SQL = TRAIN_WORDS_SQL + """
+SELECT word, count(*) AS total_count, count(DISTINCT id) AS n_docs, count(DISTINCT doc_class) AS n_classes
+FROM words GROUP BY word
+"""
+
+WORDS_UNIQUE_TO_CLASS_SQL = TRAIN_WORDS_SQL + """
+SELECT word, min(doc_class) AS doc_class, count(*) AS word_count, count(DISTINCT id) AS n_docs
+FROM words GROUP BY word HAVING count(DISTINCT doc_class) = 1
+"""
+
+TOP_WORDS_PER_CLASS_SQL = TRAIN_WORDS_SQL + """
+, c AS (SELECT doc_class, word, count(*) AS word_count FROM words GROUP BY ALL)
+SELECT doc_class, rank, word, word_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY doc_class ORDER BY word_count DESC, word) AS rank FROM c
+) WHERE rank <= 20
+"""
+
+CLASS_TOTALS_SQL = TRAIN_WORDS_SQL + """
+, per_doc AS (SELECT doc_class, count(*) AS n_docs, sum(len(tokens)) AS n_tokens
+              FROM docs JOIN toks USING (id) GROUP BY doc_class),
+per_word AS (SELECT doc_class, count(DISTINCT word) AS n_words FROM words GROUP BY doc_class)
+SELECT doc_class, n_docs, n_tokens, coalesce(n_words, 0) AS n_words FROM per_doc LEFT JOIN per_word USING (doc_class)
+"""
+
+CLASS_LENGTH_SUMMARY_SQL = TRAIN_WORDS_SQL + """
+, l AS (SELECT doc_class, len(tokens) AS n FROM docs JOIN toks USING (id))
+SELECT doc_class, count(*) AS n_docs, min(n) AS min_tokens, max(n) AS max_tokens,
+       avg(n) AS mean_tokens, quantile_disc(n, 0.5) AS median_tokens
+FROM l GROUP BY doc_class
+"""
+
+TEXT_ENCODING_ISSUES_SQL = TRAIN_WORDS_SQL + """
+, flags AS (
+  SELECT id, doc_class, try(decode(content)) IS NULL AS malformed,
+         substr(hex(content), 1, 6) = 'EFBBBF' AS has_bom, text,
+         len(regexp_extract_all(regexp_replace(hex(content), '(..)', '\\1 ', 'g'), 'EF BF BD ')) AS genuine
+  FROM docs JOIN decoded USING (id)
+)
+SELECT id AS path, doc_class, malformed, has_bom,
+       CASE WHEN malformed THEN length(text) - length(replace(text, chr(65533), '')) - genuine ELSE 0 END AS n_replaced
+FROM flags WHERE malformed OR has_bom
+"""

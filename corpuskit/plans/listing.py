@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from corpuskit.functions.paths import BOTH_ROOTS, TRAIN_ROOT
 from corpuskit.functions.text import class_from_key, make_doc_key
 from corpuskit.operators import counts
+from corpuskit.plans.corpus_sql import ACCEPTED_FILES_SQL, DECODED_CTES_SQL, TOKENS_CTES_SQL
 from corpuskit.sinks import store
 from corpuskit.sources.listing import (
     accepted_entries,
@@ -181,35 +182,6 @@ def combined_class_word_counts(spark: SparkSession, tables_dir: str, root: str =
 # Reference SQL (DuckDB dialect) stating what the reports above return, over
 # the tables registered as views under their own names.
 
-# Accepted files of both roots, with split, class, file name and depth.
-ACCEPTED_FILES_SQL = """
-WITH entries AS (
-  SELECT DISTINCT path, modified, length, content FROM corpus_files
-), laid AS (
-  SELECT *, CASE WHEN starts_with(path, 'file:/data/corpus/train/') THEN 'file:/data/corpus/train'
-                 WHEN starts_with(path, 'file:/data/corpus/test/') THEN 'file:/data/corpus/test' END AS root
-  FROM entries
-), parts AS (
-  SELECT *, regexp_extract(root, '[^/]+$') AS split,
-         string_split(substr(path, length(root) + 2), '/') AS segs
-  FROM laid WHERE root IS NOT NULL
-), named AS (
-  SELECT *, len(segs) AS depth, segs[-1] AS file_name,
-         CASE WHEN len(segs) = 2 THEN segs[1] END AS dir_name
-  FROM parts
-), judged AS (
-  SELECT *, CASE
-      WHEN depth > 2 THEN 'nested'
-      WHEN starts_with(file_name, '.') OR starts_with(file_name, '_')
-        OR coalesce(starts_with(dir_name, '.') OR starts_with(dir_name, '_'), false) THEN 'hidden'
-      WHEN ends_with(file_name, '._COPYING_') THEN 'partial'
-      WHEN content IS NULL THEN 'unreadable' END AS reason
-  FROM named
-), accepted AS (
-  SELECT path, split, coalesce(dir_name, split) AS doc_class, dir_name, file_name, modified, length, content
-  FROM judged WHERE reason IS NULL
-)
-"""
 
 CORPUS_MANIFEST_SQL = ACCEPTED_FILES_SQL + """
 SELECT path, split, doc_class, file_name, length, modified FROM accepted
@@ -264,3 +236,17 @@ EXACT_DUPLICATE_CONTENTS_SQL = ACCEPTED_FILES_SQL + """
 SELECT h.path, h.split, h.doc_class, h.content_sha256, g.n_copies, g.n_classes
 FROM hashed h JOIN groups g USING (content_sha256)
 """
+
+# Archive records plus the accepted training files keyed class_path, counted
+# per class read back from the key.
+COMBINED_CLASS_WORD_COUNTS_SQL = ACCEPTED_FILES_SQL + """
+, docs AS (
+  SELECT row_number() OVER () AS id, split_part(doc_key, '_', 1) AS doc_class, content FROM (
+    SELECT doc_key, content FROM packed_records
+    UNION ALL SELECT doc_class || '_' || path, content FROM accepted WHERE split = 'train'
+  )
+)
+""" + DECODED_CTES_SQL + TOKENS_CTES_SQL + """
+SELECT doc_class, word, count(*) AS word_count
+FROM (SELECT doc_class, unnest(tokens) AS word FROM docs JOIN toks USING (id)) GROUP BY ALL
+"""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from corpuskit.functions.paths import BOTH_ROOTS, TRAIN_ROOT
 from corpuskit.functions.text import class_from_key, make_doc_key, source_from_key
 from corpuskit.operators import counts
-from corpuskit.plans.listing import ACCEPTED_FILES_SQL
+from corpuskit.plans.corpus_sql import ACCEPTED_FILES_SQL, DECODED_CTES_SQL, TOKENS_CTES_SQL
 from corpuskit.sinks import store
 from corpuskit.sinks.packed_store import write_packed_store
 from corpuskit.sinks.text import read_numbered_lines, write_tsv
@@ -338,3 +338,46 @@ TREE_DOC_COUNTS_VIA_PACK_SQL = ACCEPTED_FILES_SQL + """
 SELECT split_part(doc_class || '_' || path, '_', 1) AS doc_class, count(*) AS doc_count
 FROM accepted WHERE split = 'train' GROUP BY 1
 """
+
+# The packed records of the accepted training files.
+PACK_CORPUS_TREE_SQL = ACCEPTED_FILES_SQL + """
+SELECT doc_class || '_' || path AS doc_key, content FROM accepted WHERE split = 'train'
+"""
+
+# Packed records decoded and tokenized: ``words(id, doc_class, word)`` with
+# the class cut from the key at its first '_'.
+PACKED_WORDS_SQL = """
+WITH docs AS (
+  SELECT row_number() OVER () AS id, split_part(doc_key, '_', 1) AS doc_class, content FROM packed_records
+)
+""" + DECODED_CTES_SQL + TOKENS_CTES_SQL + """
+, words AS (SELECT id, doc_class, unnest(tokens) AS word FROM docs JOIN toks USING (id))
+"""
+
+PACKED_CLASS_WORD_COUNTS_SQL = PACKED_WORDS_SQL + """
+SELECT doc_class, word, count(*) AS word_count FROM words GROUP BY ALL
+"""
+
+# Only two or more ASCII letters, optionally followed by one NEL, LINE
+# SEPARATOR or PARAGRAPH SEPARATOR.
+PACKED_CLASS_WORD_COUNTS_ALPHA_SQL = PACKED_WORDS_SQL + r"""
+SELECT doc_class, word, count(*) AS word_count FROM words
+WHERE regexp_full_match(word, '[A-Za-z]{2,}[\x{85}\x{2028}\x{2029}]?')
+GROUP BY ALL
+"""
+
+WORD_COUNTS_TSV_SQL = PACKED_WORDS_SQL + """
+, c AS (SELECT doc_class, word, count(*) AS n FROM words GROUP BY ALL)
+SELECT row_number() OVER (ORDER BY doc_class, word) AS pos, doc_class || chr(9) || word || chr(9) || n AS line FROM c
+"""
+
+# Training files packed under class_path keys, counted by the class read back.
+TREE_WORD_COUNTS_VIA_PACK_SQL = ACCEPTED_FILES_SQL + """
+, docs AS (
+  SELECT path AS id, split_part(doc_class || '_' || path, '_', 1) AS doc_class, content
+  FROM accepted WHERE split = 'train'
+)
+""" + DECODED_CTES_SQL + TOKENS_CTES_SQL + """
+SELECT doc_class, word, count(*) AS word_count
+FROM (SELECT doc_class, unnest(tokens) AS word FROM docs JOIN toks USING (id)) GROUP BY ALL
+"""

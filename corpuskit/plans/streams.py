@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from corpuskit.functions.paths import TRAIN_ROOT
 from corpuskit.functions.text import make_doc_key
+from corpuskit.plans.changes import ACCEPTED_MERGED_FILES_SQL
+from corpuskit.plans.corpus_sql import DECODED_CTES_SQL, TOKENS_CTES_SQL
 from corpuskit.sinks import store
 from corpuskit.sinks.packed_store import write_packed_store
 from corpuskit.sources.packed_store import read_sequence_file
@@ -100,3 +102,38 @@ def stream_hourly_change_counts(
     stream = read_change_stream(spark, tables_dir, CHANGES_FILE, max_files_per_trigger)
     hourly.run_hourly_counts(stream, output, f"{loc}/checkpoint")
     return hourly.emitted_and_open(spark, output, file_changes(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect): the final results the streaming jobs reach.
+
+# Training files per class of the merged tree.
+CURRENT_CLASS_DOC_COUNTS_SQL = ACCEPTED_MERGED_FILES_SQL + """
+SELECT doc_class, count(*) AS doc_count FROM accepted WHERE split = 'train' GROUP BY doc_class
+"""
+
+# The packed records of the merged tree's training files.
+STREAM_TREE_SNAPSHOT_SQL = ACCEPTED_MERGED_FILES_SQL + """
+SELECT doc_class || '_' || path AS doc_key, content FROM accepted WHERE split = 'train'
+"""
+
+# Distinct changes per UTC hour of event time, parent directory and kind,
+# counted when received at most two hours after the hour ends.
+STREAM_HOURLY_CHANGE_COUNTS_SQL = """
+WITH ch AS (SELECT DISTINCT change_id, path, change, changed_at, received_at FROM file_changes),
+hours AS (
+  SELECT *, date_trunc('hour', timezone('UTC', changed_at)) AS window_start FROM ch
+)
+SELECT window_start, string_split(path, '/')[-2] AS doc_class, change, count(*) AS n_changes
+FROM hours
+WHERE timezone('UTC', received_at) <= window_start + INTERVAL 3 HOUR
+GROUP BY ALL
+"""
+
+# Word occurrences per class over the merged tree's training files.
+CURRENT_CLASS_WORD_COUNTS_SQL = ACCEPTED_MERGED_FILES_SQL + """
+, docs AS (SELECT path AS id, doc_class, content FROM accepted WHERE split = 'train')
+""" + DECODED_CTES_SQL + TOKENS_CTES_SQL + """
+SELECT doc_class, word, count(*) AS word_count
+FROM (SELECT doc_class, unnest(tokens) AS word FROM docs JOIN toks USING (id)) GROUP BY ALL
+"""
