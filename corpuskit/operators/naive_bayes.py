@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from corpuskit.operators import counts
 from corpuskit.sinks.store import reliable_checkpoint
 
-MAX_CLASSES = 100_000
+MAX_CLASSES = 1_000
 TIE_TOLERANCE = 1e-9
 
 
