@@ -17,7 +17,8 @@ WHITESPACE_CLASS = "[ \\t\\n\\x0B\\f\\r]"
 
 # A word kept by the alphabetic filter: two or more ASCII letters, optionally
 # followed by one final NEL (U+0085), LINE SEPARATOR (U+2028) or PARAGRAPH
-# SEPARATOR (U+2029), which a ``$`` anchor of the original pattern lets through.
+# SEPARATOR (U+2029) -- the line terminators a Java ``$`` anchor accepts
+# before the end of input.
 ALPHA_WORD_PATTERN = "^[A-Za-z]{2,}[\\x{0085}\\x{2028}\\x{2029}]?\\z"
 
 
