@@ -22,7 +22,6 @@ WHITESPACE_CLASS = "[ \\t\\n\\x0B\\f\\r]"
 ALPHA_WORD_PATTERN = "^[A-Za-z]{2,}[\\x{0085}\\x{2028}\\x{2029}]?\\z"
 
 
-
 def _empty_tokens() -> Column:
     return F.array().cast("array<string>")
 

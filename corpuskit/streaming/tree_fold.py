@@ -116,7 +116,7 @@ class TreeFold:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if _committed_for_batch(spark, self.state_location, batch_id):
+        if batch.isEmpty() or _committed_for_batch(spark, self.state_location, batch_id):
             return
         prev_state_loc = _latest_or_none(spark, self.state_location, batch_id)
         # The batch's winners are reused several times below: cut their
