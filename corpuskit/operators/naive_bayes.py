@@ -182,18 +182,17 @@ def classify(model: Model, docs: DataFrame) -> DataFrame:
 
 def confusion_matrix(predictions: DataFrame) -> DataFrame:
     """``true_class, predicted_class, n_docs`` with each true class's recall
-    and each predicted class's precision alongside."""
+    and each predicted class's precision alongside.
+
+    The matrix has at most one row per pair of classes, so the row and
+    column totals are windows over it rather than joins (which would
+    evaluate the predictions again).
+    """
     cm = predictions.groupBy("true_class", "predicted_class").agg(F.count(F.lit(1)).alias("n_docs"))
-    true_totals = cm.groupBy("true_class").agg(F.sum("n_docs").alias("_t"))
-    pred_totals = cm.groupBy("predicted_class").agg(F.sum("n_docs").alias("_p"))
-    return (
-        cm.join(true_totals, "true_class")
-        .join(pred_totals, "predicted_class")
-        .select(
-            "true_class",
-            "predicted_class",
-            F.col("n_docs").cast("long"),
-            (F.col("n_docs") / F.col("_t")).alias("share_of_true"),
-            (F.col("n_docs") / F.col("_p")).alias("share_of_predicted"),
-        )
+    return cm.select(
+        "true_class",
+        "predicted_class",
+        F.col("n_docs").cast("long"),
+        (F.col("n_docs") / F.sum("n_docs").over(Window.partitionBy("true_class"))).alias("share_of_true"),
+        (F.col("n_docs") / F.sum("n_docs").over(Window.partitionBy("predicted_class"))).alias("share_of_predicted"),
     )

@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# HyperLogLog++ relative standard deviation. 0.4% keeps the estimate within
-# 2% (five standard deviations) of the exact count.
-VOCABULARY_RSD = 0.004
+# HLL sketch size: 2^16 buckets give a relative standard error of about
+# 1.04 / 256 = 0.41%, so a 2% bound is nearly five standard errors away.
+# Small vocabularies stay in the sketch's exact list/set modes.
+VOCABULARY_LG_K = 16
 
 # Frequent-items sketch size. Its a-priori error is about 3.5 / map size of
 # the class's token total, with the map size the power of two above
@@ -23,10 +24,14 @@ TOP_WORDS_MAX_ITEMS = 10_000
 TOP_WORDS_REPORT = 2_000
 
 
-def class_vocabulary_estimate(words: DataFrame, rsd: float = VOCABULARY_RSD) -> DataFrame:
-    """``doc_class, est_words``: estimated distinct words per class."""
+def class_vocabulary_estimate(words: DataFrame, lg_k: int = VOCABULARY_LG_K) -> DataFrame:
+    """``doc_class, est_words``: estimated distinct words per class.
+
+    A DataSketches HLL sketch per class and task (an object buffer that grows
+    only as the vocabulary does), merged per class after the exchange.
+    """
     return words.groupBy("doc_class").agg(
-        F.approx_count_distinct("word", rsd).cast("double").alias("est_words")
+        F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).cast("double").alias("est_words")
     )
 
 
