@@ -53,12 +53,13 @@ def pack(
     root: str = TRAIN_ROOT,
     num_files: int = 1,
     input_roots: tuple[str, ...] = BOTH_ROOTS,
+    fmt: str = "sequencefile",
 ) -> str:
     """Pack the accepted files of ``root`` into a new generation of the store
     at ``location`` (refused if it lies inside an input root); returns it."""
     spark = listing.sparkSession
     store.refuse_inside(spark, location, (root, *input_roots))
-    return write_packed_store(packable_records(listing, root), location, num_files)
+    return write_packed_store(packable_records(listing, root), location, num_files, fmt)
 
 
 def pack_corpus_tree(
@@ -231,12 +232,13 @@ def tree_doc_counts_via_pack(
     store_location: str | None = None,
     counts_location: str | None = None,
     root: str = TRAIN_ROOT,
+    fmt: str = "sequencefile",
 ) -> DataFrame:
     """Pack the tree, then count documents per class from the written store."""
     store_loc = _location(spark, store_location, "via_pack_store", tables_dir)
     counts_loc = _location(spark, counts_location, "tree_doc_counts_via_pack", tables_dir)
-    pack(corpus_files(spark, tables_dir), store_loc, root)
-    records = read_packed_store(spark, store_loc)
+    pack(corpus_files(spark, tables_dir), store_loc, root, fmt=fmt)
+    records = read_packed_store(spark, store_loc, fmt)
     return _write_and_read_counts(packed_doc_counts(records), counts_loc, DOC_COUNT_FIELDS, ["doc_class"], 1)
 
 
@@ -246,12 +248,13 @@ def tree_word_counts_via_pack(
     store_location: str | None = None,
     counts_location: str | None = None,
     root: str = TRAIN_ROOT,
+    fmt: str = "sequencefile",
 ) -> DataFrame:
     """Pack the tree, then count words per class from the written store."""
     store_loc = _location(spark, store_location, "via_pack_store", tables_dir)
     counts_loc = _location(spark, counts_location, "tree_word_counts_via_pack", tables_dir)
-    pack(corpus_files(spark, tables_dir), store_loc, root)
-    records = read_packed_store(spark, store_loc)
+    pack(corpus_files(spark, tables_dir), store_loc, root, fmt=fmt)
+    records = read_packed_store(spark, store_loc, fmt)
     return _write_and_read_counts(
         packed_word_counts(records), counts_loc, WORD_COUNT_FIELDS, ["doc_class", "word"], 1
     )

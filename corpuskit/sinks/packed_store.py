@@ -33,10 +33,22 @@ def write_sequence_file(df: DataFrame, directory: str) -> None:
     )
 
 
-def write_packed_store(records: DataFrame, location: str, num_files: int = 1) -> str:
+def write_packed_store(records: DataFrame, location: str, num_files: int = 1, fmt: str = "sequencefile") -> str:
     """Write keyed records sorted by ``doc_key`` (UTF-8 byte order) into a new
     generation of ``location`` as ``num_files`` range-ordered parts; returns
-    the committed generation directory."""
+    the committed generation directory.
+
+    ``fmt`` is ``"sequencefile"`` (Hadoop ``Text``/``BytesWritable`` records,
+    the interchange format) or ``"parquet"`` (the same two columns, written
+    and read without leaving the JVM, for stores too large to stream through
+    Python workers).
+    """
     gen = store.new_generation(records.sparkSession, location)
-    write_sequence_file(sorted_for_output(records, ["doc_key"], num_files), gen)
+    laid = sorted_for_output(records.select("doc_key", "content"), ["doc_key"], num_files)
+    if fmt == "sequencefile":
+        write_sequence_file(laid, gen)
+    elif fmt == "parquet":
+        laid.write.parquet(gen)
+    else:
+        raise ValueError(f"unknown packed store format {fmt!r}")
     return gen

@@ -19,6 +19,12 @@ def read_sequence_file(spark: SparkSession, directory: str) -> DataFrame:
     return spark.createDataFrame(rows, PACKED_RECORDS_SCHEMA)
 
 
-def read_packed_store(spark: SparkSession, location: str) -> DataFrame:
-    """The current (newest committed) generation of a packed store."""
-    return read_sequence_file(spark, store.latest_generation(spark, location))
+def read_packed_store(spark: SparkSession, location: str, fmt: str = "sequencefile") -> DataFrame:
+    """The current (newest committed) generation of a packed store written
+    as ``fmt`` (``"sequencefile"`` or ``"parquet"``)."""
+    gen = store.latest_generation(spark, location)
+    if fmt == "sequencefile":
+        return read_sequence_file(spark, gen)
+    if fmt == "parquet":
+        return spark.read.parquet(gen)
+    raise ValueError(f"unknown packed store format {fmt!r}")

@@ -159,3 +159,15 @@ def test_refuses_output_inside_root(spark, scratch):
     with pytest.raises(ValueError):
         K.pack(spark.createDataFrame([], "path string, modified timestamp, length long, content binary"),
                "file:/data/corpus/train/packed")
+
+
+def test_parquet_store_round_trip_and_chain(spark, scratch):
+    rows = [("B_1", bytearray(b"\x00\xff")), ("A_1", bytearray(b"long content")), ("A_2", bytearray(b""))]
+    df = spark.createDataFrame(rows, "doc_key string, content binary")
+    write_packed_store(df, f"{scratch}/pq", num_files=2, fmt="parquet")
+    back = read_packed_store(spark, f"{scratch}/pq", fmt="parquet")
+    assert sorted((r.doc_key, bytes(r.content)) for r in back.collect()) == [
+        ("A_1", b"long content"), ("A_2", b""), ("B_1", b"\x00\xff")
+    ]
+    with pytest.raises(ValueError):
+        write_packed_store(df, f"{scratch}/bad", fmt="zip")

@@ -195,3 +195,12 @@ def test_pack_round_trip_and_via_pack_counts(spark, corpus, scratch):
     )
     assert_same(rows_of(via), Counter({(c, w, n): 1 for (c, w), n in cw.items()}), "via pack")
 
+
+
+def test_chain_through_a_parquet_store_gives_the_same_counts(spark, corpus, scratch):
+    d = corpus[0]
+    seq = K.tree_word_counts_via_pack(spark, d, store_location=f"{scratch}/s1", counts_location=f"{scratch}/c1")
+    pq_ = K.tree_word_counts_via_pack(
+        spark, d, store_location=f"{scratch}/s2", counts_location=f"{scratch}/c2", fmt="parquet"
+    )
+    assert_same(rows_of(pq_), rows_of(seq))
