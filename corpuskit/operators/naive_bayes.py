@@ -196,3 +196,36 @@ def confusion_matrix(predictions: DataFrame) -> DataFrame:
         (F.col("n_docs") / F.sum("n_docs").over(Window.partitionBy("true_class"))).alias("share_of_true"),
         (F.col("n_docs") / F.sum("n_docs").over(Window.partitionBy("predicted_class"))).alias("share_of_predicted"),
     )
+
+
+
+def indicative_words(model: Model, k: int = 20) -> DataFrame:
+    """Per class, the ``k`` words whose smoothed probability in the class most
+    exceeds their smoothed probability in all other classes together.
+
+    ``log_ratio = ln((n_wc + 1) / (T_c + |V|)) - ln((N_w - n_wc + 1) / (T - T_c + |V|))``,
+    with ``n_wc`` the word's count in the class, ``N_w`` its count in all
+    classes, ``T_c`` the class's tokens and ``T`` all training tokens. Only
+    words seen in the class are ranked: ``log_ratio`` descending, ties by
+    word in byte order.
+
+    ``N_w`` is a window over each word's rows (at most one per class); the
+    class totals are the model's checked class constants; the top-k filter
+    gets a partial per-class limit before its exchange.
+    """
+    tokens = F.create_map(*[x for c, _, t in model.classes for x in (F.lit(c), F.lit(t))])
+    total = sum(t for _, _, t in model.classes)
+    v = model.vocab_size
+    n_wc = F.col("word_count")
+    n_w = F.sum("word_count").over(Window.partitionBy("word"))
+    t_c = tokens[F.col("doc_class")]
+    ratio = F.log((n_wc + 1) / (t_c + v)) - F.log((F.col("_n_w") - n_wc + 1) / (F.lit(total) - t_c + v))
+    scored = model.class_word_counts.withColumn("_n_w", n_w).withColumn("log_ratio", ratio)
+    rank = F.row_number().over(
+        Window.partitionBy("doc_class").orderBy(F.col("log_ratio").desc(), F.col("word").asc())
+    )
+    return (
+        scored.withColumn("rank", rank.cast("long"))
+        .where(F.col("rank") <= k)
+        .select("doc_class", "rank", "word", F.col("word_count").cast("long"), "log_ratio")
+    )
