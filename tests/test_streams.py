@@ -88,3 +88,25 @@ def test_hourly_counts_equal_batch_rules(spark, scratch):
             brute[(start.replace(tzinfo=None), r["path"].split("/")[-2], r["change"])] += 1
     got_rows = Counter({(r.window_start, r.doc_class, r.change): r.n_changes for r in got.collect()})
     assert got_rows == brute
+
+
+def test_hourly_windows_resume_across_batches(spark, scratch):
+    d = tables("sf0.1")
+    changes = pq.read_table(f"{d}/file_changes.parquet")
+    n = changes.num_rows
+    incoming = os.path.join(scratch, "hourly_in")
+    os.makedirs(incoming)
+    loc = f"{scratch}/hourly_resume"
+    output, checkpoint = f"{loc}/windows", f"{loc}/checkpoint"
+    # Arrival in four files, the stream stopped after the first two.
+    cuts = [0, n // 4, n // 2, 3 * n // 4, n]
+    for i in range(2):
+        pq.write_table(changes.slice(cuts[i], cuts[i + 1] - cuts[i]), f"{incoming}/part-{i}.parquet")
+    hourly.run_hourly_counts(read_change_stream(spark, incoming, max_files_per_trigger=1), output, checkpoint)
+    for i in range(2, 4):
+        pq.write_table(changes.slice(cuts[i], cuts[i + 1] - cuts[i]), f"{incoming}/part-{i}.parquet")
+    hourly.run_hourly_counts(read_change_stream(spark, incoming, max_files_per_trigger=1), output, checkpoint)
+    got = hourly.emitted_and_open(spark, output, T.file_changes(spark, d))
+    emitted = spark.read.parquet(output)
+    assert emitted.count() > 0
+    assert_same(rows_of(got), rows_of(hourly.hourly_counts(T.file_changes(spark, d), streaming=False)))
