@@ -5,11 +5,13 @@ folded into stored state by :class:`TreeFold` (a ``foreachBatch`` function):
 
 1. the batch's changes collapse to one winning version per path (latest
    ``changed_at``, then larger ``change_id``; repeated deliveries collapse);
-2. each touched path's previous version comes from the saved state, or from
-   the stored listing for a path touched for the first time;
-3. the newer of the two becomes the path's state, and the counts change by
-   the difference: the old version's document (or words) is subtracted, the
-   new one's added. Deletes and replacements therefore subtract.
+2. the saved state keeps the latest change of every path changed so far; a
+   touched path's version before the batch is the newer of that change and
+   its listed version, and after the batch the newer of the listed version
+   and the latest change including the batch;
+3. the counts change by the difference: the old version's document (or
+   words) is subtracted, the new one's added. Deletes and replacements
+   therefore subtract.
 
 State and counts are written as generations named by batch id under the job
 location. A batch replayed after a restart finds its generation already
@@ -18,8 +20,10 @@ that died half-way left no committed generation and is simply redone. Late
 changes are ordered by their event time, never dropped.
 
 Per batch, work is proportional to the paths the batch touches plus the size
-of the stored state and counts; the stored listing is only read for the
-touched paths (a semi-join on ``path``).
+of the stored state and counts. Listed versions of touched paths come from a
+per-path index of the listing without file content, written once; only word
+counts, which must subtract the old document's words, read the listing's
+content for the touched paths.
 """
 
 from __future__ import annotations
@@ -88,6 +92,7 @@ class TreeFold:
         if counts not in (None, "docs", "words"):
             raise ValueError("counts must be None, 'docs' or 'words'")
         self.listing = listing
+        self.location = location.rstrip("/")
         self.root = root
         self.counts = counts
         self.state_location = f"{location.rstrip('/')}/state"
@@ -107,9 +112,37 @@ class TreeFold:
     def _keys(self) -> list[str]:
         return ["doc_class"] if self.counts == "docs" else ["doc_class", "word"]
 
-    def initial_counts(self) -> DataFrame:
+    def _listing_index(self, spark: SparkSession) -> DataFrame:
+        """The stored listing's versions with content reduced to a marker.
+
+        ``path`` plus the version fields, content replaced by empty bytes
+        (readable) or NULL (unreadable): all that acceptance and document
+        counts need. Written once under the job location and reused by every
+        micro-batch, so looking up a touched path's listed version reads this
+        small table rather than the listing's file content.
+        """
+        loc = f"{self.location}/listing-index"
+        gen = _latest_or_none(spark, loc)
+        if gen is None:
+            marker = F.when(F.col("content").isNotNull(), F.unhex(F.lit("")))
+            index = C.latest_versions(C.listing_versions(self.listing.withColumn("content", marker)))
+            gen = store.new_generation(spark, loc)
+            index.write.parquet(gen)
+        return spark.read.parquet(gen)
+
+    def _listed_versions(self, spark: SparkSession, touched: DataFrame) -> DataFrame:
+        """Listed versions of the touched paths: from the index for document
+        counts, from the listing itself when old words must be subtracted."""
+        if self.counts == "words":
+            return C.latest_versions(C.listing_versions(join_small(self.listing, touched, "path", "left_semi")))
+        return join_small(self._listing_index(spark), touched, "path", "left_semi")
+
+    def initial_counts(self, spark: SparkSession) -> DataFrame:
         """Counts over the stored listing alone."""
-        base = C.latest_versions(C.listing_versions(self.listing))
+        if self.counts == "words":
+            base = C.latest_versions(C.listing_versions(self.listing))
+        else:
+            base = self._listing_index(spark)
         return self._count(accepted_versions(base, self.root), 1)
 
     # -- one micro-batch ----------------------------------------------------
@@ -124,22 +157,23 @@ class TreeFold:
         winners = store.reliable_checkpoint(C.winning_changes(batch))
         touched = winners.select("path")
 
-        base = C.listing_versions(join_small(self.listing, touched, "path", "left_semi"))
-        if prev_state_loc:
-            prev_state = spark.read.parquet(prev_state_loc)
-            known = prev_state.join(touched, "path", "left_semi")
-            old = C.latest_versions(known.unionByName(base.join(known.select("path"), "path", "left_anti")))
-        else:
-            prev_state = None
-            old = C.latest_versions(base)
-        new = C.latest_versions(old.unionByName(winners))
+        # State holds the latest change of every path changed so far; the
+        # listed version of a path comes from the listing (or its index).
+        prev_state = spark.read.parquet(prev_state_loc) if prev_state_loc else None
+        prev_changes = prev_state.join(touched, "path", "left_semi") if prev_state is not None else None
+        listed = self._listed_versions(spark, touched)
+        before = listed if prev_changes is None else listed.unionByName(prev_changes)
+        changes = winners if prev_changes is None else prev_changes.unionByName(winners)
+        latest_changes = C.latest_versions(changes)
+        old = C.latest_versions(before)
+        new = C.latest_versions(listed.unionByName(latest_changes))
 
         # Counts are committed before state; a batch replayed after dying in
         # between keeps its committed counts and only redoes the state.
         if self.counts and not _committed_for_batch(spark, self.counts_location, batch_id):
             prev_counts_loc = _latest_or_none(spark, self.counts_location, batch_id)
             prev_counts = (
-                spark.read.parquet(prev_counts_loc) if prev_counts_loc else self.initial_counts()
+                spark.read.parquet(prev_counts_loc) if prev_counts_loc else self.initial_counts(spark)
             )
             delta = self._count(accepted_versions(old, self.root), -1).unionByName(
                 self._count(accepted_versions(new, self.root), 1)
@@ -153,7 +187,7 @@ class TreeFold:
             counts.write.parquet(_batch_generation(self.counts_location, batch_id))
 
         untouched = prev_state.join(touched, "path", "left_anti") if prev_state is not None else None
-        state = new if untouched is None else untouched.unionByName(new)
+        state = latest_changes if untouched is None else untouched.unionByName(latest_changes)
         # The state generation is written last: its commit marks the batch done.
         state.write.parquet(_batch_generation(self.state_location, batch_id))
 
@@ -168,7 +202,7 @@ class TreeFold:
 
     def current_counts(self, spark: SparkSession) -> DataFrame:
         loc = _latest_or_none(spark, self.counts_location)
-        return spark.read.parquet(loc) if loc else self.initial_counts()
+        return spark.read.parquet(loc) if loc else self.initial_counts(spark)
 
 
 def run_fold(

@@ -48,7 +48,8 @@ def test_snapshot_equals_merged_tree(spark, scratch):
     assert_same(rows_of(got), rows_of(exp))
 
 
-def test_stop_and_resume_applies_each_change_once(spark, scratch):
+@pytest.mark.parametrize("kind", ["words", "docs"])
+def test_stop_and_resume_applies_each_change_once(spark, scratch, kind):
     d = tables("sf0.01")
     changes = pq.read_table(f"{d}/file_changes.parquet")
     n = changes.num_rows
@@ -58,15 +59,22 @@ def test_stop_and_resume_applies_each_change_once(spark, scratch):
     # again in the second, as a repeated delivery across the stop.
     pq.write_table(changes.slice(0, n // 2), f"{incoming}/part-0.parquet")
     listing = T.corpus_files(spark, d)
-    loc = f"{scratch}/fold"
-    fold = TreeFold(listing, loc, counts="words")
+    loc = f"{scratch}/fold-{kind}"
+    fold = TreeFold(listing, loc, counts=kind)
     run_fold(fold, read_change_stream(spark, incoming, max_files_per_trigger=1), f"{loc}/checkpoint")
     pq.write_table(changes.slice(n // 2 - 1, n - n // 2 + 1 - n // 4), f"{incoming}/part-1.parquet")
     pq.write_table(changes.slice(n - n // 4, n // 4), f"{incoming}/part-2.parquet")
-    fold = TreeFold(listing, loc, counts="words")
+    fold = TreeFold(listing, loc, counts=kind)
     run_fold(fold, read_change_stream(spark, incoming, max_files_per_trigger=1), f"{loc}/checkpoint")
-    got = fold.current_counts(spark).select("doc_class", "word", F.col("n").alias("word_count"))
-    assert_same(rows_of(got), rows_of(counts.word_class_count(merged_docs(spark, d))))
+    docs = merged_docs(spark, d)
+    if kind == "words":
+        got = fold.current_counts(spark).select("doc_class", "word", F.col("n").alias("word_count"))
+        assert_same(rows_of(got), rows_of(counts.word_class_count(docs)))
+    else:
+        got = fold.current_counts(spark).select("doc_class", F.col("n").alias("doc_count"))
+        assert_same(rows_of(got), rows_of(counts.doc_class_count(docs)))
+    snapshot = fold.current_files(spark).where(F.col("v.kind") != C.DELETE).select("path", "v.content")
+    assert_same(rows_of(snapshot), rows_of(C.merge_changes(listing, T.file_changes(spark, d)).select("path", "content")))
 
 
 def test_hourly_counts_equal_batch_rules(spark, scratch):
