@@ -1,0 +1 @@
+"""Column expressions: path layout rules, text decoding, tokenizing and keys."""

@@ -1,0 +1 @@
+"""Writers: generation-based output locations, sorted text and packed stores."""

@@ -1,0 +1 @@
+"""Readers: the corpus tables, real file trees and packed stores."""
