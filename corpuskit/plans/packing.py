@@ -10,6 +10,9 @@
 Jobs that write take an output ``location``; by default a stable folder
 under the session's shared checkpoint folder. A rerun writes a new
 generation there, which replaces the earlier output once it is complete.
+Document counts are written as one file by default; word counts (one line
+per class and word) as key-ordered files sized by adaptive execution, or
+``num_files`` of them.
 """
 
 from __future__ import annotations
@@ -100,7 +103,7 @@ def packed_class_doc_counts(
 
 
 def packed_class_word_counts(
-    spark: SparkSession, tables_dir: str, location: str | None = None, num_files: int = 1
+    spark: SparkSession, tables_dir: str, location: str | None = None, num_files: int | None = None
 ) -> DataFrame:
     """Word occurrences per class of the packed archive, also written as sorted TSV."""
     loc = _location(spark, location, "packed_class_word_counts", tables_dir)
@@ -157,7 +160,7 @@ def packed_record_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _write_and_read_counts(
-    result: DataFrame, location: str, fields: list[str], order_by: list[str], num_files: int
+    result: DataFrame, location: str, fields: list[str], order_by: list[str], num_files: int | None
 ) -> DataFrame:
     """Write ``result`` as sorted TSV and return the counts parsed back from it."""
     spark = result.sparkSession
@@ -174,7 +177,12 @@ def parse_count_lines(lines: DataFrame, fields: list[str]) -> DataFrame:
 
 
 def _lines(
-    result: DataFrame, spark: SparkSession, location: str, fields: list[str], order_by: list[str], num_files: int
+    result: DataFrame,
+    spark: SparkSession,
+    location: str,
+    fields: list[str],
+    order_by: list[str],
+    num_files: int | None,
 ) -> DataFrame:
     gen = write_tsv(result, location, fields, order_by, num_files)
     return read_numbered_lines(spark, gen)
@@ -190,7 +198,7 @@ def doc_counts_tsv(
 
 
 def word_counts_tsv(
-    spark: SparkSession, tables_dir: str, location: str | None = None, num_files: int = 1
+    spark: SparkSession, tables_dir: str, location: str | None = None, num_files: int | None = None
 ) -> DataFrame:
     """The exact lines of the per-class word count output, numbered in file order."""
     loc = _location(spark, location, "word_counts_tsv", tables_dir)
@@ -212,7 +220,11 @@ def tree_class_doc_counts(
 
 
 def tree_class_word_counts(
-    spark: SparkSession, tables_dir: str, location: str | None = None, root: str = TRAIN_ROOT, num_files: int = 1
+    spark: SparkSession,
+    tables_dir: str,
+    location: str | None = None,
+    root: str = TRAIN_ROOT,
+    num_files: int | None = None,
 ) -> DataFrame:
     """Word occurrences per class (full directory names), also written as sorted TSV."""
     loc = _location(spark, location, "tree_class_word_counts", tables_dir)
@@ -256,7 +268,7 @@ def tree_word_counts_via_pack(
     pack(corpus_files(spark, tables_dir), store_loc, root, fmt=fmt)
     records = read_packed_store(spark, store_loc, fmt)
     return _write_and_read_counts(
-        packed_word_counts(records), counts_loc, WORD_COUNT_FIELDS, ["doc_class", "word"], 1
+        packed_word_counts(records), counts_loc, WORD_COUNT_FIELDS, ["doc_class", "word"], None
     )
 
 
@@ -295,7 +307,6 @@ def pack_into_sized_containers(
     )
 
 
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) stating what the jobs above return, over the
 # tables registered as views under their own names.

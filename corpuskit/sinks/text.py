@@ -18,16 +18,20 @@ from corpuskit.functions.text import tsv_line
 from corpuskit.sinks import store
 
 
-def sorted_for_output(df: DataFrame, order_by: Sequence[str], num_files: int = 1) -> DataFrame:
-    """``df`` laid out as ``num_files`` partitions, globally sorted by ``order_by``.
+def sorted_for_output(df: DataFrame, order_by: Sequence[str], num_files: int | None = 1) -> DataFrame:
+    """``df`` laid out as partitions globally sorted by ``order_by``.
 
     One file uses a single-partition exchange (the upstream stages stay
     parallel); more files use a range exchange so each file holds one key
-    range.
+    range. ``None`` leaves the number of ranges to adaptive execution, which
+    merges neighbouring ranges into files of a sensible size, so large
+    outputs are written by many tasks and small ones by few.
     """
-    if num_files < 1:
+    if num_files is None:
+        laid = df.repartitionByRange(*order_by)
+    elif num_files < 1:
         raise ValueError("num_files must be at least 1")
-    if num_files == 1:
+    elif num_files == 1:
         laid = df.repartition(1)
     else:
         laid = df.repartitionByRange(num_files, *order_by)
@@ -39,7 +43,7 @@ def write_tsv(
     location: str,
     fields: Sequence[str],
     order_by: Sequence[str],
-    num_files: int = 1,
+    num_files: int | None = 1,
 ) -> str:
     """Write ``fields`` as TSV lines sorted by ``order_by`` into a new
     generation of ``location``; returns the committed generation directory."""
