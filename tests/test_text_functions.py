@@ -84,3 +84,15 @@ def test_bom_detection(spark):
     df = spark.createDataFrame([(bytearray(b"\xef\xbb\xbfx"),), (bytearray(b"x"),), (bytearray(b""),)], "b binary")
     assert [r.h for r in df.select(T.starts_with_bom("b").alias("h")).collect()] == [True, False, False]
     assert df.select(F.count("*")).first()[0] == 3
+
+
+def test_tokenize_random_strings(spark):
+    # Made-up strings mixing every separator with characters that must not split.
+    alphabet = [" ", "\t", "\n", "\x0b", "\x0c", "\r", "\u00a0", "\u3000", "\u2028", "\u0085",
+                "a", "B", "\u00e9", "\U0001f600", ",", "\ufffd", "\ufeff"]
+    rnd = random.Random(11)
+    texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randrange(0, 14))) for _ in range(3000)]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    got = {r.i: r.tok for r in df.select("i", T.tokenize("t").alias("tok")).collect()}
+    for i, s in enumerate(texts):
+        assert got[i] == java_split(s), repr(s)
