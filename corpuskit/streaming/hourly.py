@@ -28,10 +28,11 @@ def parent_dir(path: str = "path"):
 
 def counted_changes(changes: DataFrame) -> DataFrame:
     """Changes that count: those received at most two hours after the end of
-    their event-time hour."""
-    window_end = F.date_trunc("hour", "changed_at") + F.expr(f"INTERVAL {WINDOW_SECONDS} SECONDS")
-    deadline = window_end + F.expr(f"INTERVAL {LATENESS_SECONDS} SECONDS")
-    return changes.where(F.col("received_at") <= deadline)
+    their event-time hour (UTC hours from epoch seconds, whatever the
+    session time zone, matching ``window``)."""
+    hour_start = F.floor(F.unix_micros("changed_at") / F.lit(WINDOW_SECONDS * 1_000_000))
+    deadline_us = (hour_start + 1) * F.lit(WINDOW_SECONDS * 1_000_000) + F.lit(LATENESS_SECONDS * 1_000_000)
+    return changes.where(F.unix_micros("received_at") <= deadline_us)
 
 
 def hourly_counts(changes: DataFrame, streaming: bool) -> DataFrame:
