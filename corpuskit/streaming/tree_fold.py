@@ -22,8 +22,9 @@ changes are ordered by their event time, never dropped.
 Per batch, work is proportional to the paths the batch touches plus the size
 of the stored state and counts. Listed versions of touched paths come from a
 per-path index of the listing without file content, written once; only word
-counts, which must subtract the old document's words, read the listing's
-content for the touched paths.
+counts read the listing's content, and only in batches where an accepted
+listed file is a touched path's effective version before or after the batch
+(its words must be subtracted or kept).
 """
 
 from __future__ import annotations
@@ -130,12 +131,29 @@ class TreeFold:
             index.write.parquet(gen)
         return spark.read.parquet(gen)
 
-    def _listed_versions(self, spark: SparkSession, touched: DataFrame) -> DataFrame:
-        """Listed versions of the touched paths: from the index for document
-        counts, from the listing itself when old words must be subtracted."""
-        if self.counts == "words":
-            return C.latest_versions(C.listing_versions(join_small(self.listing, touched, "path", "left_semi")))
-        return join_small(self._listing_index(spark), touched, "path", "left_semi")
+    def _listed_versions(
+        self, spark: SparkSession, touched: DataFrame, prev_changes: DataFrame | None, winners: DataFrame
+    ) -> DataFrame:
+        """Listed versions of the touched paths.
+
+        The index (no content) serves everything except word counts of an
+        accepted listed file that is the path's effective version before or
+        after the batch: only for those paths is the listing's content read,
+        and when there are none the listing is not scanned at all.
+        """
+        indexed = join_small(self._listing_index(spark), touched, "path", "left_semi")
+        if self.counts != "words":
+            return indexed
+        changes = winners if prev_changes is None else prev_changes.unionByName(winners)
+        before = indexed if prev_changes is None else indexed.unionByName(prev_changes)
+        effective = C.latest_versions(before).unionByName(C.latest_versions(indexed.unionByName(changes)))
+        needed = (
+            accepted_versions(effective.where(F.col("v.is_listing")), self.root).select("path").distinct()
+        )
+        if needed.limit(1).count() == 0:
+            return indexed
+        with_content = C.latest_versions(C.listing_versions(join_small(self.listing, needed, "path", "left_semi")))
+        return indexed.join(needed, "path", "left_anti").unionByName(with_content)
 
     def initial_counts(self, spark: SparkSession) -> DataFrame:
         """Counts over the stored listing alone."""
@@ -161,7 +179,7 @@ class TreeFold:
         # listed version of a path comes from the listing (or its index).
         prev_state = spark.read.parquet(prev_state_loc) if prev_state_loc else None
         prev_changes = prev_state.join(touched, "path", "left_semi") if prev_state is not None else None
-        listed = self._listed_versions(spark, touched)
+        listed = self._listed_versions(spark, touched, prev_changes, winners)
         before = listed if prev_changes is None else listed.unionByName(prev_changes)
         changes = winners if prev_changes is None else prev_changes.unionByName(winners)
         latest_changes = C.latest_versions(changes)

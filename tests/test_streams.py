@@ -118,3 +118,42 @@ def test_hourly_windows_resume_across_batches(spark, scratch):
     emitted = spark.read.parquet(output)
     assert emitted.count() > 0
     assert_same(rows_of(got), rows_of(hourly.hourly_counts(T.file_changes(spark, d), streaming=False)))
+
+
+def test_word_fold_when_batches_need_no_listed_content(spark, scratch):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    from test_edge_tables import TR, write_tables
+
+    folder = write_tables(os.path.join(scratch, "tables"))
+    listing = T.corpus_files(spark, folder)
+    incoming = os.path.join(scratch, "changes")
+    os.makedirs(incoming)
+    t0 = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+    schema = pq.read_schema(f"{folder}/file_changes.parquet")
+
+    def batch(name, rows):
+        table = pa.Table.from_pylist(
+            [dict(zip(schema.names, r)) for r in rows], schema=schema
+        )
+        pq.write_table(table, f"{incoming}/{name}.parquet")
+
+    # Made-up changes. First batch replaces a listed file; the second only
+    # touches new paths and the already-changed one, so it needs no listed
+    # content; the third deletes a listed file that was never changed.
+    batch("b0", [(10, f"{TR}/sci_med/1.txt", "put", t0, t0, b"fresh words fresh")])
+    batch("b1", [
+        (11, f"{TR}/pets/a.txt", "put", t0, t0, b"cat dog"),
+        (12, f"{TR}/sci_med/1.txt", "put", t0 + dt.timedelta(hours=1), t0, b"fresher"),
+        (13, f"{TR}/pets/b.txt", "delete", t0, t0, None),
+    ])
+    batch("b2", [(14, f"{TR}/sci_space/2.txt", "delete", t0, t0, None)])
+    loc = f"{scratch}/fold"
+    fold = TreeFold(listing, loc, counts="words")
+    run_fold(fold, read_change_stream(spark, incoming, max_files_per_trigger=1), f"{loc}/checkpoint")
+    all_changes = spark.read.parquet(incoming)
+    expected = counts.word_class_count(accepted_files(C.merge_changes(listing, all_changes)))
+    got = fold.current_counts(spark).select("doc_class", "word", F.col("n").alias("word_count"))
+    assert_same(rows_of(got), rows_of(expected))
