@@ -54,12 +54,17 @@ def pack(
     listing: DataFrame,
     location: str,
     root: str = TRAIN_ROOT,
-    num_files: int = 1,
+    num_files: int | None = None,
     input_roots: tuple[str, ...] = BOTH_ROOTS,
     fmt: str = "sequencefile",
 ) -> str:
     """Pack the accepted files of ``root`` into a new generation of the store
-    at ``location`` (refused if it lies inside an input root); returns it."""
+    at ``location`` (refused if it lies inside an input root); returns it.
+
+    The store is sorted by key across its files (read in name order). By
+    default adaptive execution sizes the key ranges, so a large corpus is
+    written by many tasks; ``num_files=1`` writes a single file.
+    """
     spark = listing.sparkSession
     store.refuse_inside(spark, location, (root, *input_roots))
     return write_packed_store(packable_records(listing, root), location, num_files, fmt)
@@ -70,7 +75,7 @@ def pack_corpus_tree(
     tables_dir: str,
     location: str | None = None,
     root: str = TRAIN_ROOT,
-    num_files: int = 1,
+    num_files: int | None = None,
 ) -> DataFrame:
     """Pack a corpus root into a key-sorted store and return what was written."""
     loc = _location(spark, location, "pack_corpus_tree", tables_dir)

@@ -33,7 +33,9 @@ def write_sequence_file(df: DataFrame, directory: str) -> None:
     )
 
 
-def write_packed_store(records: DataFrame, location: str, num_files: int = 1, fmt: str = "sequencefile") -> str:
+def write_packed_store(
+    records: DataFrame, location: str, num_files: int | None = 1, fmt: str = "sequencefile"
+) -> str:
     """Write keyed records sorted by ``doc_key`` (UTF-8 byte order) into a new
     generation of ``location`` as ``num_files`` range-ordered parts; returns
     the committed generation directory.
