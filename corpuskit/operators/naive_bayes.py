@@ -70,10 +70,18 @@ class Model:
             F.sum(F.when(is_doc, F.col("n"))).alias("docs"),
             F.coalesce(F.sum(F.when(~is_doc, F.col("n"))), F.lit(0)).alias("tokens"),
         )
-        classes = per_class.limit(MAX_CLASSES + 1).collect()
+        # One small job: the class rows, plus one row (class NULL) carrying the
+        # vocabulary size. Training classes are directory names, never NULL.
+        vocab_row = self.class_word_counts.agg(
+            F.lit(None).cast("string").alias("doc_class"),
+            F.lit(None).cast("long").alias("docs"),
+            F.count_distinct("word").cast("long").alias("tokens"),
+        )
+        rows = per_class.limit(MAX_CLASSES + 1).unionByName(vocab_row).collect()
+        classes = [r for r in rows if r["doc_class"] is not None]
         if len(classes) > MAX_CLASSES:
             raise ValueError(f"more than {MAX_CLASSES} classes; refusing to inline the class table")
-        self.vocab_size = int(self.class_word_counts.agg(F.count_distinct("word")).first()[0])
+        self.vocab_size = int(next(r["tokens"] for r in rows if r["doc_class"] is None))
         total = sum(int(r["docs"]) for r in classes)
         self.classes = sorted(
             (r["doc_class"], math.log(int(r["docs"]) / total), int(r["tokens"])) for r in classes
