@@ -96,3 +96,18 @@ def test_tokenize_random_strings(spark):
     got = {r.i: r.tok for r in df.select("i", T.tokenize("t").alias("tok")).collect()}
     for i, s in enumerate(texts):
         assert got[i] == java_split(s), repr(s)
+
+
+def test_decode_then_tokenize_random_bytes(spark):
+    # Made-up byte strings: ASCII whitespace, multi-byte separators that must
+    # not split (NEL, LINE SEPARATOR, no-break and ideographic space), letters
+    # and malformed sequences next to them.
+    pieces = [b" ", b"\t", b"\n", b"\x0b", b"\x0c", b"\r", b"\xc2\x85", b"\xe2\x80\xa8", b"\xc2\xa0",
+              b"\xe3\x80\x80", b"a", b"Z", b"\xc3\xa9", b"\xff", b"\x85", b"\xe2\x80", b"\xed\xa0\x80",
+              b"\xef\xbb\xbf"]
+    rnd = random.Random(5)
+    blobs = [b"".join(rnd.choice(pieces) for _ in range(rnd.randrange(0, 10))) for _ in range(3000)]
+    df = spark.createDataFrame([(i, bytearray(b)) for i, b in enumerate(blobs)], "i int, b binary")
+    got = {r.i: r.tok for r in df.select("i", T.tokenize(T.decode_utf8("b")).alias("tok")).collect()}
+    for i, b in enumerate(blobs):
+        assert got[i] == java_split(b.decode("utf-8", errors="replace")), b
