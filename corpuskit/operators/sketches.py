@@ -21,7 +21,6 @@ VOCABULARY_LG_K = 16
 # the class's token total, with the map size the power of two above
 # ``max_items / 0.75``: for 10,000 tracked items, under 0.022%.
 TOP_WORDS_MAX_ITEMS = 10_000
-TOP_WORDS_REPORT = 2_000
 
 
 def class_vocabulary_estimate(words: DataFrame, lg_k: int = VOCABULARY_LG_K) -> DataFrame:
@@ -39,19 +38,18 @@ def frequent_words(
     words: DataFrame,
     report_share: float = 0.0015,
     max_items: int = TOP_WORDS_MAX_ITEMS,
-    report: int = TOP_WORDS_REPORT,
 ) -> DataFrame:
     """Words whose estimated count is at least ``report_share`` of their
     class's token total: ``doc_class, word, est_count``.
 
     With the default sketch the estimate is within 0.022% of the total, so
     reporting at 0.15% keeps every word at or above 0.2% and no word below
-    0.1%. At most ``1 / report_share`` words can pass, far fewer than the
-    ``report`` candidates taken from each sketch.
+    0.1%. Every item the sketch tracks is taken out of it and the threshold
+    alone decides, so no candidate cap can drop a frequent word.
     """
     per_class = words.groupBy("doc_class").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.call_function("approx_top_k", F.col("word"), F.lit(report), F.lit(max_items)).alias("_top"),
+        F.call_function("approx_top_k", F.col("word"), F.lit(max_items), F.lit(max_items)).alias("_top"),
     )
     return (
         per_class.select("doc_class", "_n", F.explode("_top").alias("_t"))
