@@ -96,8 +96,8 @@ class TreeFold:
         self.location = location.rstrip("/")
         self.root = root
         self.counts = counts
-        self.state_location = f"{location.rstrip('/')}/state"
-        self.counts_location = f"{location.rstrip('/')}/counts-{counts}" if counts else None
+        self.state_location = f"{self.location}/state"
+        self.counts_location = f"{self.location}/counts-{counts}" if counts else None
 
     # -- counts -------------------------------------------------------------
 
