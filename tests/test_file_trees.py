@@ -171,3 +171,9 @@ def test_parquet_store_round_trip_and_chain(spark, scratch):
     ]
     with pytest.raises(ValueError):
         write_packed_store(df, f"{scratch}/bad", fmt="zip")
+
+
+def test_whole_file_scan_can_skip_empty_files(spark, scratch):
+    root = write_tree(scratch, EDGE)
+    names = {os.path.relpath(local(r.path), root) for r in scan_whole_files(spark, root, keep_empty=False).collect()}
+    assert "ws/empty.txt" not in names and "ws/blank.txt" in names
