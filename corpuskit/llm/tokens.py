@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from zlib import crc32
@@ -28,48 +29,73 @@ from corpuskit.sources.tables import read_table
 
 TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 2
 #: Ids after which a block is closed, and words whose ids a worker remembers.
-BLOCK_IDS, REMEMBERED_WORDS = 1 << 20, 600_000
-#: Texts tokenized together.
-TEXTS_AT_ONCE = 256
+BLOCK_IDS, REMEMBERED_WORDS = 1 << 20, 400_000
 BLOCKS = "part int, first bigint, doc_ids array<bigint>, lengths array<bigint>, payload binary"
-#: A word that ends in ASCII punctuation after an ASCII letter; both parts are tokenized alike alone.
-TAIL = re.compile(rb"(.*[a-z])([!-&(-/:-@\[-`{-~]+)", re.DOTALL)
+#: A lower-cased word: letters up to U+00FF, then ASCII punctuation; both parts are tokenized alike alone.
+PLAIN_WORD = re.compile("([a-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]*)([!-&(-/:-@\\[-`{-~]*)")
+
+
+def byte_letters() -> dict[int, int]:
+    """The character that byte-level vocabularies write for each byte: itself where it
+    is printable in Latin-1, else the next one from U+0100 on."""
+    hidden = [*range(33), *range(127, 161), 173]
+    return {b: 256 + k for k, b in enumerate(hidden)}
+
+
+BYTE_LETTERS = byte_letters()
+
+
+class WordIds(dict):
+    """Token ids by lower-cased word, as little-endian 32-bit integers. The first
+    REMEMBERED_WORDS words are kept, among them nearly all frequent ones."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+        self.plain = all(self.direct(w) == self.whole(w) for w in ("hello", "\u00e9t\u00e9", "...", "a", "|"))
+
+    def __missing__(self, word: bytes) -> bytes:
+        match = PLAIN_WORD.fullmatch(word.decode()) if self.plain else None
+        if not match:
+            ids = self.whole(word.decode())
+        elif match.start(2) and match[2]:
+            cut = len(word) - len(match[2])
+            ids = self[word[:cut]] + self[word[cut:]]
+        else:
+            ids = self.direct(match[0].lower())
+        if len(self) < REMEMBERED_WORDS:
+            self[word] = ids
+        return ids
+
+    def direct(self, word: str) -> bytes:
+        """Straight from the vocabulary, for words that need no normalising or splitting."""
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return array("I", [token.id for token in self.tokenizer.model.tokenize(word)]).tobytes()
+
+    def whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
 class TextEncoder:
     """Token ids of texts, as little-endian 32-bit integers.
 
     Many tokenizers drop white space, ignore case and never look past a word. Then
-    each distinct word is tokenized once and remembered. Whether a tokenizer is of
-    that kind is tried out first; others get every text whole, and so does a text
-    that may name a special token.
+    texts are tokenized word by word, and frequent words are looked up. Whether a
+    tokenizer is of that kind is tried out first; others get every text whole, and so
+    does a text that may name a special token.
     """
 
     def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.words: dict[bytes, bytes] = {}
-        whole, *parts = self.ids(["It's  OK,\n\tÉté's 12x ...", "it's", "ok", ",", "Été's", "12x", "..."])
+        self.words = WordIds(self.tokenizer)
+        whole, *parts = map(self.words.whole, ["It's  OK,\n\t\u00c9t\u00e9's 12x ...", "it's", "ok", ",", "\u00c9t\u00e9's", "12x", "..."])
         self.by_word = whole == b"".join(parts)
 
-    def ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        whole = [not self.by_word or b"<|" in t for t in texts]
-        split = [[] if w else t.translate(LOWER).split() for t, w in zip(texts, whole, strict=True)]
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words.clear()
-        self._remember(set().union(*split) - self.words.keys())
-        find = self.words.__getitem__
-        return [self.ids([t.decode()])[0] if w else b"".join(map(find, s)) for t, w, s in zip(texts, whole, split, strict=True)]
-
-    def _remember(self, new: set[bytes]) -> None:
-        parts = {w: m.groups() if (m := TAIL.fullmatch(w)) else (w,) for w in new}
-        missing = list({p for own in parts.values() for p in own} - self.words.keys())
-        self.words.update(zip(missing, self.ids([p.decode() for p in missing]), strict=True))
-        self.words.update((w, b"".join(map(self.words.__getitem__, own))) for w, own in parts.items() if len(own) > 1)
+    def encode(self, text: bytes) -> bytes:
+        if not self.by_word or b"<|" in text:
+            return self.words.whole(text.decode())
+        return b"".join(map(self.words.__getitem__, text.translate(LOWER).split()))
 
 
 @lru_cache(maxsize=1)
@@ -113,15 +139,13 @@ def gathered(batches: Iterable[pa.RecordBatch], own: TextEncoder, end: bytes) ->
     """Document ids and encoded documents, enough for a block at a time."""
     ids, found, size = [], [], 0
     for b in batches:
-        for at in range(0, b.num_rows, TEXTS_AT_ONCE):
-            part = b.slice(at, TEXTS_AT_ONCE)
-            for doc_id, tokens in zip(part["doc_id"].to_pylist(), own.encode(list(each_text(part["text"]))), strict=True):
-                ids.append(doc_id)
-                found.append(tokens + end)
-                size += len(found[-1]) // 4
-                if size >= BLOCK_IDS:
-                    yield ids, found
-                    ids, found, size = [], [], 0
+        for doc_id, text in zip(b["doc_id"].to_pylist(), each_text(b["text"]), strict=True):
+            ids.append(doc_id)
+            found.append(own.encode(text) + end)
+            size += len(found[-1]) // 4
+            if size >= BLOCK_IDS:
+                yield ids, found
+                ids, found, size = [], [], 0
     if ids:
         yield ids, found
 
