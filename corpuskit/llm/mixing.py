@@ -110,7 +110,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, passes: int = MAX_P
     used = used.withColumn("full", full)
     part = F.when(F.col("full") < passes, (F.col("slots") - F.col("full") * F.col("blocks")) * block).otherwise(0)
     used = used.withColumn("part", F.coalesce(part, F.lit(0)))
-    placed = with_start(sized, "source", "key", "size").join(used, "source")
+    placed = with_start(sized, "source", "key", "size", facts=used)
     rest = F.least(F.greatest(F.col("part") - F.col("start"), F.lit(0)), F.col("size"))
     taken = placed.select(
         "doc_id",
@@ -142,10 +142,11 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, passes:
     """
     taken = mix(docs, weights, passes)
     source, most, least, last, copy = (free_name(docs, c) for c in ("mix_source", "most", "least", "last", "copy"))
-    ends = taken.groupBy(F.col("source").alias(source)).agg(F.max("copies").alias(most), F.min("copies").alias(least))
-    tops = taken.join(ends.withColumnRenamed(source, "source"), "source").where(F.col("copies") == F.col(most))
-    tops = tops.groupBy(F.col("source").alias(source)).agg(F.max("key").alias(last))
-    limits = saved(ends.join(tops, source), "limits")
+    last_keys = taken.groupBy("source", "copies").agg(F.max("key").alias("key"))
+    limits = last_keys.groupBy(F.col("source").alias(source)).agg(
+        F.max("copies").alias(most), F.min("copies").alias(least), F.max_by("key", "copies").alias(last)
+    )
+    limits = saved(limits, "limits")
     copies = F.when(shuffle_key(docs["doc_id"]) <= F.col(last), F.col(most)).otherwise(F.col(least))
     joined = docs.withColumn(source, F.struct("source")).join(limits, source)
     repeated = joined.withColumn(copy, F.explode(F.array_repeat(F.lit(1), copies.cast("int"))))

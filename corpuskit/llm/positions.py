@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 ROWS_AT_ONCE, LEAST_BITS = 50_000, 10
 
 
-def with_start(rows: DataFrame, group: str, key: str, size: str, across: bool = False) -> DataFrame:
+def with_start(
+    rows: DataFrame, group: str, key: str, size: str, across: bool = False, facts: DataFrame | None = None
+) -> DataFrame:
     """``rows`` with a column start: the sum of ``size`` over the rows before it.
 
     Rows are ordered by ``key``, an evenly spread long, within their ``group``;
@@ -17,7 +19,8 @@ def with_start(rows: DataFrame, group: str, key: str, size: str, across: bool =
     starts at 0. The leading bits of the key cut every group into small runs; the
     runs are summed first, and only their totals are added up in order, so a group
     that holds most of the table is still spread over many tasks. The number of
-    groups should be moderate.
+    groups should be moderate. ``facts`` has further columns for every group; rows
+    get them with their start, not by a join on the group alone.
     """
     bits = max(LEAST_BITS, (rows.count() // ROWS_AT_ONCE).bit_length())
     before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
@@ -29,5 +32,7 @@ def with_start(rows: DataFrame, group: str, key: str, size: str, across: bool =
         groups = runs.groupBy(group).agg(F.sum("total").alias("total"))
         offsets = groups.select(group, summed("total", Window.orderBy(group)).alias("offset"))
         starts = starts.join(offsets, group).select(group, "run", (F.col("run_start") + F.col("offset")).alias("run_start"))
+    if facts is not None:
+        starts = starts.join(facts, group)
     within = cut.withColumn("start", summed(size, Window.partitionBy(group, "run").orderBy(key, size)))
     return within.join(starts, [group, "run"]).withColumn("start", F.col("start") + F.col("run_start")).drop("run", "run_start")
