@@ -35,11 +35,6 @@ def word_class_count(docs: DataFrame, class_col: str = "doc_class", alpha_only:
     return w.groupBy("doc_class", "word").agg(F.count(F.lit(1)).alias("word_count"))
 
 
-def packed_classes(records: DataFrame) -> DataFrame:
-    """Adds ``doc_class`` to packed records: the key up to its first ``_``."""
-    return records.withColumn("doc_class", class_from_key("doc_key"))
-
-
 def class_word_doc_stats(docs: DataFrame) -> DataFrame:
     """Per (class, word): documents containing it and total occurrences.
 

@@ -12,11 +12,6 @@ from pyspark.sql import functions as F
 from corpuskit.functions.text import decode_utf8, tokenize
 
 
-def decoded(docs: DataFrame, content: str = "content") -> DataFrame:
-    """Adds ``text``: the content decoded as UTF-8 with malformed bytes replaced."""
-    return docs.withColumn("text", decode_utf8(content))
-
-
 def tokenized(docs: DataFrame, content: str = "content") -> DataFrame:
     """Adds ``tokens`` (word tokens in text order, repeats kept) and ``n_tokens``."""
     return (

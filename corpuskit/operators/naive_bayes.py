@@ -16,21 +16,20 @@ document's score for every class is::
 where the last sum only runs over classes that have seen ``w``. So a test
 document only meets the per-word model rows of its own words (one joined row
 per distinct word), and the per-class terms come from a small table of class
-constants. The number of classes is checked before that table is inlined
-into the plan.
+constants, which travels with the plan as three literals.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpuskit.operators import counts
 from corpuskit.sinks.store import reliable_checkpoint
 
-MAX_CLASSES = 1_000
 TIE_TOLERANCE = 1e-9
 
 
@@ -77,10 +76,8 @@ class Model:
             F.lit(None).cast("long").alias("docs"),
             F.count_distinct("word").cast("long").alias("tokens"),
         )
-        rows = per_class.limit(MAX_CLASSES + 1).unionByName(vocab_row).collect()
+        rows = per_class.unionByName(vocab_row).collect()
         classes = [r for r in rows if r["doc_class"] is not None]
-        if len(classes) > MAX_CLASSES:
-            raise ValueError(f"more than {MAX_CLASSES} classes; refusing to inline the class table")
         self.vocab_size = int(next(r["tokens"] for r in rows if r["doc_class"] is None))
         total = sum(int(r["docs"]) for r in classes)
         self.classes = sorted(
@@ -91,15 +88,18 @@ class Model:
         return math.log(tokens + self.vocab_size)
 
     def class_constants(self) -> Column:
-        """Array of ``(doc_class, log_prior, log_denom)`` structs, sorted by class."""
-        return F.array(*[
-            F.struct(
-                F.lit(c).alias("doc_class"),
-                F.lit(lp).alias("log_prior"),
-                F.lit(self.log_denominator(t)).alias("log_denom"),
-            )
-            for c, lp, t in self.classes
-        ])
+        """Array of ``(doc_class, log_prior, log_denom)`` structs, sorted by class.
+
+        The names are one literal joined by NUL, which no directory name holds.
+        """
+        kind = "array<struct<doc_class:string,log_prior:double,log_denom:double>>"
+        if not self.classes:
+            return F.array().cast(kind)
+        names, priors, tokens = zip(*self.classes)
+        name = F.split(F.lit("\0".join(names)), "\0")
+        prior = F.lit(np.array(priors))
+        denom = F.lit(np.array([self.log_denominator(t) for t in tokens]))
+        return F.arrays_zip(name, prior, denom).cast(kind)
 
     def word_table(self) -> DataFrame:
         """``word, entries``: per vocabulary word, ``(doc_class, ln(count+1))``

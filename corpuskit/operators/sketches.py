@@ -27,10 +27,11 @@ def class_vocabulary_estimate(words: DataFrame, lg_k: int = VOCABULARY_LG_K) ->
     """``doc_class, est_words``: estimated distinct words per class.
 
     A DataSketches HLL sketch per class and task (an object buffer that grows
-    only as the vocabulary does), merged per class after the exchange.
+    only as the vocabulary does), merged per class after the exchange. The
+    sketch passes over empty strings, so every word enters it behind a mark.
     """
     return words.groupBy("doc_class").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).cast("double").alias("est_words")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "word"), lg_k)).cast("double").alias("est_words")
     )
 
 

@@ -77,10 +77,10 @@ def pack_corpus_tree(
     root: str = TRAIN_ROOT,
     num_files: int | None = None,
 ) -> DataFrame:
-    """Pack a corpus root into a key-sorted store and return what was written."""
+    """Pack a corpus root into a key-sorted store and return what was written, in key order."""
     loc = _location(spark, location, "pack_corpus_tree", tables_dir)
     gen = pack(corpus_files(spark, tables_dir), loc, root, num_files)
-    return read_sequence_file(spark, gen)
+    return read_sequence_file(spark, gen).orderBy("doc_key")
 
 
 # ---------------------------------------------------------------------------
@@ -167,18 +167,14 @@ def packed_record_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _write_and_read_counts(
     result: DataFrame, location: str, fields: list[str], order_by: list[str], num_files: int | None
 ) -> DataFrame:
-    """Write ``result`` as sorted TSV and return the counts parsed back from it."""
-    spark = result.sparkSession
-    gen = write_tsv(result, location, fields, order_by, num_files)
-    return parse_count_lines(spark.read.text(gen), fields)
-
+    """Write ``result`` as sorted TSV and return the same counts.
 
-def parse_count_lines(lines: DataFrame, fields: list[str]) -> DataFrame:
-    """Parse ``class<TAB>[word<TAB>]count`` lines back into typed columns."""
-    parts = F.split("value", "\t", -1)
-    cols = [F.element_at(parts, i + 1).alias(f) for i, f in enumerate(fields[:-1])]
-    cols.append(F.element_at(parts, -1).cast("long").alias(fields[-1]))
-    return lines.select(*cols)
+    The text has no escapes, so names with a tab or line break can't be read back
+    from it; both are made from one saved result.
+    """
+    counted = store.reliable_checkpoint(result)
+    write_tsv(counted, location, fields, order_by, num_files)
+    return counted.select(*fields)
 
 
 def _lines(

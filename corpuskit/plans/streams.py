@@ -3,11 +3,15 @@
 Each reads ``file_changes`` with ``readStream`` and runs until everything
 present has been processed (``availableNow``); called again, it resumes from
 its checkpoint and saved state under ``location`` and processes only what
-arrived since. The returned DataFrame is the job's result at that point.
+arrived since. New changes arrive as further files in the table's folder. A
+table that is a single file is read anew when the file was replaced. State is
+kept apart by corpus root. The returned DataFrame is the job's result at that point.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,11 +22,17 @@ from corpuskit.plans.corpus_sql import DECODED_CTES_SQL, TOKENS_CTES_SQL
 from corpuskit.sinks import store
 from corpuskit.sinks.packed_store import write_packed_store
 from corpuskit.sources.packed_store import read_sequence_file
-from corpuskit.sources.tables import corpus_files, file_changes
+from corpuskit.sources.tables import corpus_files, file_changes, table_path
 from corpuskit.streaming import hourly
 from corpuskit.streaming.tree_fold import TreeFold, accepted_versions, read_change_stream, run_fold
 
-CHANGES_FILE = "file_changes.parquet"
+
+
+def _state_location(spark: SparkSession, tables_dir: str, job: str, location: str | None, root: str = "") -> str:
+    """Folder of the state that belongs to these inputs, under ``location``."""
+    version = store.file_version(spark, table_path(tables_dir, "file_changes"))
+    base = location or store.default_location(spark, job, tables_dir)
+    return f"{base.rstrip('/')}/state-{hashlib.sha1(f'{root} {version}'.encode()).hexdigest()[:12]}"
 
 
 def _fold(
@@ -34,9 +44,9 @@ def _fold(
     counts: str | None,
     max_files_per_trigger: int | None,
 ) -> TreeFold:
-    loc = location or store.default_location(spark, job, tables_dir)
+    loc = _state_location(spark, tables_dir, job, location, root)
     fold = TreeFold(corpus_files(spark, tables_dir), loc, root, counts)
-    changes = read_change_stream(spark, tables_dir, CHANGES_FILE, max_files_per_trigger)
+    changes = read_change_stream(spark, table_path(tables_dir, "file_changes"), max_files_per_trigger)
     run_fold(fold, changes, f"{loc}/checkpoint")
     return fold
 
@@ -53,12 +63,11 @@ def stream_tree_snapshot(
     After the stream has caught up, the accepted files of the merged tree
     are written as a new generation of the packed store; returns its records.
     """
-    loc = location or store.default_location(spark, "stream_tree_snapshot", tables_dir)
-    fold = _fold(spark, tables_dir, "stream_tree_snapshot", loc, root, None, max_files_per_trigger)
+    fold = _fold(spark, tables_dir, "stream_tree_snapshot", location, root, None, max_files_per_trigger)
     records = accepted_versions(fold.current_files(spark), root).select(
         make_doc_key("doc_class", "path").alias("doc_key"), "content"
     )
-    gen = write_packed_store(records, f"{loc}/packed")
+    gen = write_packed_store(records, f"{fold.location}/packed", num_files=None)
     return read_sequence_file(spark, gen)
 
 
@@ -97,9 +106,9 @@ def stream_hourly_change_counts(
     """Changes per event-time hour, class and kind, each hour closed two hours
     after it ends. Returns the closed windows the stream emitted plus the
     windows still open when it caught up."""
-    loc = location or store.default_location(spark, "stream_hourly_change_counts", tables_dir)
+    loc = _state_location(spark, tables_dir, "stream_hourly_change_counts", location)
     output = f"{loc}/windows"
-    stream = read_change_stream(spark, tables_dir, CHANGES_FILE, max_files_per_trigger)
+    stream = read_change_stream(spark, table_path(tables_dir, "file_changes"), max_files_per_trigger)
     hourly.run_hourly_counts(stream, output, f"{loc}/checkpoint")
     return hourly.emitted_and_open(spark, output, file_changes(spark, tables_dir))
 

@@ -138,6 +138,18 @@ def exists(spark: SparkSession, location: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    fs, p = _fs_and_path(spark, location)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def file_version(spark: SparkSession, location: str) -> str:
+    """Length and modification time of a file; empty for a folder, which grows by new files."""
+    fs, p = _fs_and_path(spark, location)
+    status = fs.getFileStatus(p)
+    return "" if status.isDirectory() else f"{status.getLen()}-{status.getModificationTime()}"
+
+
 def list_files(spark: SparkSession, directory: str) -> list[str]:
     """Data files (not ``_``/``.`` entries) directly in ``directory``, by name."""
     fs, p = _fs_and_path(spark, directory)

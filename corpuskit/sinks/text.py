@@ -57,8 +57,8 @@ def write_tsv(
 def read_numbered_lines(spark: SparkSession, directory: str) -> DataFrame:
     """Lines of the text files in ``directory`` as ``(pos, line)``.
 
-    ``pos`` numbers lines from 1 in file-name order, then line order within
-    each file. No task sees more than its own split: each split's line count
+    ``pos`` numbers lines from 1 in the order of the files' part numbers, then
+    line order within each file. No task sees more than its own split: each split's line count
     is aggregated (one small row per split), prefix sums over those rows give
     each split's first position, and each line's position is that offset plus
     its place inside the split.
@@ -72,7 +72,8 @@ def read_numbered_lines(spark: SparkSession, directory: str) -> DataFrame:
     splits = raw.groupBy("_file", "_start").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first_id")
     )
-    w = Window.orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
+    part = F.regexp_extract("_file", r"^part-(\d+)", 1).try_cast("long")
+    w = Window.orderBy(part, "_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
     return raw.join(offsets, ["_file", "_start"]).select(
         (F.col("_offset") + (F.col("_id") - F.col("_first_id")) + 1).cast("long").alias("pos"),

@@ -3,9 +3,9 @@
 Windows are tumbling UTC hours of the event time ``changed_at``. A change is
 counted only if it arrived (``received_at``) at most two hours after its
 window's end; that rule is applied explicitly, row by row, so the result does
-not depend on how the input is cut into micro-batches. The two-hour
-watermark on ``changed_at`` closes each window two hours after it ends:
-windows are emitted once, in append mode, to Spark's exactly-once file sink,
+not depend on how the input is cut into micro-batches. Lateness is measured from
+the end of a change's hour, for repeated deliveries too: the watermark follows
+the window ends and closes each window two hours after it ends. Windows are emitted once, in append mode, to Spark's exactly-once file sink,
 and state for closed windows (including the de-duplication state of repeated
 deliveries) is dropped.
 """
@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-WINDOW = "1 hour"
-LATENESS = "2 hours"
+#: A change made two hours after a window's end lies in an hour that ends one later.
+WATERMARK = "3 hours"
 LATENESS_SECONDS = 2 * 3600
 WINDOW_SECONDS = 3600
 
@@ -26,26 +26,30 @@ def parent_dir(path: str = "path"):
     return F.element_at(F.split(path, "/", -1), -2)
 
 
+def window_end_us():
+    """End of the UTC hour in which a change happened, in microseconds."""
+    hour = F.lit(WINDOW_SECONDS * 1_000_000)
+    return (F.floor(F.unix_micros("changed_at") / hour) + 1) * hour
+
+
 def counted_changes(changes: DataFrame) -> DataFrame:
     """Changes that count: those received at most two hours after the end of
     their event-time hour (UTC hours from epoch seconds, whatever the
     session time zone, matching ``window``)."""
-    hour_start = F.floor(F.unix_micros("changed_at") / F.lit(WINDOW_SECONDS * 1_000_000))
-    deadline_us = (hour_start + 1) * F.lit(WINDOW_SECONDS * 1_000_000) + F.lit(LATENESS_SECONDS * 1_000_000)
-    return changes.where(F.unix_micros("received_at") <= deadline_us)
+    return changes.where(F.unix_micros("received_at") <= window_end_us() + F.lit(LATENESS_SECONDS * 1_000_000))
 
 
 def hourly_counts(changes: DataFrame, streaming: bool) -> DataFrame:
     """``window_start, doc_class, change, n_changes`` (distinct change ids)."""
+    changes = counted_changes(changes).withColumn("window_end", F.timestamp_micros(window_end_us()))
     if streaming:
-        changes = changes.withWatermark("changed_at", LATENESS).dropDuplicates(["change_id", "changed_at"])
+        changes = changes.withWatermark("window_end", WATERMARK).dropDuplicates(["change_id", "window_end"])
     else:
         changes = changes.dropDuplicates(["change_id"])
     return (
-        counted_changes(changes)
-        .groupBy(F.window("changed_at", WINDOW).alias("w"), parent_dir().alias("doc_class"), "change")
+        changes.groupBy("window_end", parent_dir().alias("doc_class"), "change")
         .agg(F.count(F.lit(1)).alias("n_changes"))
-        .select(F.col("w.start").alias("window_start"), "doc_class", "change", "n_changes")
+        .select((F.col("window_end") - F.expr("INTERVAL 1 HOUR")).alias("window_start"), "doc_class", "change", "n_changes")
     )
 
 

@@ -37,17 +37,19 @@ from pyspark.sql import functions as F
 from corpuskit.functions.paths import TRAIN_ROOT
 from corpuskit.operators import changes as C
 from corpuskit.operators.documents import words
-from corpuskit.operators.joins import join_small
 from corpuskit.sinks import store
 from corpuskit.sources.listing import accepted_entries
 from corpuskit.sources.tables import FILE_CHANGES_SCHEMA
 
 
-def read_change_stream(
-    spark: SparkSession, directory: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """The change files arriving in ``directory`` as a stream."""
-    reader = spark.readStream.schema(FILE_CHANGES_SCHEMA).option("pathGlobFilter", file_glob)
+def read_change_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The change table at ``path`` as a stream: the files arriving in a folder,
+    or the rows of a single file."""
+    if store.is_folder(spark, path):
+        directory, names = path, "*.parquet"
+    else:
+        directory, names = path.rsplit("/", 1)
+    reader = spark.readStream.schema(FILE_CHANGES_SCHEMA).option("pathGlobFilter", names)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(directory)
@@ -141,7 +143,7 @@ class TreeFold:
         after the batch: only for those paths is the listing's content read,
         and when there are none the listing is not scanned at all.
         """
-        indexed = join_small(self._listing_index(spark), touched, "path", "left_semi")
+        indexed = self._listing_index(spark).join(touched, "path", "left_semi")
         if self.counts != "words":
             return indexed
         changes = winners if prev_changes is None else prev_changes.unionByName(winners)
@@ -152,7 +154,7 @@ class TreeFold:
         )
         if needed.limit(1).count() == 0:
             return indexed
-        with_content = C.latest_versions(C.listing_versions(join_small(self.listing, needed, "path", "left_semi")))
+        with_content = C.latest_versions(C.listing_versions(self.listing.join(needed, "path", "left_semi")))
         return indexed.join(needed, "path", "left_anti").unionByName(with_content)
 
     def initial_counts(self, spark: SparkSession) -> DataFrame:
