@@ -32,19 +32,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+#: Session setting: partitions that a table read for per-file work is spread to. Off if unset.
+READ_PARTITIONS = "spark.corpuskit.readPartitions"
+
+
 def spread(df: DataFrame, key: str | None = None) -> DataFrame:
-    """``df`` with at least the session's default parallelism.
-
-    Per-row work on file content (decoding, tokenizing, hashing) runs in the
-    scan's tasks. A large table arrives in many splits and is left alone; a
-    small table stored as one row group would be a single task, so it is
-    spread, by hash of ``key`` when given (a later aggregation on that key
-    then reuses the partitioning instead of shuffling again), else
-    round-robin. Filters and column pruning still reach the scan through the
-    repartition.
+    """``df`` dealt out to as many partitions as the READ_PARTITIONS setting asks for.
+
+    Per-row work on file content runs in the scan's tasks, one for each split of
+    the table. That suits a large table; a small one stored as a single row group is
+    one task, and a session that reads such tables can set this. Rows go by hash of
+    ``key`` when given (a later aggregation on that key then reuses the partitioning),
+    else round-robin.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    target = int(df.sparkSession.conf.get(READ_PARTITIONS, "0"))
+    if not target:
         return df
     return df.repartition(target, key) if key else df.repartition(target)
 

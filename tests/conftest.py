@@ -36,7 +36,11 @@ def spark():
     s = build_session(
         "local[4]",
         app_name="corpuskit-tests",
-        **{"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"},
+        **{
+            "spark.sql.shuffle.partitions": "8",
+            "spark.corpuskit.readPartitions": "4",
+            "spark.ui.showConsoleProgress": "false",
+        },
     )
     sc = s.sparkContext
     if not (sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()):
