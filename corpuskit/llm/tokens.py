@@ -13,7 +13,6 @@ import uuid
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
