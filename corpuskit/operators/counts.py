@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpuskit.functions.text import class_from_key, is_alpha_word
+from corpuskit.functions.text import is_alpha_word
 from corpuskit.operators.documents import document_word_counts, tokenized, words
 
 
