@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpuskit.operators import counts
-from corpuskit.sinks.store import reliable_checkpoint
+from corpuskit.sinks.store import reliable_checkpoint, saved
 
 TIE_TOLERANCE = 1e-9
 
@@ -103,12 +103,15 @@ class Model:
 
     def word_table(self) -> DataFrame:
         """``word, entries``: per vocabulary word, ``(doc_class, ln(count+1))``
-        for the classes that saw it (at most one entry per class)."""
-        return self.class_word_counts.groupBy("word").agg(
+        for the classes that saw it (at most one entry per class).
+
+        Saved, so that the join with documents can split very frequent words."""
+        table = self.class_word_counts.groupBy("word").agg(
             F.collect_list(
                 F.struct("doc_class", F.log(F.col("word_count") + 1).alias("log_count"))
             ).alias("entries")
         )
+        return saved(table, "word-log-counts")
 
 
 def word_likelihoods(model: Model) -> DataFrame:

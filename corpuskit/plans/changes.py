@@ -4,26 +4,37 @@ setting aside late changes."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from corpuskit.operators import changes as C
 from corpuskit.sinks import store
-from corpuskit.sources.tables import corpus_files, file_changes
+from corpuskit.sources.tables import corpus_files, file_changes, table_path
 from corpuskit.plans.corpus_sql import ACCEPTED_FILES_TEMPLATE_SQL
 
 
 def merge_file_changes(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
     """Upsert the change stream into the stored listing; returns the merged
-    listing as written (``path, modified, length, content``).
+    listing (``path, modified, length, content``).
 
-    The merged listing is written as a new generation of the listing store,
-    so a failed run leaves the previous listing in force, and rerunning with
-    the same changes writes the same rows.
+    The listing itself is never rewritten. ``location`` holds the latest change of
+    every changed path, and readers put it over the listing. Each run adds one
+    generation with the paths that have a newer change than the stored one; a run
+    without such changes writes nothing.
     """
-    loc = location or store.default_location(spark, "merge_file_changes", tables_dir)
-    merged = C.merge_changes(corpus_files(spark, tables_dir), file_changes(spark, tables_dir))
-    gen = store.new_generation(spark, loc)
-    merged.write.parquet(gen)
-    return spark.read.parquet(gen)
+    version = store.file_version(spark, table_path(tables_dir, "file_changes"))
+    loc = location or store.default_location(spark, "merge_file_changes", tables_dir, version)
+    changes = C.winning_changes(file_changes(spark, tables_dir))
+    stored = store.committed_generations(spark, loc)
+    if stored:
+        known = C.latest_versions(spark.read.parquet(*stored)).withColumnRenamed("v", "known")
+        order = lambda v: F.struct(f"{v}.ts", f"{v}.change_id")
+        newer = F.col("known").isNull() | (order("v") > order("known"))
+        changes = changes.join(known, "path", "left").where(newer).select("path", "v")
+    if not stored or not changes.isEmpty():
+        stored.append(store.new_generation(spark, loc))
+        changes.write.parquet(stored[-1])
+    versions = C.listing_versions(corpus_files(spark, tables_dir)).unionByName(spark.read.parquet(*stored))
+    return C.current_files(C.latest_versions(versions))
 
 
 def late_changes(spark: SparkSession, tables_dir: str, max_delay_seconds: int = 3600) -> DataFrame:

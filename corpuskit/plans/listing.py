@@ -140,16 +140,14 @@ def exact_duplicate_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
     where the file is read, before repeated entries are removed, so only
     ``(path, digest, class)`` rows are ever shuffled. Group sizes come from
     an aggregate (partial per task, so one hugely repeated content stays
-    cheap) joined back on the digest.
+    cheap) joined back on the digest. Both sides of that join are saved first, so
+    adaptive execution can split the files of one such content over many tasks.
     """
-    # The digests are used twice (group sizes, then each file's row): cut the
-    # lineage there (reliable checkpoint in the shared checkpoint folder) so
-    # file content is read and hashed once.
-    files = store.reliable_checkpoint(distinct_paths(
+    files = store.saved(distinct_paths(
         accepted_entries(corpus_files(spark, tables_dir), BOTH_ROOTS, allow_loose=False)
         .where(F.col("length") > 0)
         .select("path", "split", "doc_class", F.sha2("content", 256).alias("content_sha256"))
-    ))
+    ), "file-digests")
     groups = (
         files.groupBy("content_sha256")
         .agg(
@@ -158,7 +156,7 @@ def exact_duplicate_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         .where(F.col("n_copies") > 1)
     )
-    return files.join(groups, "content_sha256").select(
+    return files.join(store.saved(groups, "repeated-digests"), "content_sha256").select(
         "path",
         "split",
         "doc_class",

@@ -25,10 +25,10 @@ from corpuskit.functions.text import class_from_key, make_doc_key, source_from_k
 from corpuskit.operators import counts
 from corpuskit.plans.corpus_sql import ACCEPTED_FILES_SQL, DECODED_CTES_SQL, TOKENS_CTES_SQL
 from corpuskit.sinks import store
-from corpuskit.sinks.packed_store import write_packed_store
+from corpuskit.sinks.packed_store import files_for, write_packed_store
 from corpuskit.sinks.text import read_numbered_lines, write_tsv
 from corpuskit.sources.listing import accepted_files
-from corpuskit.sources.packed_store import read_packed_store, read_sequence_file
+from corpuskit.sources.packed_store import read_generation
 from corpuskit.sources.tables import corpus_files, packed_records
 
 DOC_COUNT_FIELDS = ["doc_class", "doc_count"]
@@ -61,13 +61,13 @@ def pack(
     """Pack the accepted files of ``root`` into a new generation of the store
     at ``location`` (refused if it lies inside an input root); returns it.
 
-    The store is sorted by key across its files (read in name order). By
-    default adaptive execution sizes the key ranges, so a large corpus is
+    The store is sorted by key across its files (in the order of their part numbers).
+    By default the number of files follows the listed bytes, so a large corpus is
     written by many tasks; ``num_files=1`` writes a single file.
     """
     spark = listing.sparkSession
     store.refuse_inside(spark, location, (root, *input_roots))
-    return write_packed_store(packable_records(listing, root), location, num_files, fmt)
+    return write_packed_store(packable_records(listing, root), location, num_files or files_for(listing, root), fmt)
 
 
 def pack_corpus_tree(
@@ -76,11 +76,12 @@ def pack_corpus_tree(
     location: str | None = None,
     root: str = TRAIN_ROOT,
     num_files: int | None = None,
+    fmt: str = "sequencefile",
 ) -> DataFrame:
     """Pack a corpus root into a key-sorted store and return what was written, in key order."""
     loc = _location(spark, location, "pack_corpus_tree", tables_dir)
-    gen = pack(corpus_files(spark, tables_dir), loc, root, num_files)
-    return read_sequence_file(spark, gen).orderBy("doc_key")
+    gen = pack(corpus_files(spark, tables_dir), loc, root, num_files, fmt=fmt)
+    return read_generation(spark, gen, fmt).orderBy("doc_key")
 
 
 # ---------------------------------------------------------------------------
@@ -245,13 +246,13 @@ def tree_doc_counts_via_pack(
     store_location: str | None = None,
     counts_location: str | None = None,
     root: str = TRAIN_ROOT,
-    fmt: str = "sequencefile",
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Pack the tree, then count documents per class from the written store."""
     store_loc = _location(spark, store_location, "via_pack_store", tables_dir)
     counts_loc = _location(spark, counts_location, "tree_doc_counts_via_pack", tables_dir)
-    pack(corpus_files(spark, tables_dir), store_loc, root, fmt=fmt)
-    records = read_packed_store(spark, store_loc, fmt)
+    gen = pack(corpus_files(spark, tables_dir), store_loc, root, fmt=fmt)
+    records = read_generation(spark, gen, fmt)
     return _write_and_read_counts(packed_doc_counts(records), counts_loc, DOC_COUNT_FIELDS, ["doc_class"], 1)
 
 
@@ -261,13 +262,13 @@ def tree_word_counts_via_pack(
     store_location: str | None = None,
     counts_location: str | None = None,
     root: str = TRAIN_ROOT,
-    fmt: str = "sequencefile",
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Pack the tree, then count words per class from the written store."""
     store_loc = _location(spark, store_location, "via_pack_store", tables_dir)
     counts_loc = _location(spark, counts_location, "tree_word_counts_via_pack", tables_dir)
-    pack(corpus_files(spark, tables_dir), store_loc, root, fmt=fmt)
-    records = read_packed_store(spark, store_loc, fmt)
+    gen = pack(corpus_files(spark, tables_dir), store_loc, root, fmt=fmt)
+    records = read_generation(spark, gen, fmt)
     return _write_and_read_counts(
         packed_word_counts(records), counts_loc, WORD_COUNT_FIELDS, ["doc_class", "word"], None
     )
@@ -283,6 +284,7 @@ def pack_into_sized_containers(
     location: str | None = None,
     target_bytes: int = 64 * 1024 * 1024,
     root: str = TRAIN_ROOT,
+    fmt: str = "sequencefile",
 ) -> DataFrame:
     """Pack a root into about ``total bytes / target_bytes`` containers.
 
@@ -298,8 +300,8 @@ def pack_into_sized_containers(
     records = packable_records(listing, root)
     total = accepted_files(listing, [root]).agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
     n = max(1, -(-int(total) // int(target_bytes)))
-    gen = write_packed_store(records, loc, n)
-    written = read_sequence_file(spark, gen).withColumn("container", F.input_file_name())
+    gen = write_packed_store(records, loc, n, fmt)
+    written = read_generation(spark, gen, fmt).withColumn("container", F.input_file_name())
     return written.groupBy(F.regexp_extract("container", "(part-[^/]*)$", 1).alias("container")).agg(
         F.min("doc_key").alias("first_key"),
         F.max("doc_key").alias("last_key"),

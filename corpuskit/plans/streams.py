@@ -20,19 +20,21 @@ from corpuskit.functions.text import make_doc_key
 from corpuskit.plans.changes import ACCEPTED_MERGED_FILES_SQL
 from corpuskit.plans.corpus_sql import DECODED_CTES_SQL, TOKENS_CTES_SQL
 from corpuskit.sinks import store
-from corpuskit.sinks.packed_store import write_packed_store
-from corpuskit.sources.packed_store import read_sequence_file
+from corpuskit.sinks.packed_store import files_for, write_packed_store
+from corpuskit.sources.packed_store import read_generation
 from corpuskit.sources.tables import corpus_files, file_changes, table_path
 from corpuskit.streaming import hourly
 from corpuskit.streaming.tree_fold import TreeFold, accepted_versions, read_change_stream, run_fold
 
+#: Micro-batches after which a job merges what they stored.
+COMPACT_AFTER = 50
 
 
 def _state_location(spark: SparkSession, tables_dir: str, job: str, location: str | None, root: str = "") -> str:
     """Folder of the state that belongs to these inputs, under ``location``."""
     version = store.file_version(spark, table_path(tables_dir, "file_changes"))
     base = location or store.default_location(spark, job, tables_dir)
-    return f"{base.rstrip('/')}/state-{hashlib.sha1(f'{root} {version}'.encode()).hexdigest()[:12]}"
+    return f"{base.rstrip('/')}/batches-{hashlib.sha1(f'{root} {version}'.encode()).hexdigest()[:12]}"
 
 
 def _fold(
@@ -48,6 +50,7 @@ def _fold(
     fold = TreeFold(corpus_files(spark, tables_dir), loc, root, counts)
     changes = read_change_stream(spark, table_path(tables_dir, "file_changes"), max_files_per_trigger)
     run_fold(fold, changes, f"{loc}/checkpoint")
+    fold.compact(spark, COMPACT_AFTER)
     return fold
 
 
@@ -57,6 +60,7 @@ def stream_tree_snapshot(
     location: str | None = None,
     root: str = TRAIN_ROOT,
     max_files_per_trigger: int | None = None,
+    fmt: str = "sequencefile",
 ) -> DataFrame:
     """Packed store of the current tree, kept up to date from the change stream.
 
@@ -67,8 +71,8 @@ def stream_tree_snapshot(
     records = accepted_versions(fold.current_files(spark), root).select(
         make_doc_key("doc_class", "path").alias("doc_key"), "content"
     )
-    gen = write_packed_store(records, f"{fold.location}/packed", num_files=None)
-    return read_sequence_file(spark, gen)
+    gen = write_packed_store(records, f"{fold.location}/packed", files_for(fold.listing, root), fmt)
+    return read_generation(spark, gen, fmt)
 
 
 def current_class_doc_counts(

@@ -12,6 +12,7 @@ Each write is a new generation of the store location (see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from corpuskit.sinks import store
 from corpuskit.sinks.text import sorted_for_output
@@ -19,6 +20,20 @@ from corpuskit.sinks.text import sorted_for_output
 SEQUENCE_FILE_OUTPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
 TEXT_CLASS = "org.apache.hadoop.io.Text"
 BYTES_CLASS = "org.apache.hadoop.io.BytesWritable"
+#: Content that one file of a large store should hold.
+FILE_BYTES = 256 * 1024 * 1024
+
+
+def files_for(listing: DataFrame, root: str) -> int | None:
+    """Number of files for a store of the listed files under ``root``.
+
+    Adaptive execution merges small key ranges but doesn't split large ones. So the
+    listed lengths set the number where the session's shuffle partitions would be
+    too few; None leaves it to adaptive execution. No content is read for this.
+    """
+    under = listing.where(F.col("path").startswith(root.rstrip("/") + "/"))
+    files = -(-(under.agg(F.sum("length")).first()[0] or 0) // FILE_BYTES)
+    return files if files > int(listing.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
 
 
 def write_sequence_file(df: DataFrame, directory: str) -> None:

@@ -78,6 +78,19 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet in the shared folder and read back.
+
+    Later steps start from files that outlive any executor. Unlike a checkpoint,
+    the result keeps no partitioning, so a join on it shuffles both sides and
+    adaptive execution can split the keys that hold very many rows.
+    """
+    spark = df.sparkSession
+    path = f"{scratch_root(spark)}/corpuskit/saved/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def default_location(spark: SparkSession, job: str, *parts: str) -> str:
     """A stable default output location for ``job`` under the shared folder.
 
@@ -110,8 +123,8 @@ def new_generation(spark: SparkSession, location: str) -> str:
     return f"{location.rstrip('/')}/{name}"
 
 
-def committed_generations(spark: SparkSession, location: str) -> list[str]:
-    """Committed generations under ``location``, oldest first."""
+def committed_generations(spark: SparkSession, location: str, first: str = "") -> list[str]:
+    """Committed generations under ``location``, oldest first, from the name ``first`` on."""
     fs, p = _fs_and_path(spark, location)
     if not fs.exists(p):
         return []
@@ -119,7 +132,7 @@ def committed_generations(spark: SparkSession, location: str) -> list[str]:
     names = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(GENERATION_PREFIX):
+        if st.isDirectory() and name.startswith(GENERATION_PREFIX) and name >= first:
             if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), SUCCESS_MARKER)):
                 names.append(name)
     return [f"{location.rstrip('/')}/{n}" for n in sorted(names)]

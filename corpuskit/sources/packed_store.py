@@ -19,12 +19,16 @@ def read_sequence_file(spark: SparkSession, directory: str) -> DataFrame:
     return spark.createDataFrame(rows, PACKED_RECORDS_SCHEMA)
 
 
-def read_packed_store(spark: SparkSession, location: str, fmt: str = "sequencefile") -> DataFrame:
-    """The current (newest committed) generation of a packed store written
-    as ``fmt`` (``"sequencefile"`` or ``"parquet"``)."""
-    gen = store.latest_generation(spark, location)
+def read_generation(spark: SparkSession, gen: str, fmt: str = "sequencefile") -> DataFrame:
+    """Records of one generation of a packed store written as ``fmt``."""
     if fmt == "sequencefile":
         return read_sequence_file(spark, gen)
     if fmt == "parquet":
-        return spark.read.parquet(gen)
+        return spark.read.schema(PACKED_RECORDS_SCHEMA).parquet(gen)
     raise ValueError(f"unknown packed store format {fmt!r}")
+
+
+def read_packed_store(spark: SparkSession, location: str, fmt: str = "sequencefile") -> DataFrame:
+    """The current (newest committed) generation of a packed store written
+    as ``fmt`` (``"sequencefile"`` or ``"parquet"``)."""
+    return read_generation(spark, store.latest_generation(spark, location), fmt)

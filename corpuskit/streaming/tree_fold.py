@@ -13,14 +13,14 @@ folded into stored state by :class:`TreeFold` (a ``foreachBatch`` function):
    words) is subtracted, the new one's added. Deletes and replacements
    therefore subtract.
 
-State and counts are written as generations named by batch id under the job
-location. A batch replayed after a restart finds its generation already
-committed and is skipped, so no change is lost or applied twice; a batch
-that died half-way left no committed generation and is simply redone. Late
-changes are ordered by their event time, never dropped.
-
-Per batch, work is proportional to the paths the batch touches plus the size
-of the stored state and counts. Listed versions of touched paths come from a
+A batch writes only its own changes and count differences, as generations named by
+batch id under the job location; readers put them together. A batch replayed after
+a restart finds its generation already committed and is skipped, so no change is
+lost or applied twice; a batch that died half-way left no committed generation and
+is simply redone. Late changes are ordered by their event time, never dropped.
+:meth:`TreeFold.compact` merges the batches so far, so that readers open few files.
+
+Per batch, what is written is proportional to the paths the batch touches. Listed versions of touched paths come from a
 per-path index of the listing without file content, written once; only word
 counts read the listing's content, and only in batches where an accepted
 listed file is a touched path's effective version before or after the batch
@@ -31,7 +31,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuskit.functions.paths import TRAIN_ROOT
@@ -55,25 +55,33 @@ def read_change_stream(spark: SparkSession, path: str, max_files_per_trigger: in
     return reader.parquet(directory)
 
 
-def _batch_generation(location: str, batch_id: int) -> str:
-    return f"{location.rstrip('/')}/{store.GENERATION_PREFIX}{batch_id:020d}-{uuid.uuid4().hex[:8]}"
+def _generation(location: str, batch_id: int) -> str:
+    return f"{location}/{_generation_prefix(batch_id)}{uuid.uuid4().hex[:8]}"
 
 
-def _committed_for_batch(spark: SparkSession, location: str, batch_id: int) -> str | None:
-    prefix = f"{store.GENERATION_PREFIX}{batch_id:020d}-"
-    for gen in store.committed_generations(spark, location):
-        if gen.rsplit("/", 1)[-1].startswith(prefix):
-            return gen
-    return None
+def _generation_prefix(batch_id: int) -> str:
+    return f"{store.GENERATION_PREFIX}{batch_id:020d}-"
 
 
-def _latest_or_none(spark: SparkSession, location: str, before_batch: int | None = None) -> str | None:
-    """Newest committed generation, or the newest of batches before ``before_batch``."""
-    gens = store.committed_generations(spark, location)
-    if before_batch is not None:
-        limit = f"{store.GENERATION_PREFIX}{before_batch:020d}-"
-        gens = [g for g in gens if g.rsplit("/", 1)[-1] < limit]
-    return gens[-1] if gens else None
+def _name(generation: str) -> str:
+    return generation.rsplit("/", 1)[-1]
+
+
+def _is_committed(spark: SparkSession, location: str, batch_id: int) -> bool:
+    prefix = _generation_prefix(batch_id)
+    return any(_name(g).startswith(prefix) for g in store.committed_generations(spark, f"{location}/batches", prefix))
+
+
+def _parts(spark: SparkSession, location: str, before_batch: int | None = None) -> list[str]:
+    """What is stored at ``location`` for the batches before ``before_batch`` (or for
+    all): the newest compacted part, if any, and the batches that came after it.
+
+    A compacted part is named by the first batch that it doesn't hold.
+    """
+    end = "~" if before_batch is None else _generation_prefix(before_batch)
+    compacted = [g for g in store.committed_generations(spark, f"{location}/compacted") if _name(g)[: len(end)] <= end][-1:]
+    first = _name(compacted[0]).rsplit("-", 1)[0] if compacted else ""
+    return compacted + [g for g in store.committed_generations(spark, f"{location}/batches", first) if _name(g) < end]
 
 
 def accepted_versions(versions: DataFrame, root: str) -> DataFrame:
@@ -84,11 +92,17 @@ def accepted_versions(versions: DataFrame, root: str) -> DataFrame:
     return accepted_entries(files, [root]).select("path", "doc_class", "content")
 
 
+def readable() -> Column:
+    """Stands for content that is only tested for being there: empty bytes, or NULL."""
+    return F.when(F.col("content").isNotNull(), F.unhex(F.lit("")))
+
+
 class TreeFold:
     """``foreachBatch`` function folding changes into tree state and counts.
 
     ``counts`` is ``None`` (tree state only), ``"docs"`` (documents per
-    class) or ``"words"`` (word occurrences per class).
+    class) or ``"words"`` (word occurrences per class). With ``"docs"`` the state
+    holds no file bytes.
     """
 
     def __init__(self, listing: DataFrame, location: str, root: str = TRAIN_ROOT, counts: str | None = None):
@@ -125,13 +139,12 @@ class TreeFold:
         small table rather than the listing's file content.
         """
         loc = f"{self.location}/listing-index"
-        gen = _latest_or_none(spark, loc)
-        if gen is None:
-            marker = F.when(F.col("content").isNotNull(), F.unhex(F.lit("")))
-            index = C.latest_versions(C.listing_versions(self.listing.withColumn("content", marker)))
-            gen = store.new_generation(spark, loc)
-            index.write.parquet(gen)
-        return spark.read.parquet(gen)
+        written = store.committed_generations(spark, loc)
+        if not written:
+            index = C.latest_versions(C.listing_versions(self.listing.withColumn("content", readable())))
+            written = [store.new_generation(spark, loc)]
+            index.write.parquet(written[0])
+        return spark.read.parquet(written[-1])
 
     def _listed_versions(
         self, spark: SparkSession, touched: DataFrame, prev_changes: DataFrame | None, winners: DataFrame
@@ -169,60 +182,65 @@ class TreeFold:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch.isEmpty() or _committed_for_batch(spark, self.state_location, batch_id):
+        if batch.isEmpty() or _is_committed(spark, self.state_location, batch_id):
             return
-        prev_state_loc = _latest_or_none(spark, self.state_location, batch_id)
+        if self.counts == "docs":
+            batch = batch.withColumn("content", readable())
         # The batch's winners are reused several times below: cut their
         # lineage once (reliable checkpoint in the shared checkpoint folder).
         winners = store.reliable_checkpoint(C.winning_changes(batch))
+        # Count differences are committed before state; a batch replayed after dying
+        # in between keeps them and only redoes the state.
+        if self.counts and not _is_committed(spark, self.counts_location, batch_id):
+            difference = self._count_difference(spark, winners, self._changes(spark, batch_id))
+            difference.write.parquet(_generation(f"{self.counts_location}/batches", batch_id))
+        # The state generation is written last: its commit marks the batch done.
+        winners.write.parquet(_generation(f"{self.state_location}/batches", batch_id))
+
+    def _count_difference(self, spark: SparkSession, winners: DataFrame, stored: DataFrame | None) -> DataFrame:
+        """What the batch with these winning changes adds to the counts, and takes away."""
         touched = winners.select("path")
+        earlier = None if stored is None else C.latest_versions(stored.join(touched, "path", "left_semi"))
+        listed = self._listed_versions(spark, touched, earlier, winners)
+        before = listed if earlier is None else listed.unionByName(earlier)
+        old, new = C.latest_versions(before), C.latest_versions(before.unionByName(winners))
+        return self._summed(
+            self._count(accepted_versions(old, self.root), -1).unionByName(self._count(accepted_versions(new, self.root), 1))
+        )
 
-        # State holds the latest change of every path changed so far; the
-        # listed version of a path comes from the listing (or its index).
-        prev_state = spark.read.parquet(prev_state_loc) if prev_state_loc else None
-        prev_changes = prev_state.join(touched, "path", "left_semi") if prev_state is not None else None
-        listed = self._listed_versions(spark, touched, prev_changes, winners)
-        before = listed if prev_changes is None else listed.unionByName(prev_changes)
-        changes = winners if prev_changes is None else prev_changes.unionByName(winners)
-        latest_changes = C.latest_versions(changes)
-        old = C.latest_versions(before)
-        new = C.latest_versions(listed.unionByName(latest_changes))
-
-        # Counts are committed before state; a batch replayed after dying in
-        # between keeps its committed counts and only redoes the state.
-        if self.counts and not _committed_for_batch(spark, self.counts_location, batch_id):
-            prev_counts_loc = _latest_or_none(spark, self.counts_location, batch_id)
-            prev_counts = (
-                spark.read.parquet(prev_counts_loc) if prev_counts_loc else self.initial_counts(spark)
-            )
-            delta = self._count(accepted_versions(old, self.root), -1).unionByName(
-                self._count(accepted_versions(new, self.root), 1)
-            )
-            counts = (
-                prev_counts.unionByName(delta)
-                .groupBy(*self._keys())
-                .agg(F.sum("n").alias("n"))
-                .where(F.col("n") != 0)
-            )
-            counts.write.parquet(_batch_generation(self.counts_location, batch_id))
-
-        untouched = prev_state.join(touched, "path", "left_anti") if prev_state is not None else None
-        state = latest_changes if untouched is None else untouched.unionByName(latest_changes)
-        # The state generation is written last: its commit marks the batch done.
-        state.write.parquet(_batch_generation(self.state_location, batch_id))
+    def _summed(self, parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*self._keys()).agg(F.sum("n").alias("n")).where(F.col("n") != 0)
 
     # -- reading the results ---------------------------------------------------
 
+    def _changes(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame | None:
+        """Stored changes of all batches, or of those before one; a path may have several."""
+        parts = _parts(spark, self.state_location, before_batch)
+        return spark.read.parquet(*parts) if parts else None
+
     def current_files(self, spark: SparkSession) -> DataFrame:
         """The merged tree: stored listing overridden by the saved state."""
-        base = C.listing_versions(self.listing)
-        loc = _latest_or_none(spark, self.state_location)
-        versions = base if loc is None else base.unionByName(spark.read.parquet(loc))
-        return C.latest_versions(versions)
-
-    def current_counts(self, spark: SparkSession) -> DataFrame:
-        loc = _latest_or_none(spark, self.counts_location)
-        return spark.read.parquet(loc) if loc else self.initial_counts(spark)
+        base, changes = C.listing_versions(self.listing), self._changes(spark)
+        return C.latest_versions(base if changes is None else base.unionByName(changes))
+
+    def current_counts(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
+        """Counts of the merged tree; those of the listing alone are written once."""
+        if not store.committed_generations(spark, f"{self.counts_location}/compacted"):
+            self.initial_counts(spark).write.parquet(_generation(f"{self.counts_location}/compacted", 0))
+        return self._summed(spark.read.parquet(*_parts(spark, self.counts_location, before_batch)))
+
+    def compact(self, spark: SparkSession, min_batches: int = 1) -> None:
+        """Merge what the batches so far have stored, if they are ``min_batches`` or more.
+
+        Not to be called while the stream runs. Earlier files stay.
+        """
+        batches = [g for g in _parts(spark, self.state_location) if "/batches/" in g]
+        if len(batches) < min_batches:
+            return
+        upto = int(_name(batches[-1]).split("-")[1]) + 1
+        if self.counts:
+            self.current_counts(spark, upto).write.parquet(_generation(f"{self.counts_location}/compacted", upto))
+        C.latest_versions(self._changes(spark, upto)).write.parquet(_generation(f"{self.state_location}/compacted", upto))
 
 
 def run_fold(

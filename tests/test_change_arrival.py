@@ -7,6 +7,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import tables
@@ -15,6 +16,9 @@ from corpuskit.operators import counts, naive_bayes
 from corpuskit.operators.sketches import class_vocabulary_estimate
 from corpuskit.plans import packing
 from corpuskit.plans import streams as S
+from corpuskit.plans.changes import merge_file_changes
+from corpuskit.plans.listing import exact_duplicate_contents
+from corpuskit.sinks import store
 from corpuskit.sources import tables as T
 from corpuskit.sources.listing import accepted_files
 from corpuskit.streaming import hourly
@@ -90,3 +94,63 @@ def test_many_classes_can_be_classified(spark):
     )
     got = naive_bayes.classify(naive_bayes.Model(docs), docs.where("id % 100 = 3"))
     assert got.count() == 15 and got.where("true_class != predicted_class").count() == 0
+
+
+def test_merging_changes_writes_changed_paths_only(spark, scratch):
+    d, changes = folder_with_changes(scratch)
+    loc, half = f"{scratch}/merged", changes.num_rows // 2
+    for k, part in enumerate((changes.slice(0, half), changes.slice(half))):
+        pq.write_table(part, f"{d}/file_changes.parquet/part-{k}.parquet")
+        whole = rows_of(C.merge_changes(T.corpus_files(spark, d), T.file_changes(spark, d)))
+        for _ in range(2):
+            assert_same(rows_of(merge_file_changes(spark, d, loc)), whole)
+            written = store.committed_generations(spark, loc)
+            assert len(written) == k + 1
+        assert {r.path for r in spark.read.parquet(written[k]).collect()} <= set(part["path"].to_pylist())
+
+
+@pytest.fixture()
+def only_split_joins(spark):
+    """Settings under which a join must shuffle and every large key be split."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.files.maxPartitionBytes": "8k",
+        "spark.sql.files.openCostInBytes": "1k",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_a_content_copied_everywhere_is_split_over_tasks(spark, scratch, only_split_joins):
+    content = F.encode(F.when(F.col("id") % 2 == 0, F.lit("the same")).otherwise(F.concat(F.lit("x"), (F.col("id") / 4).cast("long"))), "utf-8")
+    listing = spark.range(20_000).select(
+        F.concat(F.lit(f"{TRAIN}/c"), F.col("id") % 7, F.lit("/"), "id").alias("path"),
+        F.current_timestamp().alias("modified"),
+        F.octet_length(content).cast("long").alias("length"),
+        content.alias("content"),
+    )
+    listing.write.parquet(f"{scratch}/corpus_files.parquet")
+    got = exact_duplicate_contents(spark, scratch)
+    assert got.groupBy("n_copies").count().orderBy(F.desc("n_copies")).first()[:] == (10_000, 10_000)
+    got.collect()
+    assert "skew=true" in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_word_in_every_document_is_split_over_tasks(spark, only_split_joins):
+    text = F.concat(F.lit("the w"), F.col("id") % 500)
+    docs = spark.range(20_000).select(
+        F.concat(F.lit("p"), "id").alias("path"), F.format_string("c%d", F.col("id") % 5).alias("doc_class"), F.encode(text, "utf-8").alias("content")
+    )
+    got = naive_bayes.classify(naive_bayes.Model(docs), docs)
+    assert len(got.where("true_class = predicted_class").collect()) == 20_000
+    got.collect()
+    assert "skew=true" in got._jdf.queryExecution().executedPlan().toString()

@@ -17,6 +17,7 @@ from corpuskit.functions.text import make_doc_key
 from corpuskit.operators import changes as C
 from corpuskit.operators import counts
 from corpuskit.plans import streams as S
+from corpuskit.sinks import store
 from corpuskit.sources import tables as T
 from corpuskit.sources.listing import accepted_files
 from corpuskit.streaming import hourly
@@ -73,8 +74,27 @@ def test_stop_and_resume_applies_each_change_once(spark, scratch, kind):
     else:
         got = fold.current_counts(spark).select("doc_class", F.col("n").alias("doc_count"))
         assert_same(rows_of(got), rows_of(counts.doc_class_count(docs)))
-    snapshot = fold.current_files(spark).where(F.col("v.kind") != C.DELETE).select("path", "v.content")
-    assert_same(rows_of(snapshot), rows_of(C.merge_changes(listing, T.file_changes(spark, d)).select("path", "content")))
+    columns = ["path", "content"] if kind == "words" else ["path"]
+    merged = C.merge_changes(listing, T.file_changes(spark, d)).select(columns)
+    assert_same(rows_of(C.current_files(fold.current_files(spark)).select(columns)), rows_of(merged))
+    before = rows_of(got)
+    fold.compact(spark)
+    assert_same(rows_of(fold.current_counts(spark).select(*got.columns[:-1], F.col("n").alias(got.columns[-1]))), before)
+    assert_same(rows_of(C.current_files(fold.current_files(spark)).select(columns)), rows_of(merged))
+
+
+def test_batches_store_only_their_own_changes(spark, scratch):
+    d = tables("odd")
+    changes = pq.read_table(f"{d}/file_changes.parquet")
+    listing, fold_at = T.corpus_files(spark, d), f"{scratch}/fold"
+    fold = TreeFold(listing, fold_at, counts="docs")
+    half = changes.num_rows // 2
+    for k, part in enumerate((changes.slice(0, half), changes.slice(half))):
+        pq.write_table(part, f"{scratch}/{k}.parquet")
+        fold(spark.read.parquet(f"{scratch}/{k}.parquet"), k)
+        stored = spark.read.parquet(store.committed_generations(spark, f"{fold_at}/state/batches")[k])
+        assert {r.path for r in stored.select("path").collect()} == set(part["path"].to_pylist())
+        assert stored.where(F.length("v.content") > 0).count() == 0
 
 
 def test_hourly_counts_equal_batch_rules(spark, scratch):
