@@ -1,11 +1,12 @@
 """Mixing sources to target weights by a low-discrepancy schedule.
 
-The mix is a row of slots that each take the same number of words. Multiples of the
-golden ratio, taken modulo 1, visit the unit interval evenly; the source whose share
-of the interval a slot's point falls in fills that slot. So every stretch of the mix,
-not only the whole, keeps close to the targets. A source's documents are shuffled and
-cut into blocks of one slot each, and its slots, in order, take one block after
-another, again from the first when they run out.
+A source gives its target to the word: its shuffled documents in full as often as they
+fit, then the first of them again. The mix is a row of slots, which decide only the
+order. Multiples of the golden ratio, taken modulo 1, visit the unit interval evenly;
+the source whose share of the interval a slot's point falls in fills that slot. So
+every stretch of the mix, not only the whole, keeps close to the targets. What a source
+gives is cut into as many equal blocks as it has slots, which take them in order. A
+source too small for a slot of its own joins another's.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from corpuskit.sources.tables import read_table
 WEIGHTS = (5, 2, 1)
 #: Times that a source may be used in full.
 MAX_PASSES = 3
-#: Slots of a mix; each takes at least one word.
+#: Slots of a mix at most. Larger inputs have larger blocks, not other amounts.
 SLOTS = 1 << 20
 GOLDEN = 0.6180339887498949
 #: Cells of the unit interval by which slots find their source.
@@ -98,20 +99,22 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, passes: int = MAX_P
     total = sized.agg(F.sum("size")).first()[0] or 0
     block = max(1, -(-total // slots))
     targets = saved(source_targets(sized, weights, passes), "targets")
-    plan = saved(schedule(spark, targets, -(-total // block)), "schedule")
-    used = targets.join(plan.groupBy("source").agg(F.count("*").alias("slots")), "source", "left").select(
-        "source",
-        "source_size",
-        "target",
-        F.ceil(F.col("source_size") / block).alias("blocks"),
-        F.coalesce("slots", F.lit(0)).alias("slots"),
+    n_slots = -(-total // block)
+    plan = saved(schedule(spark, targets, n_slots), "schedule")
+    place = F.row_number().over(Window.orderBy("source")) - 0.5
+    used = (
+        targets.join(plan.groupBy("source").agg(F.count("*").alias("slots")), "source", "left")
+        .withColumn("words", F.round("target").cast("long"))
+        .withColumn("full", F.coalesce(F.expr("words div nullif(source_size, 0)"), F.lit(0)))
+        .withColumn("part", F.col("words") - F.col("full") * F.col("source_size"))
+        .withColumn("pace", F.coalesce("slots", F.lit(1)) / F.greatest("words", F.lit(1)))
+        .withColumn("shared_slot", F.floor(place * GOLDEN % 1 * n_slots))
     )
-    full = F.least(F.coalesce(F.expr("slots div nullif(blocks, 0)"), F.lit(0)), F.lit(passes))
-    used = used.withColumn("full", full)
-    part = F.when(F.col("full") < passes, (F.col("slots") - F.col("full") * F.col("blocks")) * block).otherwise(0)
-    used = used.withColumn("part", F.coalesce(part, F.lit(0)))
     placed = with_start(sized, "source", "key", "size", facts=used)
     rest = F.least(F.greatest(F.col("part") - F.col("start"), F.lit(0)), F.col("size"))
+    copies = F.col("full") + (F.col("start") < F.col("part")).cast("long")
+    # Wordless documents at the very end belong to the last block.
+    at = F.when(copies > 0, F.least(F.col("start"), F.col("words") - 1)).otherwise(F.col("start"))
     taken = placed.select(
         "doc_id",
         "source",
@@ -120,10 +123,12 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, passes: int = MAX_P
         "target",
         (F.col("full") * F.col("size") + rest).alias("taken"),
         "key",
-        (F.col("full") + (F.col("start") < F.col("part")).cast("long")).alias("copies"),
-        F.floor(F.col("start") / block).alias("rank"),
+        copies.alias("copies"),
+        F.floor(at * F.col("pace")).alias("rank"),
+        "shared_slot",
     )
-    return taken.join(plan.withColumnRenamed("slot", "first_slot"), ["source", "rank"], "left").drop("rank")
+    first_slot = F.when(F.col("copies") > 0, F.coalesce("slot", "shared_slot"))
+    return taken.join(plan, ["source", "rank"], "left").withColumn("first_slot", first_slot).drop("rank", "slot", "shared_slot")
 
 
 def document_mix(spark, sf_dir: str) -> DataFrame:
