@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpuskit.llm.positions import with_start
@@ -61,18 +61,38 @@ def hilbert_index(bins: Sequence[Column], bits: int = BITS) -> Column:
     return index
 
 
-def text_rank(value: Column) -> Column:
-    """A long that sorts like the first seven bytes of a string; -1 for null."""
-    head = F.rpad(F.hex(F.substring(value.cast("binary"), 1, 7)), 14, "0")
-    return F.coalesce(F.conv(head, 16, 10).cast("long"), F.lit(-1))
+def bin_starts(rows: DataFrame, column: str, bits: int = BITS) -> list[tuple[int, str]]:
+    """The quantile bins above the lowest that hold a value of a text column, each with its first.
 
-
-def with_cells(rows: DataFrame, columns: Sequence[str], bits: int = BITS) -> DataFrame:
-    """``rows`` with a column cell, the Hilbert index over quantile bins of ``columns`` (longs)."""
+    Distinct values are counted and sorted whole, in ranges, so values with a long
+    common start stay apart, and there may be many. Null comes before all others.
+    """
+    counts = rows.groupBy(column).agg(F.count("*").alias("n"))
+    dealt = saved(counts.repartitionByRange(column).withColumn("range", F.spark_partition_id()), "values")
+    before = lambda w: F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranges = dealt.groupBy("range").agg(F.sum("n").alias("n"))
+    total = ranges.agg(F.sum("n")).first()[0] or 1
+    starts = ranges.select("range", before(Window.orderBy("range")).alias("range_start"))
+    placed = dealt.withColumn("start", before(Window.partitionBy("range").orderBy(column))).join(starts, "range")
+    bins = placed.select(column, F.expr(f"(range_start + start) * {1 << bits} div {total}").alias("bin"))
+    return sorted(map(tuple, bins.where("bin > 0").groupBy("bin").agg(F.min(column)).collect()))
+
+
+def text_bin(value: Column, starts: Sequence[tuple[int, str]]) -> Column:
+    """The bin of a text, from ``bin_starts``."""
+    found = F.lit(0)
+    for number, first in starts:
+        found = F.when(value >= F.lit(first), number).otherwise(found)
+    return found
+
+
+def with_cells(rows: DataFrame, texts: Sequence[str], numbers: Sequence[str], bits: int = BITS) -> DataFrame:
+    """``rows`` with a column cell, the Hilbert index over quantile bins of text and number columns."""
     shares = [k / (1 << bits) for k in range(1, 1 << bits)]
-    edges = rows.agg(*(F.percentile_approx(c, shares).alias(c) for c in columns)).first()
-    bins = {f"{c}_bin": sum(((F.col(c) > e).cast("int") for e in edges[c] or ()), F.lit(0)) for c in columns}
-    return rows.withColumns(bins).withColumn("cell", hilbert_index([F.col(b) for b in bins], bits)).drop(*bins)
+    edges = rows.agg(*(F.percentile_approx(c, shares).alias(c) for c in numbers)).first()
+    bins = {f"{c}_bin": text_bin(F.col(c), bin_starts(rows, c, bits)) for c in texts}
+    bins |= {f"{c}_bin": sum(((F.col(c) > e).cast("int") for e in edges[c] or ()), F.lit(0)) for c in numbers}
+    return rows.withColumns(bins).withColumn("cell", hilbert_index([F.col(b) for b in bins], bits)).drop(*bins, *texts)
 
 
 def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
@@ -89,15 +109,15 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
             "doc_id",
             (F.octet_length(text) + 1).cast("long").alias("size"),
             F.crc32(text.cast("binary")).alias("text_crc32"),
-            text_rank(F.col("source")).alias("source"),
-            text_rank(F.col("lang")).alias("lang"),
+            "source",
+            "lang",
             F.xxhash64("doc_id", "text").alias("key"),
             F.lit(1).alias("one"),
         ),
         "metadata",
     )
     total = max(1, rows.count())
-    ranked = with_start(with_cells(rows, ["source", "lang", "size"]), "cell", "key", "one", across=True)
+    ranked = with_start(with_cells(rows, ["source", "lang"], ["size"]), "cell", "key", "one", across=True)
     ranked = ranked.withColumn("shard", F.expr(f"start * {shards} div {total}"))
     slot = F.col("start") - F.expr(f"(shard * {total} + {shards - 1}) div {shards}")
     return ranked.select("doc_id", "size", "text_crc32", "cell", F.col("shard").cast("int").alias("shard"), slot.alias("slot"))
