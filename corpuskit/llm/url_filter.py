@@ -38,7 +38,7 @@ RULES = (
     UrlRule("example.com", "/de/", "block"),
     UrlRule("org", "/fr/", "allow"),
 )
-#: Path segments that a template keeps apart; deeper ones are one wildcard.
+#: Path segments that a template keeps apart at least; see ``tree_depth``.
 DEPTH = 4
 LONGEST_SEGMENT = 40
 #: Made-up labelled urls of each template, and the share of them that is blocked.
@@ -66,11 +66,20 @@ def rule_for(host: Column, path: Column, rules: Sequence[UrlRule], answer: str)
     return found
 
 
-def path_template(path: Column) -> Column:
-    """The segments of a path, with ``*`` for variable ones and for all beyond DEPTH."""
+def tree_depth(rules: Sequence[UrlRule]) -> int:
+    """Path segments that templates keep apart; deeper ones are one wildcard.
+
+    One more than the deepest rule has, so what a rule covers and what lies beside it
+    don't share a template.
+    """
+    return max([DEPTH, *(len([s for s in r.path.split("/") if s]) + 1 for r in rules)])
+
+
+def path_template(path: Column, depth: int = DEPTH) -> Column:
+    """The segments of a path, with ``*`` for variable ones and for all beyond ``depth``."""
     segments = F.filter(F.split(path, "/"), lambda s: s != "")
     general = F.transform(segments, lambda s: F.when(s.rlike("[0-9]") | (F.length(s) > LONGEST_SEGMENT), "*").otherwise(s))
-    return F.when(F.size(general) > DEPTH, F.concat(F.slice(general, 1, DEPTH), F.array(F.lit("*")))).otherwise(general)
+    return F.when(F.size(general) > depth, F.concat(F.slice(general, 1, depth), F.array(F.lit("*")))).otherwise(general)
 
 
 def merge_level(templates: DataFrame, level: int) -> DataFrame:
@@ -97,11 +106,11 @@ def merge_level(templates: DataFrame, level: int) -> DataFrame:
         (F.col("known") >= 2) & F.col("fits") & ((F.col("n") > 0) | F.col("agreed"))
     )
     marked = keyed.join(alike.select("host", "parent", "branch", F.lit(True).alias("alike")), ["host", "parent", "branch"], "left")
-    wild = F.concat("parent", F.array(F.lit("*")), F.slice("merged", level + 1, DEPTH + 1))
+    wild = F.concat("parent", F.array(F.lit("*")), F.slice("merged", F.lit(level + 1), F.size("merged")))
     return marked.select("host", "path", F.when(F.col("alike"), wild).otherwise(F.col("merged")).alias("merged"), "labelled", "blocked")
 
 
-def template_verdicts(urls: DataFrame) -> DataFrame:
+def template_verdicts(urls: DataFrame, depth: int = DEPTH) -> DataFrame:
     """The verdict on every template, from ``urls`` (host, template, label).
 
     ``label`` is block, allow or null. Returns (host, template, blocked_share).
@@ -112,7 +121,7 @@ def template_verdicts(urls: DataFrame) -> DataFrame:
         F.count("label").alias("labelled"), F.count(F.when(F.col("label") == "block", 1)).alias("blocked")
     )
     templates = saved(counted.withColumn("merged", F.col("path")), "templates")
-    for level in range(1, DEPTH + 1):
+    for level in range(1, depth + 1):
         templates = saved(merge_level(templates, level), "templates")
     share = (F.sum("blocked") + PRIOR_URLS * PRIOR_BLOCKED) / (F.sum("labelled") + PRIOR_URLS)
     shares = templates.groupBy("host", "merged").agg(share.alias("blocked_share"))
@@ -128,11 +137,11 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule] = RULES) -> DataFrame:
     """
     host, path = host_and_path(F.col("url"))
     parts = saved(pages.select("page_id", host.alias("host"), path.alias("path")), "urls")
-    at = F.col("host"), F.col("path")
+    at, depth = (F.col("host"), F.col("path")), tree_depth(rules)
     urls = parts.withColumns(
-        {"template": path_template(F.col("path")), "rule": rule_for(*at, rules, "name"), "label": rule_for(*at, rules, "verdict")}
+        {"template": path_template(F.col("path"), depth), "rule": rule_for(*at, rules, "name"), "label": rule_for(*at, rules, "verdict")}
     )
-    known = saved(template_verdicts(urls), "template-verdicts")
+    known = saved(template_verdicts(urls, depth), "template-verdicts")
     own = F.when(F.col("blocked_share") >= BLOCK_FROM, "block").otherwise("allow")
     return urls.join(known, ["host", "template"]).select(
         "page_id", "host", "path", "rule", F.coalesce("label", own).alias("verdict"), "blocked_share"

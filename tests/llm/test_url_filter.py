@@ -46,3 +46,12 @@ def test_tree_extends_labels_to_like_branches(spark):
     got = {urls[r.page_id].rsplit("/", 1)[0][7:] if r.page_id < len(urls) else "about": r.verdict for r in judge_urls(pages, rules).collect()}
     assert got["a.test/shop/new"] == got["a.test/shop/books"] == "block" and got["about"] == "allow"
     assert got["b.test/shop/new"] == got["b.test/shop/bets"] == got["b.test/shop/books"] == "allow"
+
+
+def test_deep_rules_leave_their_neighbours_alone(spark):
+    """Made-up urls: a rule six segments deep blocks one branch, not the clean one beside it."""
+    rules = [UrlRule("a.test", "/s/t/u/v/w/bad/", "block")]
+    urls = [f"http://a.test/s/t/u/v/w/{x}/{k}/page" for x in ("bad", "good") for k in range(30)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    got = {(urls[r.page_id].split("/")[8], r.verdict) for r in judge_urls(pages, rules).collect()}
+    assert got == {("bad", "block"), ("good", "allow")}
