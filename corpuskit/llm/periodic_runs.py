@@ -31,7 +31,10 @@ NARROWEST = 8
 TILE_WORDS, TILE_WIDTHS = 1 << 16, 8
 #: Words that Z-functions look ahead, in widths.
 AHEAD = 8
-TILE = "doc string, first bigint, start bigint, stop bigint, narrowest bigint, widest bigint, words binary"
+#: Tiles that are handed on together.
+BATCH_BYTES = 1 << 22
+TILE_COLUMNS = ["doc", "first", "start", "stop", "narrowest", "widest", "item_bytes", "words"]
+TILE = "doc string, first bigint, start bigint, stop bigint, narrowest bigint, widest bigint, item_bytes bigint, words binary"
 FRAGMENT = "doc string, period bigint, low bigint, high bigint"
 RUNS = "array<struct<start:bigint,length:bigint,period:bigint>>"
 
@@ -60,17 +63,32 @@ def tiles(n: int, tile_words: int = TILE_WORDS) -> dict[tuple[int, int, int, int
     return cut
 
 
+def may_repeat(words: np.ndarray) -> bool:
+    """Whether a run is possible: each of its words comes LEAST_PERIODS times in the
+    document, so LEAST_WORDS such words must follow one another."""
+    often = (np.bincount(words) >= LEAST_PERIODS)[words]
+    ends = np.flatnonzero(np.diff(np.concatenate([[False], often, [False]])))
+    return bool((ends[1::2] - ends[::2] >= LEAST_WORDS).any())
+
+
 def explode_tiles(batches: Iterator[pa.RecordBatch], tile_words: int) -> Iterator[pa.RecordBatch]:
-    """Documents as tiles of word numbers; equal words of a document have equal numbers."""
+    """Documents that may hold runs as tiles of word numbers; equal words of a document
+    have equal numbers."""
     for b in batches:
+        rows, size = [], 0
         for doc, text in zip(b["doc"].to_pylist(), each_text(b["text"]), strict=True):
             words = text.split()
-            if not (cut := tiles(len(words), tile_words)):
-                continue
             numbers = dict(zip(dict.fromkeys(words), count()))
-            own = np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words))
-            rows = [(doc, lo, a - lo, z - lo, w[0], w[-1], own[lo:hi].tobytes()) for (lo, hi, a, z), w in cut.items()]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["doc", "first", "start", "stop", "narrowest", "widest", "words"])
+            own = np.fromiter(map(numbers.__getitem__, words), np.min_scalar_type(len(numbers)), len(words))
+            cut = tiles(len(words), tile_words) if may_repeat(own) else {}
+            for (lo, hi, a, z), w in cut.items():
+                rows.append((doc, lo, a - lo, z - lo, w[0], w[-1], own.itemsize, own[lo:hi].tobytes()))
+                size += len(rows[-1][-1])
+            if size > BATCH_BYTES:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], TILE_COLUMNS)
+                rows, size = [], 0
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], TILE_COLUMNS)
 
 
 @lru_cache(maxsize=2)
@@ -150,8 +168,8 @@ def fragments(words: np.ndarray, start: int, stop: int, width: int) -> Iterator[
 def solve_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in batches:
         rows = []
-        for doc, first, start, stop, narrowest, widest, words in zip(*b.columns, strict=True):
-            own, width = np.frombuffer(words.as_buffer(), np.uint32), narrowest.as_py()
+        for doc, first, start, stop, narrowest, widest, item, words in zip(*b.columns, strict=True):
+            own, width = np.frombuffer(words.as_buffer(), f"u{item.as_py()}").astype(np.int64), narrowest.as_py()
             while width <= widest.as_py():
                 for q, low, high in fragments(own, start.as_py(), stop.as_py(), width):
                     rows.append((doc.as_py(), q, first.as_py() + low, first.as_py() + high))
@@ -211,6 +229,6 @@ def collapse_runs(docs: DataFrame, tile_words: int = TILE_WORDS) -> DataFrame:
     key = free_name(docs, "doc")
     keyed = docs.drop("runs", "collapsed").withColumn(key, doc_key())
     found = document_runs(keyed.select(F.col(key).alias("doc"), "text"), tile_words).withColumnRenamed("doc", key)
-    joined = keyed.join(found, key, "left").drop(key)
+    joined = keyed.join(found.hint("shuffle_hash"), key, "left").drop(key)
     runs = F.coalesce("runs", F.array().cast(RUNS))
     return joined.withColumn("runs", runs).withColumn("collapsed", without_repeats(F.col("text"), F.col("runs")))
