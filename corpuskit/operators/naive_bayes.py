@@ -79,7 +79,8 @@ class Model:
         rows = per_class.unionByName(vocab_row).collect()
         classes = [r for r in rows if r["doc_class"] is not None]
         self.vocab_size = int(next(r["tokens"] for r in rows if r["doc_class"] is None))
-        total = sum(int(r["docs"]) for r in classes)
+        self.class_docs = {r["doc_class"]: int(r["docs"]) for r in classes}
+        total = sum(self.class_docs.values())
         self.classes = sorted(
             (r["doc_class"], math.log(int(r["docs"]) / total), int(r["tokens"])) for r in classes
         )

@@ -172,3 +172,9 @@ def list_files(spark: SparkSession, directory: str) -> list[str]:
         if st.isFile() and not name.startswith(("_", ".")):
             out.append(str(st.getPath().toString()))
     return sorted(out, key=lambda s: os.path.basename(s))
+
+
+def commit(spark: SparkSession, generation: str) -> None:
+    """Mark a generation that several writes have filled as complete."""
+    fs, p = _fs_and_path(spark, f"{generation}/{SUCCESS_MARKER}")
+    fs.create(p).close()
