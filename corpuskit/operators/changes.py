@@ -18,7 +18,7 @@ once per task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PUT = "put"
@@ -100,3 +100,29 @@ def late_changes(changes: DataFrame, max_delay_seconds: int = 3600) -> DataFrame
             F.floor(delay_us / F.lit(1_000_000)).cast("long").alias("delay_seconds"),
         )
     )
+
+
+def version_history(listing: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of each file with the time it was valid: ``path, valid_from, valid_to,
+    content``.
+
+    Each put, and each listed file at its modification time, starts a version that the
+    path's next event ends; ``valid_to`` is null while nothing has. Events at the same time
+    go by ``change_id``, the listed file last, and versions that last no time are left out.
+
+    Only times are put in order by path; contents then join the versions that last, by
+    path and change, so a path that changes all the time gathers no contents in one task.
+    """
+    listed = listing.dropDuplicates(["path"])
+    arrived = changes.dropDuplicates(["change_id"])
+    is_put = F.col("change") == PUT
+    event = lambda df, time, put, change: df.select("path", F.col(time).alias("valid_from"), put.alias("is_put"), change.alias("change_id"))
+    events = event(listed, "modified", F.lit(True), F.lit(None).cast("bigint")).unionByName(event(arrived, "changed_at", is_put, F.col("change_id")))
+    order = Window.partitionBy("path").orderBy("valid_from", F.col("change_id").asc_nulls_last())
+    versions = events.withColumn("valid_to", F.lead("valid_from").over(order)).where(
+        F.col("is_put") & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
+    )
+    columns = ["path", "valid_from", "valid_to", "content"]
+    from_listing = versions.where(F.col("change_id").isNull()).join(listed.select("path", "content"), "path")
+    from_changes = versions.where(F.col("change_id").isNotNull()).join(arrived.where(is_put).select("path", "change_id", "content"), ["path", "change_id"])
+    return from_listing.select(columns).unionByName(from_changes.select(columns))

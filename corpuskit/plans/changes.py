@@ -42,6 +42,11 @@ def late_changes(spark: SparkSession, tables_dir: str, max_delay_seconds: int =
     return C.late_changes(file_changes(spark, tables_dir), max_delay_seconds)
 
 
+def file_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each corpus file with the time it was valid."""
+    return C.version_history(corpus_files(spark, tables_dir), file_changes(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) for the jobs above.
 
@@ -77,3 +82,15 @@ WHERE (applies AND change = 'put') OR (NOT coalesce(applies, false) AND listed)
 
 # Accepted files of the merged tree (listing with the change stream applied).
 ACCEPTED_MERGED_FILES_SQL = ACCEPTED_FILES_TEMPLATE_SQL.format(source=f"({MERGE_FILE_CHANGES_SQL}) AS merged_listing")
+
+# Each put and listed file until the path's next event.
+FILE_VERSION_HISTORY_SQL = """
+WITH events AS (
+  SELECT DISTINCT path, modified AS t, 'put' AS change, NULL::BIGINT AS change_id, content FROM corpus_files
+  UNION ALL SELECT DISTINCT path, changed_at, change, change_id, content FROM file_changes
+), spans AS (
+  SELECT *, lead(t) OVER (PARTITION BY path ORDER BY t, change_id NULLS LAST) AS next_t FROM events
+)
+SELECT path, t AS valid_from, next_t AS valid_to, content FROM spans
+WHERE change = 'put' AND (next_t IS NULL OR next_t > t)
+"""

@@ -5,7 +5,7 @@ present has been processed (``availableNow``); called again, it resumes from
 its checkpoint and saved state under ``location`` and processes only what
 arrived since. New changes arrive as further files in the table's folder. A
 table that is a single file is read anew when the file was replaced. State is
-kept apart by corpus root. The returned DataFrame is the job's result at that point.
+kept apart by corpus root, and starts anew when the listing it builds on has changed. The returned DataFrame is the job's result at that point.
 """
 
 from __future__ import annotations
@@ -31,7 +31,10 @@ COMPACT_AFTER = 50
 
 
 def _state_location(spark: SparkSession, tables_dir: str, job: str, location: str | None, root: str = "") -> str:
-    """Folder of the state that belongs to these inputs, under ``location``."""
+    """Folder of the state that belongs to these inputs, under ``location``.
+
+    ``root`` names what else the state depends on.
+    """
     version = store.file_version(spark, table_path(tables_dir, "file_changes"))
     base = location or store.default_location(spark, job, tables_dir)
     return f"{base.rstrip('/')}/batches-{hashlib.sha1(f'{root} {version}'.encode()).hexdigest()[:12]}"
@@ -46,7 +49,8 @@ def _fold(
     counts: str | None,
     max_files_per_trigger: int | None,
 ) -> TreeFold:
-    loc = _state_location(spark, tables_dir, job, location, root)
+    listed = store.table_version(spark, table_path(tables_dir, "corpus_files"))
+    loc = _state_location(spark, tables_dir, job, location, f"{root} {listed}")
     fold = TreeFold(corpus_files(spark, tables_dir), loc, root, counts)
     changes = read_change_stream(spark, table_path(tables_dir, "file_changes"), max_files_per_trigger)
     run_fold(fold, changes, f"{loc}/checkpoint")

@@ -163,6 +163,16 @@ def file_version(spark: SparkSession, location: str) -> str:
     return "" if status.isDirectory() else f"{status.getLen()}-{status.getModificationTime()}"
 
 
+def table_version(spark: SparkSession, location: str) -> str:
+    """Changes whenever a file of a table is added, removed or replaced."""
+    fs, p = _fs_and_path(spark, location)
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath().toString()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()
+
+
 def list_files(spark: SparkSession, directory: str) -> list[str]:
     """Data files (not ``_``/``.`` entries) directly in ``directory``, by name."""
     fs, p = _fs_and_path(spark, directory)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -58,6 +59,29 @@ def test_a_replaced_single_file_is_read_anew(spark, scratch):
         assert_same(rows_of(S.current_class_doc_counts(spark, d, location=f"{scratch}/out")), expected(spark, d, TRAIN))
 
 
+@pytest.mark.parametrize("folder", [False, True])
+def test_files_added_to_changed_in_and_removed_from_the_listing_count(spark, scratch, folder):
+    rows = pq.read_table(f"{tables('sf0.001')}/corpus_files.parquet")
+    shutil.copy(f"{tables('sf0.001')}/file_changes.parquet", scratch)
+    listing = f"{scratch}/corpus_files.parquet"
+    if folder:
+        os.mkdir(listing)
+        listing += "/part-0.parquet"
+    pq.write_table(rows, listing)
+    before = S.current_class_word_counts(spark, scratch).count()
+    stamp = rows["modified"][0].as_py()
+    # Invented files: a class of its own, and new words in a file that no change touches.
+    added = pa.Table.from_pylist(
+        [{"path": f"{TRAIN}/brand_new/{k}.txt", "modified": stamp, "length": 9, "content": b"two words"} for k in range(5)], rows.schema
+    )
+    pq.write_table(pa.concat_tables([rows.slice(rows.num_rows // 3), added]), listing)
+    docs = accepted_files(C.merge_changes(T.corpus_files(spark, scratch), T.file_changes(spark, scratch)))
+    assert_same(rows_of(S.current_class_doc_counts(spark, scratch)), rows_of(counts.doc_class_count(docs)))
+    words = S.current_class_word_counts(spark, scratch)
+    assert_same(rows_of(words), rows_of(counts.word_class_count(docs)))
+    assert words.where("doc_class = 'brand_new'").count() == 2 and words.count() != before
+
+
 def test_late_change_counts_until_two_hours_after_its_hour(spark, scratch):
     """Made-up changes; the late ones arrive batches after the stream has moved on."""
     incoming, day = f"{scratch}/incoming", dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
