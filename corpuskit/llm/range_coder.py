@@ -19,9 +19,10 @@ from zlib import crc32
 import numpy as np
 
 MAX_LANES, LEAST_STEPS, STEPS_AT_ONCE = 4096, 128, 16
-#: Bits of the whole range and of its order-0 part.
-TOTAL_BITS, BASE_BITS = 22, 18
-TOTAL, BASE = 1 << TOTAL_BITS, 1 << BASE_BITS
+#: Bits of the order-0 part of the range, which grow with larger alphabets, and how many more the whole has.
+BASE_BITS, MORE_BITS = 18, 4
+#: Most ids that can be told apart; decoding keeps some 16 bytes for each.
+MAX_ALPHABET = 1 << 22
 CONTEXT_BITS, PROVEN = 18, 8
 #: Longest trust in a single prediction, so that the order-0 part never gets too narrow.
 MOST_TRUST = 0.7
@@ -53,16 +54,21 @@ class Model:
     """Ids below ``alphabet``, predicted from the ids that all lanes have seen."""
 
     def __init__(self, alphabet: int):
+        if not 0 < alphabet <= MAX_ALPHABET:
+            raise ValueError(f"an alphabet of {alphabet} ids can't be coded")
+        self.base_bits = BASE_BITS if alphabet <= 1 << BASE_BITS else alphabet.bit_length() + 1
+        self.total_bits = self.base_bits + MORE_BITS
+        self.base, self.total = 1 << self.base_bits, 1 << self.total_bits
         self.counts, self.first, self.second = np.zeros(alphabet, np.int64), Predictor(alphabet), Predictor(1 << CONTEXT_BITS)
         self.refresh()
 
     def refresh(self) -> None:
-        spare = BASE - len(self.counts)
+        spare = self.base - len(self.counts)
         share = 1 + self.counts * spare // max(1, int(self.counts.sum()))
-        share[0] += BASE - share.sum()
+        share[0] += self.base - share.sum()
         self.starts = np.concatenate([[0], np.cumsum(share)])
         self.share = share
-        self.by_second = (self.second.trust() * TOTAL).astype(np.int64)
+        self.by_second = (self.second.trust() * self.total).astype(np.int64)
         self.by_first = self.first.trust()
 
     @staticmethod
@@ -73,16 +79,16 @@ class Model:
         """The order-2 and order-1 ids, each with its part of the range."""
         two, one = self.second.next[context], self.first.next[last]
         part_two = self.by_second[self.second.proven[context]]
-        part_one = ((TOTAL - part_two) * self.by_first[self.first.proven[last]]).astype(np.int64)
+        part_one = ((self.total - part_two) * self.by_first[self.first.proven[last]]).astype(np.int64)
         return two, part_two, one, np.where(one == two, 0, part_one)
 
     def place(self, ids: np.ndarray, guesses: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray]:
         """Start and width of the ids in the range."""
         two, part_two, one, part_one = guesses
         front = part_two + part_one
-        rest = TOTAL - front
-        start = self.starts[ids] * rest >> BASE_BITS
-        width = (self.starts[ids + 1] * rest >> BASE_BITS) - start
+        rest = self.total - front
+        start = self.starts[ids] * rest >> self.base_bits
+        width = (self.starts[ids + 1] * rest >> self.base_bits) - start
         by_two = (ids == two) & (part_two > 0)
         by_one = (ids == one) & (part_one > 0) & ~by_two
         start = np.where(by_two, 0, np.where(by_one, part_two, start + front))
@@ -92,7 +98,7 @@ class Model:
         """The ids that hold the places ``at`` of the range."""
         two, part_two, one, part_one = guesses
         front = part_two + part_one
-        base = ((np.maximum(at - front, 0) + 1 << BASE_BITS) - 1) // (TOTAL - front)
+        base = ((np.maximum(at - front, 0) + 1 << self.base_bits) - 1) // (self.total - front)
         return np.where(at < part_two, two, np.where(at < front, one, slots[base]))
 
     def learn(self, before: np.ndarray, last: np.ndarray, ids: np.ndarray) -> None:
@@ -119,8 +125,10 @@ def settled(low: np.ndarray, width: np.ndarray) -> np.ndarray:
 
 
 def encode_block(ids: np.ndarray, alphabet: int) -> bytes:
-    """Ids (below ``alphabet``, at most 2**17) as one block."""
+    """Ids below ``alphabet``, which is MAX_ALPHABET at most, as one block."""
     n = len(ids)
+    if n and int(ids.max()) >= alphabet:
+        raise ValueError("an id lies outside the alphabet")
     lanes, steps = lanes_of(n)
     grid = np.zeros(lanes * steps, np.int64)
     grid[:n] = ids
@@ -131,7 +139,7 @@ def encode_block(ids: np.ndarray, alphabet: int) -> bytes:
         before, last, now = (grid[at + k : min(at + STEPS_AT_ONCE, steps) + k] for k in range(3))
         starts, widths = (x.astype(np.uint64) for x in model.place(now, model.guesses(model.context(before, last), last)))
         for start, share in zip(starts, widths, strict=True):
-            unit = width >> np.uint64(TOTAL_BITS)
+            unit = width >> np.uint64(model.total_bits)
             low += unit * start
             width = unit * share
             while len(done := settled(low, width)):
@@ -178,8 +186,8 @@ def decode_block(block: bytes) -> np.ndarray:
         for k in range(first, stop):
             last = grid[k + 1]
             guesses = model.guesses(model.context(grid[k], last), last)
-            unit = width >> np.uint64(TOTAL_BITS)
-            place = np.minimum((code - low) // unit, np.uint64(TOTAL - 1)).astype(np.int64)
+            unit = width >> np.uint64(model.total_bits)
+            place = np.minimum((code - low) // unit, np.uint64(model.total - 1)).astype(np.int64)
             ids = grid[k + 2] = model.find(place, guesses, slots)
             start, share = model.place(ids, guesses)
             low += unit * start.astype(np.uint64)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from corpuskit.llm.range_coder import decode_block, encode_block
+from corpuskit.llm.range_coder import MAX_ALPHABET, decode_block, encode_block
 from corpuskit.llm.texts import LOWER, each_text
 from corpuskit.sinks.store import scratch_root
 from corpuskit.sources.tables import read_table
@@ -107,16 +107,21 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int | None
     """Write the token ids of ``docs`` (doc_id, text) to ``path``.
 
     ``tokenizer`` is the path of a tokenizer definition; ``end_id`` follows every
-    document. A null text is empty. Documents are in ascending order of doc_id, null
-    first, over all parts; rows with the same id are ordered by a hash of the text.
+    document. Ids from MAX_ALPHABET on are refused. A null text is empty. Documents are in
+    ascending order of doc_id, null first, over all parts; rows with the same id are
+    ordered by a hash of the text.
     """
     with open(tokenizer, encoding="utf-8") as f:
-        definition = docs.sparkSession.sparkContext.broadcast(f.read())
+        text = f.read()
+    alphabet = max(Tokenizer.from_str(text).get_vocab().values(), default=0) + 1
+    alphabet = max(alphabet, (end_id or 0) + 1)
+    if alphabet > MAX_ALPHABET:
+        raise ValueError(f"token ids up to {alphabet - 1} can't be coded; the largest is {MAX_ALPHABET - 1}")
+    definition = docs.sparkSession.sparkContext.broadcast(text)
     end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(definition.value)
-        alphabet = max(own.tokenizer.get_vocab_size(), (end_id or 0) + 1)
         part, first = TaskContext.get().partitionId(), 0
         for ids, found in gathered(batches, own, end):
             row = {

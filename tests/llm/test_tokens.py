@@ -11,11 +11,11 @@ import pytest
 from tokenizers import Tokenizer
 
 from corpuskit.llm import tokens
-from corpuskit.llm.range_coder import decode_block, encode_block
+from corpuskit.llm.range_coder import MAX_ALPHABET, decode_block, encode_block
 from corpuskit.llm.tokens import read_tokens, stored_tokens, write_tokens
 
 
-@pytest.mark.parametrize("alphabet", [1, 2, 300, 49_408, 1 << 17])
+@pytest.mark.parametrize("alphabet", [1, 2, 300, 49_408, 1 << 17, 1 << 18, 262_145, 1_000_000])
 def test_block_round_trip(alphabet):
     r = np.random.default_rng(alphabet)
     for n in (0, 1, 2, 127, 257, 5_000, 60_000):
@@ -34,6 +34,17 @@ def test_repetition_is_compressed_and_damage_found():
             decode_block(bytes(damaged))
 
 
+def test_what_cannot_be_coded_is_refused(spark, scratch):
+    with pytest.raises(ValueError):
+        encode_block(np.array([5]), 5)
+    with pytest.raises(ValueError):
+        encode_block(np.array([5]), MAX_ALPHABET + 1)
+    docs = spark.createDataFrame([(1, "a")], "doc_id bigint, text string")
+    with pytest.raises(ValueError):
+        write_tokens(docs, f"{scratch}/out", os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), MAX_ALPHABET)
+    assert not os.path.exists(f"{scratch}/out")
+
+
 def made_up_texts() -> list[str | None]:
     r = random.Random(2)
     words = ["The", "the.", "THE!!", "it's", "IT'S,", "Éa", "éx", "a b", "日本語", "x1y22", "...'s", "|", "İz", "a.b", "“q”.", "\x1c", "ß*", "don't'd"]
