@@ -34,13 +34,13 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the target weights of their sources call for."""
+    """Documents as often as the target weights of their sources call for, evenly interleaved."""
     return mixed_documents(docs)
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids in their file, one row for each document read back from it."""
-    return stored_tokens(docs)
+    """Token ids in their file, in the order of the mix; one row for each document read back from it."""
+    return stored_tokens(docs, keep_order=True)
 
 
 STAGES = [

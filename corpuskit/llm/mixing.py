@@ -26,6 +26,10 @@ WEIGHTS = (5, 2, 1)
 MAX_PASSES = 3
 #: Slots of a mix at most. Larger inputs have larger blocks, not other amounts.
 SLOTS = 1 << 20
+#: Slots at most where every task holds the schedule, some 40 bytes each.
+SHARED_SLOTS = 1 << 18
+#: Leading bits of the shuffled order at whose steps the words before a document are known exactly.
+MARK_BITS = 12
 GOLDEN = 0.6180339887498949
 #: Cells of the unit interval by which slots find their source.
 CELLS = 1024
@@ -81,14 +85,9 @@ def schedule(spark: SparkSession, targets: DataFrame, slots: int) -> DataFrame:
     return placed.select("slot", "source", rank.cast("long").alias("rank"))
 
 
-def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, passes: int = MAX_PASSES, slots: int = SLOTS) -> DataFrame:
-    """What the mix takes of every document.
-
-    ``docs`` has doc_id, text and source. Returns one row per input row: doc_id,
-    source (a struct), size in words, source_size, target of the source, taken (words,
-    repeats counted), key and copies (times that its first word is taken), and
-    first_slot (where that happens first; null if never).
-    """
+def planned(docs: DataFrame, weights: Sequence[float], passes: int, slots: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The documents' sizes and places, what each source gives and how fast its slots use
+    it up, and the schedule."""
     spark = docs.sparkSession
     sized = saved(
         docs.select(
@@ -110,6 +109,21 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, passes: int = MAX_P
         .withColumn("pace", F.coalesce("slots", F.lit(1)) / F.greatest("words", F.lit(1)))
         .withColumn("shared_slot", F.floor(place * GOLDEN % 1 * n_slots))
     )
+    return sized, used, plan
+
+
+def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, passes: int = MAX_PASSES, slots: int = SLOTS) -> DataFrame:
+    """What the mix takes of every document.
+
+    ``docs`` has doc_id, text and source. Returns one row per input row: doc_id,
+    source (a struct), size in words, source_size, target of the source, taken (words,
+    repeats counted), key and copies (times that its first word is taken), and
+    first_slot (where that happens first; null if never).
+    """
+    return taken_words(*planned(docs, weights, passes, slots))
+
+
+def taken_words(sized: DataFrame, used: DataFrame, plan: DataFrame) -> DataFrame:
     placed = with_start(sized, "source", "key", "size", facts=used)
     rest = F.least(F.greatest(F.col("part") - F.col("start"), F.lit(0)), F.col("size"))
     copies = F.col("full") + (F.col("start") < F.col("part")).cast("long")
@@ -139,20 +153,41 @@ def document_mix(spark, sf_dir: str) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, passes: int = MAX_PASSES) -> DataFrame:
-    """``docs`` as often as the mix takes them, whole; columns unchanged.
+    """``docs`` as often as the mix takes them, whole and in its order; columns unchanged.
 
     A document comes once for every time that its first word is taken. Within a
     source, that is one more time up to a certain place in the shuffled order, so
-    only these places are joined to the texts, not a row for each document.
+    only these places are joined to the texts, not a row for each document. Every copy
+    goes to the slot of its source that the words before it lead to. Those are known at
+    4,096 marks in the order and interpolated between them. The rows are sorted by slot
+    over all partitions, and texts move once.
     """
-    taken = mix(docs, weights, passes)
-    source, most, least, last, copy = (free_name(docs, c) for c in ("mix_source", "most", "least", "last", "copy"))
-    last_keys = taken.groupBy("source", "copies").agg(F.max("key").alias("key"))
-    limits = last_keys.groupBy(F.col("source").alias(source)).agg(
-        F.max("copies").alias(most), F.min("copies").alias(least), F.max_by("key", "copies").alias(last)
+    sized, used, plan = planned(docs, weights, passes, SHARED_SLOTS)
+    source, most, least, last, whole, slot, rank, pace, spare, key, mark, before, words = (
+        free_name(docs, c)
+        for c in ("mix_source", "most", "least", "last", "source_words", "slot", "rank", "pace", "spare", "key", "mark", "before", "words")
+    )
+    step = lambda k: F.shiftright(k, 64 - MARK_BITS)
+    marks = sized.groupBy("source", step("key").alias(mark)).agg(F.sum("size").alias(words))
+    earlier = Window.partitionBy("source").orderBy(mark).rowsBetween(Window.unboundedPreceding, -1)
+    marks = marks.withColumn(before, F.coalesce(F.sum(words).over(earlier), F.lit(0)))
+    last_keys = taken_words(sized, used, plan).groupBy("source", "copies").agg(F.max("key").alias("key"))
+    limits = last_keys.groupBy("source").agg(F.max("copies").alias(most), F.min("copies").alias(least), F.max_by("key", "copies").alias(last))
+    speed = used.select("source", F.col("source_size").alias(whole), F.col("pace").alias(pace), F.col("shared_slot").alias(spare))
+    limits = saved(marks.join(limits, "source").join(speed, "source").withColumnRenamed("source", source), "limits")
+    slots = F.broadcast(plan.select(F.col("source").alias(source), F.col("rank").alias(rank), F.col("slot").alias(slot)))
+    copies = F.when(F.col(key) <= F.col(last), F.col(most)).otherwise(F.col(least)).cast("int")
+    within = (F.col(key) - F.shiftleft(mark, 64 - MARK_BITS)) / 2.0 ** (64 - MARK_BITS)
+    at = F.col(before) + within * F.col(words)
+    times = F.filter(F.sequence(F.lit(0), copies), lambda c: c < copies)
+    repeated = (
+        docs.withColumn(source, F.struct("source"))
+        .withColumn(key, shuffle_key(docs["doc_id"]))
+        .withColumn(mark, step(key))
+        .join(limits, [source, mark])
+        .withColumn(rank, F.explode(F.transform(times, lambda c: F.floor((c * F.col(whole) + at) * F.col(pace)))))
+        .join(slots, [source, rank], "left")
+        .withColumn(slot, F.coalesce(slot, spare))
     )
-    limits = saved(limits, "limits")
-    copies = F.when(shuffle_key(docs["doc_id"]) <= F.col(last), F.col(most)).otherwise(F.col(least))
-    joined = docs.withColumn(source, F.struct("source")).join(limits, source)
-    repeated = joined.withColumn(copy, F.explode(F.array_repeat(F.lit(1), copies.cast("int"))))
-    return repeated.drop(source, most, least, last, copy)
+    ordered = repeated.repartitionByRange(slot, key).sortWithinPartitions(slot, key)
+    return ordered.select([F.col(c) for c in docs.columns])

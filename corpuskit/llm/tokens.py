@@ -103,13 +103,13 @@ def encoder(definition: str) -> TextEncoder:
     return TextEncoder(definition)
 
 
-def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int | None = END_ID) -> None:
+def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int | None = END_ID, keep_order: bool = False) -> None:
     """Write the token ids of ``docs`` (doc_id, text) to ``path``.
 
     ``tokenizer`` is the path of a tokenizer definition; ``end_id`` follows every
     document. Ids from MAX_ALPHABET on are refused. A null text is empty. Documents are in
     ascending order of doc_id, null first, over all parts; rows with the same id are
-    ordered by a hash of the text.
+    ordered by a hash of the text. With ``keep_order`` they stay in the order of the rows.
     """
     with open(tokenizer, encoding="utf-8") as f:
         text = f.read()
@@ -134,9 +134,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int | None
             yield pa.RecordBatch.from_pydict(row)
             first += len(tokens)
 
-    order = ["doc_id", F.xxhash64("text")]
-    placed = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").repartitionByRange(*order)
-    placed.sortWithinPartitions(*order).mapInArrow(encode, BLOCKS).write.option("compression", "none").parquet(path)
+    placed, order = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text"), ["doc_id", F.xxhash64("text")]
+    if not keep_order:
+        placed = placed.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed.mapInArrow(encode, BLOCKS).write.option("compression", "none").parquet(path)
 
 
 def gathered(batches: Iterable[pa.RecordBatch], own: TextEncoder, end: bytes) -> Iterator[tuple[list, list[bytes]]]:
@@ -181,14 +182,14 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     return blocks.mapInArrow(decode, "doc_id bigint, start bigint, tokens binary")
 
 
-def stored_tokens(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+def stored_tokens(docs: DataFrame, tokenizer: str | None = None, keep_order: bool = False) -> DataFrame:
     """``docs`` written as token ids to the shared folder and read back: doc_id, start,
     n_tokens and ids_crc32 (of the ids as little-endian 32-bit integers).
 
     The tokenizer's default lies in the folder that TOKENIZER_DIR names.
     """
     path = f"{scratch_root(docs.sparkSession)}/corpuskit-llm/tokens-{uuid.uuid4().hex}"
-    write_tokens(docs, path, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    write_tokens(docs, path, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), keep_order=keep_order)
     return read_tokens(docs.sparkSession, path).select(
         "doc_id", "start", F.expr("octet_length(tokens) div 4").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32")
     )
