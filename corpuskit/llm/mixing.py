@@ -160,7 +160,8 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, passes:
     only these places are joined to the texts, not a row for each document. Every copy
     goes to the slot of its source that the words before it lead to. Those are known at
     4,096 marks in the order and interpolated between them. The rows are sorted by slot
-    over all partitions, and texts move once.
+    over all partitions. That moves the texts once, and once more if there are too many
+    sources for their marks to be broadcast.
     """
     sized, used, plan = planned(docs, weights, passes, SHARED_SLOTS)
     source, most, least, last, whole, slot, rank, pace, spare, key, mark, before, words = (
