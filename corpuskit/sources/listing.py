@@ -62,8 +62,8 @@ def accepted_files(
     so everything downstream that groups by document (per-file word counts)
     reuses its partitioning. Repeats are first collapsed inside each map
     task, so a path repeated very many times never reaches one reducer more
-    than once per input partition. Columns the caller never uses (usually
-    ``content``) are pruned by Catalyst before the scan.
+    than once per input partition. Columns the caller never uses are pruned,
+    but ``content`` is always read, since it is tested for NULL.
     """
     return accepted_entries(listing, roots, allow_loose).dropDuplicates(["path"])
 
