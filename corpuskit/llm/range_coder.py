@@ -35,7 +35,7 @@ class Predictor:
     """The last id that followed each context, and how often it was right in a row."""
 
     def __init__(self, contexts: int):
-        self.next, self.proven = np.zeros(contexts, np.int64), np.zeros(contexts, np.int64)
+        self.next, self.proven = np.zeros(contexts, np.int32), np.zeros(contexts, np.int8)
         self.right, self.asked = np.full(PROVEN, 0.1), np.full(PROVEN, 1.0)
 
     def trust(self) -> np.ndarray:
@@ -43,10 +43,11 @@ class Predictor:
 
     def learn(self, context: np.ndarray, ids: np.ndarray) -> None:
         proven, hit = self.proven[context], self.next[context] == ids
-        self.asked += np.bincount(proven, minlength=PROVEN)
-        self.right += np.bincount(proven[hit], minlength=PROVEN)
+        wrong, right = np.bincount(proven + PROVEN * hit.view(np.int8), minlength=2 * PROVEN).reshape(2, PROVEN)
+        self.asked += wrong + right
+        self.right += right
         self.proven[context] = np.where(hit, np.minimum(proven + 1, PROVEN - 1), proven >> 1)
-        weak = ~hit & (proven < 2)
+        weak = np.flatnonzero(~hit & (proven < 2))
         self.next[context[weak]] = ids[weak]
 
 
@@ -153,7 +154,7 @@ def encode_block(ids: np.ndarray, alphabet: int) -> bytes:
     words += [(end >> np.uint64(s)).astype(np.uint16) for s in (48, 32)]
     who, words = np.concatenate(who), np.concatenate(words)
     sizes = np.bincount(who, minlength=lanes).astype("<u4")
-    body = sizes.tobytes() + words[np.argsort(who, kind="stable")].astype("<u2").tobytes()
+    body = sizes.tobytes() + words[np.argsort(who.astype(np.uint16), kind="stable")].astype("<u2").tobytes()
     return HEADER.pack(MAGIC, n, alphabet, crc32(ids.astype("<u4").tobytes())) + body
 
 

@@ -59,7 +59,7 @@ class WordIds(dict):
             ids = self.whole(word.decode())
         elif match.start(2) and match[2]:
             cut = len(word) - len(match[2])
-            ids = self[word[:cut]] + self[word[cut:]]
+            ids = (self.get(word[:cut]) or self.direct(match[1].lower())) + self[word[cut:]]
         else:
             ids = self.direct(match[0].lower())
         if len(self) < REMEMBERED_WORDS:
