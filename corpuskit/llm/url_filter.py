@@ -1,7 +1,8 @@
 """URL filtering by a path-template tree per host.
 
-Hand-written rules decide what they cover. Their verdicts are also the labels from
-which the tree learns about the rest. Paths become templates: segments that carry
+Hand-written rules decide what they cover. A tree decides the rest. It learns from
+labels on the urls: what a page shows by its text and the words in its host's name, or
+else the verdict of the rule that covers it. Paths become templates: segments that carry
 digits, or are very long, turn into wildcards. Level by level, branches of one parent
 whose labelled urls are blocked equally often, as far as their numbers can tell, are
 merged into a wildcard branch. A url is blocked if the smoothed share of blocked urls
@@ -38,6 +39,12 @@ RULES = (
     UrlRule("example.com", "/de/", "block"),
     UrlRule("org", "/fr/", "allow"),
 )
+#: Words in a host's name, between dots and hyphens, that speak for advertising, gambling, pills or adult pages.
+SPAM_WORDS = (
+    "ads", "adult", "bet", "bets", "betting", "casino", "escort", "gambling", "pills", "poker", "porn", "sex", "spam", "viagra", "warez", "xxx",
+)
+#: Runs of symbols to each word of a page's text from which it counts as junk.
+JUNK_FROM = 0.1
 #: Path segments that a template keeps apart at least; see ``tree_depth``.
 DEPTH = 4
 LONGEST_SEGMENT = 40
@@ -66,6 +73,20 @@ def rule_for(host: Column, path: Column, rules: Sequence[UrlRule], answer: str)
     return found
 
 
+def page_label(host: Column, html: Column) -> Column:
+    """What a page shows about itself: block, allow, or null where it has no text to tell by.
+
+    Block if its host's name has one of SPAM_WORDS, or if its text, without markup,
+    scripts and styles, is full of symbol runs.
+    """
+    text = F.regexp_replace(html, r"(?is)<(script|style)\b.*?(</\1\s*>|\z)", " ")
+    text = F.replace(F.regexp_replace(text, "<[^>]*>", " "), F.lit("&amp;"), F.lit("&"))
+    words = F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))
+    junk = F.regexp_count(text, F.lit("[#*$%&|]{3,}")) >= JUNK_FROM * words
+    spam_name = host.rlike(rf"(^|[.-])({'|'.join(SPAM_WORDS)})([.-]|$)")
+    return F.when(spam_name | ((words > 0) & junk), "block").when(words > 0, "allow")
+
+
 def tree_depth(rules: Sequence[UrlRule]) -> int:
     """Path segments that templates keep apart; deeper ones are one wildcard.
 
@@ -129,22 +150,24 @@ def template_verdicts(urls: DataFrame, depth: int = DEPTH) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule] = RULES) -> DataFrame:
-    """Verdicts on ``pages`` (page_id, url), one row per input row.
+    """Verdicts on ``pages`` (page_id, url and, if there is one, html), one row per input row.
 
     Returns page_id, host, path, rule (host and path of the longest rule that covers
     the url; else null), verdict (allow or block, the rule's or else the tree's) and
-    blocked_share of the url's template.
+    blocked_share of the url's template. Pages whose html is null or has no text are
+    labelled by their host's name or a rule, if at all; without labels urls are allowed.
     """
     host, path = host_and_path(F.col("url"))
-    parts = saved(pages.select("page_id", host.alias("host"), path.alias("path")), "urls")
+    html = F.col("html") if "html" in pages.columns else F.lit(None).cast("string")
+    parts = saved(pages.select("page_id", host.alias("host"), path.alias("path"), page_label(host, html).alias("seen")), "urls")
     at, depth = (F.col("host"), F.col("path")), tree_depth(rules)
     urls = parts.withColumns(
-        {"template": path_template(F.col("path"), depth), "rule": rule_for(*at, rules, "name"), "label": rule_for(*at, rules, "verdict")}
+        {"template": path_template(F.col("path"), depth), "rule": rule_for(*at, rules, "name"), "decided": rule_for(*at, rules, "verdict")}
     )
-    known = saved(template_verdicts(urls, depth), "template-verdicts")
+    known = saved(template_verdicts(urls.withColumn("label", F.coalesce("seen", "decided")), depth), "template-verdicts")
     own = F.when(F.col("blocked_share") >= BLOCK_FROM, "block").otherwise("allow")
     return urls.join(known, ["host", "template"]).select(
-        "page_id", "host", "path", "rule", F.coalesce("label", own).alias("verdict"), "blocked_share"
+        "page_id", "host", "path", "rule", F.coalesce("decided", own).alias("verdict"), "blocked_share"
     )
 
 

@@ -55,3 +55,17 @@ def test_deep_rules_leave_their_neighbours_alone(spark):
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
     got = {(urls[r.page_id].split("/")[8], r.verdict) for r in judge_urls(pages, rules).collect()}
     assert got == {("bad", "block"), ("good", "allow")}
+
+
+def test_tree_learns_from_pages_and_host_names(spark):
+    """Made-up pages without any rule: one branch of a host is junk, and one host is named for gambling."""
+    clean, junk = "<style>###</style><p>Plain words about a garden</p>", "<p>Buy### now&amp;&amp;&amp; cheap*** and fast</p>"
+    rows = [(f"http://a.test/{x}/{k}", html) for x, html in (("offers", junk), ("notes", clean)) for k in range(30)]
+    # Single pages unlike their branch, or without text, go with the branch.
+    rows += [("http://a.test/offers/77", None), ("http://a.test/offers/78", clean), ("http://a.test/notes/79", junk), ("http://a.test/notes/80", "")]
+    rows += [(f"http://big-casino.test/{k}", clean) for k in range(3)] + [("http://alphabets.test/1", clean), (None, None)]
+    pages = spark.createDataFrame([(k, *r) for k, r in enumerate(rows)], "page_id int, url string, html string")
+    got = judge_urls(pages, []).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        assert r.verdict == ("block" if r.path.startswith("/offers") or r.host == "big-casino.test" else "allow"), r
