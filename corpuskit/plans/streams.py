@@ -22,7 +22,7 @@ from corpuskit.plans.corpus_sql import DECODED_CTES_SQL, TOKENS_CTES_SQL
 from corpuskit.sinks import store
 from corpuskit.sinks.packed_store import files_for, write_packed_store
 from corpuskit.sources.packed_store import read_generation
-from corpuskit.sources.tables import corpus_files, file_changes, table_path
+from corpuskit.sources.tables import corpus_files, table_path
 from corpuskit.streaming import hourly
 from corpuskit.streaming.tree_fold import TreeFold, accepted_versions, read_change_stream, run_fold
 
@@ -118,7 +118,7 @@ def stream_hourly_change_counts(
     output = f"{loc}/windows"
     stream = read_change_stream(spark, table_path(tables_dir, "file_changes"), max_files_per_trigger)
     hourly.run_hourly_counts(stream, output, f"{loc}/checkpoint")
-    return hourly.emitted_and_open(spark, output, file_changes(spark, tables_dir))
+    return hourly.emitted_and_open(spark, output, f"{loc}/checkpoint")
 
 
 # ---------------------------------------------------------------------------

@@ -15,10 +15,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpuskit.sinks import store
+
 #: A change made two hours after a window's end lies in an hour that ends one later.
 WATERMARK = "3 hours"
 LATENESS_SECONDS = 2 * 3600
 WINDOW_SECONDS = 3600
+COUNTS = "window_start timestamp, doc_class string, change string, n_changes bigint"
 
 
 def parent_dir(path: str = "path"):
@@ -46,11 +49,17 @@ def hourly_counts(changes: DataFrame, streaming: bool) -> DataFrame:
         changes = changes.withWatermark("window_end", WATERMARK).dropDuplicates(["change_id", "window_end"])
     else:
         changes = changes.dropDuplicates(["change_id"])
-    return (
-        changes.groupBy("window_end", parent_dir().alias("doc_class"), "change")
+    counts = (
+        changes.select("window_end", parent_dir().alias("doc_class"), "change")
+        .groupBy("window_end", "doc_class", "change")
         .agg(F.count(F.lit(1)).alias("n_changes"))
-        .select((F.col("window_end") - F.expr("INTERVAL 1 HOUR")).alias("window_start"), "doc_class", "change", "n_changes")
     )
+    return by_start(counts)
+
+
+def by_start(counts: DataFrame) -> DataFrame:
+    """Counts by ``window_end`` with the window's start instead."""
+    return counts.select((F.col("window_end") - F.expr("INTERVAL 1 HOUR")).alias("window_start"), "doc_class", "change", "n_changes")
 
 
 def run_hourly_counts(changes_stream: DataFrame, output: str, checkpoint: str, available_now: bool = True):
@@ -69,23 +78,19 @@ def run_hourly_counts(changes_stream: DataFrame, output: str, checkpoint: str, a
     return writer.start()
 
 
-def emitted_and_open(spark: SparkSession, output: str, changes: DataFrame) -> DataFrame:
-    """Closed windows as emitted by the stream, plus the windows it has not
-    closed yet, computed from the same input with the same rules.
+def emitted_and_open(spark: SparkSession, output: str, checkpoint: str) -> DataFrame:
+    """Closed windows as emitted by the stream, plus the windows it still counts.
 
-    A window is emitted whole (all its classes and kinds) when the watermark
-    passes its end, so a window start missing from the output marks a window
-    that is still open.
+    The latter are read from the stream's saved state, which drops a window when it
+    is emitted; the changes themselves aren't read again. Not to be called while the
+    stream runs.
     """
-    batch = hourly_counts(changes, streaming=False)
-    if not _has_output(spark, output):
-        return batch
-    emitted = spark.read.parquet(output)
-    open_windows = batch.join(emitted.select("window_start").distinct(), "window_start", "left_anti")
-    return emitted.unionByName(open_windows)
-
-
-def _has_output(spark: SparkSession, output: str) -> bool:
-    from corpuskit.sinks import store
-
-    return store.exists(spark, f"{output.rstrip('/')}/_spark_metadata")
+    windows = spark.createDataFrame([], COUNTS)
+    if store.exists(spark, f"{output.rstrip('/')}/_spark_metadata"):
+        windows = windows.unionByName(spark.read.schema(COUNTS).parquet(output))
+    if store.exists(spark, f"{checkpoint.rstrip('/')}/commits/0"):
+        # The count is the stateful operator next to the sink, which has number 0.
+        state = spark.read.format("statestore").option("operatorId", 0).load(checkpoint)
+        counts = state.select("key.*", "value.count").toDF("window_end", "doc_class", "change", "n_changes")
+        windows = windows.unionByName(by_start(counts))
+    return windows
