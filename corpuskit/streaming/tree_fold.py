@@ -20,11 +20,12 @@ lost or applied twice; a batch that died half-way left no committed generation a
 is simply redone. Late changes are ordered by their event time, never dropped.
 :meth:`TreeFold.compact` merges the batches so far, so that readers open few files.
 
-Per batch, what is written is proportional to the paths the batch touches. Listed versions of touched paths come from a
-per-path index of the listing without file content, written once; only word
-counts read the listing's content, and only in batches where an accepted
-listed file is a touched path's effective version before or after the batch
-(its words must be subtracted or kept).
+Per batch, what is written is proportional to the paths the batch touches. Listed
+versions of touched paths come from a per-path index of the listing without file
+content, written once. Word counts also need the words of listed files that a batch
+replaces or brings back. A second index has them by path, in buckets by a hash of the
+path, and a batch reads only the buckets of such files. The listing's content is read
+once, to write that index.
 """
 
 from __future__ import annotations
@@ -36,11 +37,14 @@ from pyspark.sql import functions as F
 
 from corpuskit.functions.paths import TRAIN_ROOT
 from corpuskit.operators import changes as C
-from corpuskit.operators.documents import words
+from corpuskit.operators.documents import document_word_counts, words
 from corpuskit.sinks import store
-from corpuskit.sources.listing import accepted_entries
+from corpuskit.sources.listing import accepted_entries, accepted_files
 from corpuskit.sources.tables import FILE_CHANGES_SCHEMA
 
+#: Bytes of listed files whose words share a bucket of the word index, and most buckets.
+BUCKET_BYTES, MOST_BUCKETS = 256 << 20, 100_000
+
 
 def read_change_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The change table at ``path`` as a stream: the files arriving in a folder,
@@ -86,10 +90,7 @@ def _parts(spark: SparkSession, location: str, before_batch: int | None = None)
 
 def accepted_versions(versions: DataFrame, root: str) -> DataFrame:
     """Versions that are accepted files of ``root``: ``path, doc_class, content``."""
-    files = versions.where(F.col("v.kind") != C.DELETE).select(
-        "path", "v.modified", "v.length", "v.content"
-    )
-    return accepted_entries(files, [root]).select("path", "doc_class", "content")
+    return accepted_entries(C.current_files(versions), [root]).select("path", "doc_class", "content")
 
 
 def readable() -> Column:
@@ -97,6 +98,11 @@ def readable() -> Column:
     return F.when(F.col("content").isNotNull(), F.unhex(F.lit("")))
 
 
+def bucket_of(path: str, buckets: int) -> Column:
+    """Bucket of the word index that holds the words of a path."""
+    return F.pmod(F.xxhash64(path), F.lit(buckets)).cast("int")
+
+
 class TreeFold:
     """``foreachBatch`` function folding changes into tree state and counts.
 
@@ -117,14 +123,16 @@ class TreeFold:
 
     # -- counts -------------------------------------------------------------
 
-    def _count(self, docs: DataFrame, sign: int) -> DataFrame:
+    def _count(self, versions: DataFrame, sign: int) -> DataFrame:
+        """What these versions add to the counts (``sign`` 1) or take away (-1).
+
+        Of listed files only documents are counted here, since their words aren't at hand.
+        """
         if self.counts == "docs":
-            return docs.groupBy("doc_class").agg((F.count(F.lit(1)) * sign).alias("n"))
-        return (
-            words(docs, ["doc_class"])
-            .groupBy("doc_class", "word")
-            .agg((F.count(F.lit(1)) * sign).alias("n"))
-        )
+            docs = accepted_versions(versions, self.root)
+        else:
+            docs = words(accepted_versions(versions.where(~F.col("v.is_listing")), self.root), ["doc_class"])
+        return docs.groupBy(*self._keys()).agg((F.count(F.lit(1)) * sign).alias("n"))
 
     def _keys(self) -> list[str]:
         return ["doc_class"] if self.counts == "docs" else ["doc_class", "word"]
@@ -146,37 +154,38 @@ class TreeFold:
             index.write.parquet(written[0])
         return spark.read.parquet(written[-1])
 
-    def _listed_versions(
-        self, spark: SparkSession, touched: DataFrame, prev_changes: DataFrame | None, winners: DataFrame
-    ) -> DataFrame:
-        """Listed versions of the touched paths.
-
-        The index (no content) serves everything except word counts of an
-        accepted listed file that is the path's effective version before or
-        after the batch: only for those paths is the listing's content read,
-        and when there are none the listing is not scanned at all.
-        """
-        indexed = self._listing_index(spark).join(touched, "path", "left_semi")
-        if self.counts != "words":
-            return indexed
-        changes = winners if prev_changes is None else prev_changes.unionByName(winners)
-        before = indexed if prev_changes is None else indexed.unionByName(prev_changes)
-        effective = C.latest_versions(before).unionByName(C.latest_versions(indexed.unionByName(changes)))
-        needed = (
-            accepted_versions(effective.where(F.col("v.is_listing")), self.root).select("path").distinct()
-        )
-        if needed.limit(1).count() == 0:
-            return indexed
-        with_content = C.latest_versions(C.listing_versions(self.listing.join(needed, "path", "left_semi")))
-        return indexed.join(needed, "path", "left_anti").unionByName(with_content)
+    def _word_index(self, spark: SparkSession) -> tuple[DataFrame, int]:
+        """Words of each accepted listed file (``path, doc_class, word, n``), and the
+        number of buckets they are stored in; written once under the job location."""
+        loc = f"{self.location}/word-index"
+        written = store.committed_generations(spark, loc)
+        if not written:
+            size = self.listing.agg(F.sum("length")).first()[0] or 0
+            buckets = min(MOST_BUCKETS, 8 + size // BUCKET_BYTES)
+            docs = accepted_files(self.listing, [self.root])
+            index = document_word_counts(docs).withColumnRenamed("word_count", "n").withColumn("bucket", bucket_of("path", buckets))
+            written = [f"{store.new_generation(spark, loc)}-{buckets}"]
+            index.repartition(buckets, "bucket").sortWithinPartitions("bucket", "path").write.partitionBy("bucket").parquet(written[0])
+        schema = "path string, doc_class string, word string, n bigint, bucket int"
+        return spark.read.schema(schema).parquet(written[-1]), int(written[-1].rsplit("-", 1)[1])
+
+    def _listed_words(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """What listed files add to the word counts when ``new`` versions follow ``old``
+        ones, from the buckets of these files alone."""
+        listed = lambda versions: accepted_versions(versions.where("v.is_listing"), self.root)
+        signed = lambda versions, sign: listed(versions).select("path", F.lit(sign).alias("sign"))
+        signs = signed(old, -1).unionByName(signed(new, 1)).groupBy("path").agg(F.sum("sign").alias("sign"))
+        changed = store.reliable_checkpoint(signs.where("sign != 0"))
+        index, buckets = self._word_index(old.sparkSession)
+        needed = [r[0] for r in changed.select(bucket_of("path", buckets)).distinct().collect()]
+        found = index.where(F.col("bucket").isin(needed)).join(changed, "path")
+        return found.select("doc_class", "word", (F.col("n") * F.col("sign")).alias("n"))
 
     def initial_counts(self, spark: SparkSession) -> DataFrame:
         """Counts over the stored listing alone."""
         if self.counts == "words":
-            base = C.latest_versions(C.listing_versions(self.listing))
-        else:
-            base = self._listing_index(spark)
-        return self._count(accepted_versions(base, self.root), 1)
+            return self._summed(self._word_index(spark)[0])
+        return self._count(self._listing_index(spark), 1)
 
     # -- one micro-batch ----------------------------------------------------
 
@@ -201,12 +210,11 @@ class TreeFold:
         """What the batch with these winning changes adds to the counts, and takes away."""
         touched = winners.select("path")
         earlier = None if stored is None else C.latest_versions(stored.join(touched, "path", "left_semi"))
-        listed = self._listed_versions(spark, touched, earlier, winners)
+        listed = self._listing_index(spark).join(touched, "path", "left_semi")
         before = listed if earlier is None else listed.unionByName(earlier)
         old, new = C.latest_versions(before), C.latest_versions(before.unionByName(winners))
-        return self._summed(
-            self._count(accepted_versions(old, self.root), -1).unionByName(self._count(accepted_versions(new, self.root), 1))
-        )
+        parts = self._count(old, -1).unionByName(self._count(new, 1))
+        return self._summed(parts.unionByName(self._listed_words(old, new)) if self.counts == "words" else parts)
 
     def _summed(self, parts: DataFrame) -> DataFrame:
         return parts.groupBy(*self._keys()).agg(F.sum("n").alias("n")).where(F.col("n") != 0)

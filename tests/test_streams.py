@@ -6,6 +6,7 @@ changes (including a change delivered twice across the stop)."""
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -134,12 +135,44 @@ def test_hourly_windows_resume_across_batches(spark, scratch):
     for i in range(2, 4):
         pq.write_table(changes.slice(cuts[i], cuts[i + 1] - cuts[i]), f"{incoming}/part-{i}.parquet")
     hourly.run_hourly_counts(read_change_stream(spark, incoming, max_files_per_trigger=1), output, checkpoint)
-    got = hourly.emitted_and_open(spark, output, T.file_changes(spark, d))
+    got = hourly.emitted_and_open(spark, output, checkpoint)
+    assert not any("hourly_in" in f for f in got.inputFiles())
     emitted = spark.read.parquet(output)
-    assert emitted.count() > 0
+    assert 0 < emitted.count() < got.count()
     assert_same(rows_of(got), rows_of(hourly.hourly_counts(T.file_changes(spark, d), streaming=False)))
 
 
+def test_hourly_counts_without_changes(spark, scratch):
+    none = T.file_changes(spark, tables("odd")).limit(0)
+    none.write.parquet(f"{scratch}/tables/file_changes.parquet")
+    assert S.stream_hourly_change_counts(spark, f"{scratch}/tables", location=f"{scratch}/none").count() == 0
+
+
+def test_replaced_listed_file_reads_one_bucket_of_words(spark, scratch):
+    import datetime as dt
+
+    from test_edge_tables import TR, write_tables
+
+    folder = write_tables(os.path.join(scratch, "tables"))
+    fold = TreeFold(T.corpus_files(spark, folder), f"{scratch}/fold", counts="words")
+    before = {(r.doc_class, r.word): r.n for r in fold.current_counts(spark).collect()}
+    fold._listing_index(spark)
+    # From here on the listing's content can't be read.
+    fold.listing = fold.listing.withColumn("content", F.raise_error(F.lit("content was read")).cast("binary"))
+    index, buckets = fold._word_index(spark)
+    path, doc_class = index.select("path", "doc_class").first()
+    own = {(doc_class, r.word): r.n for r in index.where(F.col("path") == path).collect()}
+    later = dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
+    # A made-up change that deletes a listed file.
+    change = spark.createDataFrame([(1, path, "delete", later, later, None)], T.FILE_CHANGES_SCHEMA)
+    versions = C.latest_versions(C.listing_versions(T.corpus_files(spark, folder))).where(F.col("path") == path)
+    plan = fold._listed_words(versions, C.winning_changes(change))._jdf.queryExecution().executedPlan().toString()
+    assert buckets > 1 and re.search(r"PartitionFilters: \[[^]]*\(bucket#\d+ = \d+\)", plan)
+    fold(change, 0)
+    after = {(r.doc_class, r.word): r.n for r in fold.current_counts(spark).collect()}
+    assert after == {k: n - own.get(k, 0) for k, n in before.items() if n != own.get(k, 0)}
+
+
 def test_word_fold_when_batches_need_no_listed_content(spark, scratch):
     import datetime as dt
 
