@@ -3,76 +3,107 @@
 An item matches where a window of consecutive words (or the whole of a shorter
 item) occurs in a document. Every full window holds a chunk of half its length
 that starts at a multiple of that length in the item, so the automaton stores
-these chunks only. It reads each normalised text once; a chunk found there is
-extended word by word in both directions, and the run counts if it is as long as
-a window. Word positions lead back to offsets in the original text.
+these chunks only, each with the words that surround it in the items. It reads
+each normalised text once; a chunk found there is extended by its surroundings, as
+far as a window reaches, and counts if a window is complete. Word positions lead
+back to offsets in the original text.
+
+Tasks get the items as a broadcast of bounded size. A benchmark beyond that bound is
+cut into blocks in the shared folder; documents are searched for one block at a time,
+and what was found is put together per text.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuskit.llm.texts import LOWER_WORDS, free_name, per_text
+from corpuskit.llm.positions import with_start
+from corpuskit.llm.storage import saved
+from corpuskit.llm.texts import LOWER_WORDS, each_text, free_name, per_text
 from corpuskit.sources.tables import read_table
 
 WINDOW_WORDS = 13
-#: Words of benchmark items in one automaton. A larger benchmark is searched in
-#: several, so memory doesn't grow with it.
-WORDS_AT_ONCE = 1_000_000
+#: Words of benchmark items in one automaton and one broadcast, and the longest part of
+#: an item that goes to a block whole.
+WORDS_AT_ONCE, PART_WORDS = 1_000_000, 100_000
 
 MATCHES = "struct<n_words:bigint, n_hit:bigint, items:array<string>, spans:array<struct<start:int, end:int>>>"
+#: What was found in a text: stretches of words (first, past the last) and names of items.
+FOUND = "struct<runs:array<struct<first:int, last:int>>, items:array<string>>"
 
 
-class Match(NamedTuple):
-    first: int
-    last: int
-    item: int
+class Place(NamedTuple):
+    """Where a chunk stands in items: the words around it, up to a window, and the items."""
+
+    before: tuple[bytes, ...]
+    after: tuple[bytes, ...]
+    size: int
+    needed: int
+    items: set[str | None]
 
 
 class Items:
     """Benchmark items prepared for the search."""
 
-    def __init__(self, items: list[tuple[str | None, list[bytes]]], window: int):
-        self.names, self.words, self.window = [n for n, _ in items], [w for _, w in items], window
+    def __init__(self, items: Iterable[tuple[str | None, list[bytes]]], window: int):
         self.automaton = ahocorasick.Automaton()
-        chunks: dict[str, list[tuple[int, int, int]]] = {}
-        for k, words in enumerate(self.words):
-            size = len(words) if len(words) < window else (window + 1) // 2
+        chunks: dict[str, dict[tuple, Place]] = {}
+        for name, words in items:
+            needed = min(window, len(words))
+            size = needed if needed < window else (window + 1) // 2
+            reach = needed - size
             for at in range(0, len(words) - size + 1, size):
-                chunks.setdefault(padded(words[at : at + size]), []).append((k, at, size))
+                before, after = tuple(words[max(0, at - reach) : at]), tuple(words[at + size : at + size + reach])
+                places = chunks.setdefault(padded(words[at : at + size]), {})
+                places.setdefault((before, after, needed), Place(before, after, size, needed, set())).items.add(name)
         for text, places in chunks.items():
-            self.automaton.add_word(text, places)
+            self.automaton.add_word(text, list(places.values()))
         if chunks:
             self.automaton.make_automaton()
 
-    def matches(self, words: list[bytes]) -> Iterator[Match]:
-        """Every maximal run of words that an item shares, by word positions."""
+    def search(self, words: list[bytes]) -> tuple[list[list[int]], set[str]]:
+        """The stretches of ``words`` inside any occurring window, and the items concerned."""
+        runs, found = [], set()
         if not len(self.automaton):
-            return
-        text, ends, seen = padded(words), None, {}
+            return runs, found
+        text, ends = padded(words), None
         for stop, places in self.automaton.iter(text):
             ends = ends or word_ends(text)
             end = ends[stop]
-            for item, at, size in places:
-                shift, own = end - size - at, self.words[item]
-                if seen.get((item, shift), -1) >= end:
-                    continue
-                first, last = end - size, end
-                while first > 0 and first > shift and words[first - 1] == own[first - 1 - shift]:
+            for place in places:
+                first, last = end - place.size, end
+                for word in reversed(place.before):
+                    if not first or words[first - 1] != word:
+                        break
                     first -= 1
-                while last < len(words) and last - shift < len(own) and words[last] == own[last - shift]:
+                for word in place.after:
+                    if last == len(words) or words[last] != word:
+                        break
                     last += 1
-                seen[item, shift] = last
-                if last - first >= min(self.window, len(own)):
-                    yield Match(first, last, item)
+                if last - first >= place.needed:
+                    runs.append([first, last])
+                    found |= place.items
+        return merged(runs), found - {None}
+
+
+def merged(runs: Iterable[Sequence[int]]) -> list[list[int]]:
+    """Overlapping and touching stretches made one."""
+    out: list[list[int]] = []
+    for first, last in sorted(runs):
+        if out and first <= out[-1][1]:
+            out[-1][1] = max(out[-1][1], last)
+        else:
+            out.append([first, last])
+    return out
 
 
 def padded(words: list[bytes]) -> str:
@@ -85,75 +116,118 @@ def word_ends(text: str) -> dict[int, int]:
     return {m.start(): k for k, m in enumerate(re.finditer(" ", text))}
 
 
-def item_blocks(benchmark: DataFrame) -> list[list[tuple[str | None, bytes]]]:
-    """The items (item_id as text, normalised text), in blocks of WORDS_AT_ONCE words.
+def item_parts(benchmark: DataFrame, window: int) -> DataFrame:
+    """Normalised texts of the items (name, the item_id as text; part; n_words).
 
-    The benchmark is a fixed set that doesn't grow with the documents; its texts
-    are shipped to every task. Null and wordless texts match nothing.
+    Long items are cut into parts that overlap by a window less one word, so every
+    window lies in a part. Null and wordless texts are left out.
     """
-    blocks, size = [[]], 0
-    for row in benchmark.select(F.col("item_id").cast("string").alias("name"), "text").distinct().toLocalIterator():
-        text = b" ".join((row.text or "").encode().translate(LOWER_WORDS).split())
-        size += text.count(b" ") + 1
-        if size > WORDS_AT_ONCE and blocks[-1]:
-            blocks.append([])
-            size = text.count(b" ") + 1
-        if text:
-            blocks[-1].append((row.name, text))
-    return blocks
+    own = max(1, PART_WORDS - window + 1)
+
+    def cut(texts: Iterator[bytes]) -> pa.Array:
+        split = (t.translate(LOWER_WORDS).split() for t in texts)
+        parts = ([b" ".join(w[i : i + own + window - 1]) for i in range(0, max(1, len(w) - window + 1), own)] if w else [] for w in split)
+        return pa.array(parts, pa.list_(pa.binary()))
+
+    items = benchmark.select(F.col("item_id").cast("string").alias("name"), "text").distinct()
+    parts = items.select("name", F.explode(per_text(cut, "array<binary>")(F.col("text"))).alias("part"))
+    spaces = F.octet_length("part") - F.octet_length(F.replace(F.col("part").cast("string"), F.lit(" ")))
+    return parts.withColumn("n_words", (spaces + 1).cast("bigint"))
+
+
+def item_blocks(benchmark: DataFrame, window: int) -> Iterator[list[tuple[str | None, bytes]]]:
+    """The parts of the items in blocks of about WORDS_AT_ONCE words, one at a time."""
+    parts = saved(item_parts(benchmark, window), "benchmark")
+    total = parts.agg(F.sum("n_words")).first()[0] or 0
+    if total <= WORDS_AT_ONCE:
+        yield [(r.name, bytes(r.part)) for r in parts.collect()]
+        return
+    keyed = parts.select("name", "part", "n_words", F.xxhash64("name", "part").alias("key"), F.lit(0).alias("all"))
+    block = F.expr(f"start div {WORDS_AT_ONCE}").alias("block")
+    placed = saved(with_start(keyed, "all", "key", "n_words").select("name", "part", block), "benchmark-blocks")
+    for k in range(total // WORDS_AT_ONCE + 1):
+        yield [(r.name, bytes(r.part)) for r in placed.where(F.col("block") == k).select("name", "part").collect()]
 
 
 @lru_cache(maxsize=1)
 def prepared(block: tuple[tuple[str | None, bytes], ...], window: int) -> Items:
     """The automaton of a block; a worker keeps the last one for its next tasks."""
-    return Items([(name, text.split()) for name, text in block], window)
-
+    return Items(((name, text.split()) for name, text in block), window)
 
-def benchmark_matches(text: Column, benchmark: DataFrame, window: int = WINDOW_WORDS) -> Column:
-    """What each text shares with the items of ``benchmark`` (item_id, text).
 
-    A struct of n_words; n_hit, the words inside any occurring window; items, the
-    ids of the items concerned as sorted strings (null ids are left out); and
-    spans, the character offsets of the hit stretches in the original text. A null
-    text has no words.
-    """
-    blocks = benchmark.sparkSession.sparkContext.broadcast([tuple(b) for b in item_blocks(benchmark)])
+def searched(spark: SparkSession, block: list[tuple[str | None, bytes]], window: int, returns: str) -> Callable[[Column], Column]:
+    """A column function that searches texts for a block of items; ``returns`` is MATCHES or FOUND."""
+    shipped = spark.sparkContext.broadcast(tuple(block))
 
     def run(texts: Iterator[bytes]) -> pa.Array:
-        texts = list(texts)
-        found: list[list[tuple[int, int, str | None]]] = [[] for _ in texts]
-        for block in blocks.value:
-            items = prepared(block, window)
-            for t, own in zip(texts, found, strict=True):
-                own += [(m.first, m.last, items.names[m.item]) for m in items.matches(t.translate(LOWER_WORDS).split())]
-        return pa.array([summary(t, own) for t, own in zip(texts, found, strict=True)], MATCH_TYPE)
+        items = prepared(shipped.value, window)
+        found = ((t, *items.search(t.translate(LOWER_WORDS).split())) for t in texts)
+        if returns == MATCHES:
+            return pa.array([summary(*f) for f in found], MATCH_TYPE)
+        return pa.array([{"runs": [{"first": a, "last": b} for a, b in runs], "items": list(names)} for _, runs, names in found], FOUND_TYPE)
+
+    return per_text(run, returns)
 
-    return per_text(run, MATCHES)(text)
+
+def with_matches(docs: DataFrame, benchmark: DataFrame, column: str, window: int = WINDOW_WORDS) -> DataFrame:
+    """``docs`` with what each ``text`` shares with the items of ``benchmark`` (item_id, text).
+
+    ``column`` is a struct of n_words; n_hit, the words inside any occurring window; items,
+    the ids of the items concerned as sorted strings (null ids are left out); and spans,
+    the character offsets of the hit stretches in the original text. A null text has no
+    words.
+
+    A benchmark of up to WORDS_AT_ONCE words takes one pass without a shuffle. A larger
+    one takes a pass for each block, which keeps only what was found by digest of the
+    text; copies of a text are searched each, but their finds are stored once.
+    """
+    spark, blocks = docs.sparkSession, item_blocks(benchmark, window)
+    block, following = next(blocks), next(blocks, None)
+    if following is None:
+        return docs.withColumn(column, searched(spark, block, window, MATCHES)(F.col("text")))
+    digest, found = F.sha2(F.col("text"), 256), None
+    for block in chain([block, following], blocks):
+        finds = docs.select(digest.alias("digest"), searched(spark, block, window, FOUND)(F.col("text")).alias("found"))
+        finds = saved(finds.where(F.size("found.runs") > 0).groupBy("digest").agg(F.first("found").alias("found")), "benchmark-finds")
+        found = finds if found is None else found.unionByName(finds)
+    gather = lambda field: F.flatten(F.collect_list(f"found.{field}")).alias(field)
+    per_digest = found.groupBy("digest").agg(gather("runs"), gather("items")).select("digest", F.struct("runs", "items").alias("found"))
+    key, own = free_name(docs, "digest"), free_name(docs, "found")
+    joined = docs.withColumn(key, digest).join(per_digest.toDF(key, own), key, "left")
+    return joined.withColumn(column, summaries(F.col("text"), F.col(own))).select(*(F.col(f"`{c}`") for c in docs.columns if c != column), column)
 
 
 SPAN_TYPE = pa.struct([("start", pa.int32()), ("end", pa.int32())])
 MATCH_TYPE = pa.struct(
     [("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())), ("spans", pa.list_(SPAN_TYPE))]
 )
+RUN_TYPE = pa.struct([("first", pa.int32()), ("last", pa.int32())])
+FOUND_TYPE = pa.struct([("runs", pa.list_(RUN_TYPE)), ("items", pa.list_(pa.string()))])
+
 
+def summaries(text: Column, found: Column) -> Column:
+    """The result of each text from what all blocks found in it (null: nothing)."""
 
-def summary(text: bytes, found: list[tuple[int, int, str | None]]) -> dict:
-    """The result row of a text: overlapping runs merged and mapped to its characters."""
+    def run(texts: pa.Array, finds: pa.Array) -> pa.Array:
+        rows = zip(each_text(texts), finds, strict=True)
+        given = ((t, f.as_py() or {"runs": [], "items": []}) for t, f in rows)
+        return pa.array([summary(t, merged((r["first"], r["last"]) for r in f["runs"]), f["items"]) for t, f in given], MATCH_TYPE)
+
+    run.__annotations__ = {"texts": pa.Array, "finds": pa.Array, "return": pa.Array}
+    return F.arrow_udf(run, MATCHES).asNondeterministic()(text, found)
+
+
+def summary(text: bytes, runs: list[list[int]], items: Iterable[str]) -> dict:
+    """The result row of a text, with its stretches mapped to characters."""
     clean = text.translate(LOWER_WORDS)
-    if not found:
+    if not runs:
         return {"n_words": len(clean.split()), "n_hit": 0, "items": [], "spans": []}
     places = [m.span() for m in re.finditer(rb"[^ ]+", clean)]
-    runs: list[list[int]] = []
-    for first, last, _ in sorted(found, key=lambda x: x[:2]):
-        if runs and first <= runs[-1][1]:
-            runs[-1][1] = max(runs[-1][1], last)
-        else:
-            runs.append([first, last])
     chars = lambda at: len(text[:at].decode())
     return {
         "n_words": len(places),
         "n_hit": sum(b - a for a, b in runs),
-        "items": sorted({name for *_, name in found if name is not None}),
+        "items": sorted(set(items)),
         "spans": [{"start": chars(places[a][0]), "end": chars(places[b - 1][1])} for a, b in runs],
     }
 
@@ -171,7 +245,7 @@ def document_contamination(spark, sf_dir: str) -> DataFrame:
     """
     docs, benchmark = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark")
     m = F.col("matches")
-    return docs.select("doc_id", benchmark_matches(F.col("text"), benchmark).alias("matches")).select(
+    return with_matches(docs.select("doc_id", "text"), benchmark, "matches").select(
         "doc_id",
         m["n_words"].alias("n_words"),
         m["n_hit"].alias("n_hit"),
@@ -185,5 +259,5 @@ def document_contamination(spark, sf_dir: str) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the contaminated documents; columns unchanged."""
     matches = free_name(docs, "matches")
-    found = docs.withColumn(matches, benchmark_matches(docs["text"], benchmark))
+    found = with_matches(docs, benchmark, matches)
     return found.where(~contaminated(F.col(matches))).drop(matches)

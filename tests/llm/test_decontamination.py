@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import pytest
 
 from corpuskit.llm import decontamination
-from corpuskit.llm.decontamination import benchmark_matches, drop_contaminated
+from corpuskit.llm.decontamination import drop_contaminated, with_matches
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -45,13 +46,14 @@ def made_up_tables() -> tuple[list[tuple], list[tuple]]:
     return items, [*docs, (160, None), (161, ""), (162, "...")]
 
 
-@pytest.mark.parametrize("words_at_once", [1_000_000, 30])
-def test_matches_brute_force(spark, monkeypatch, words_at_once):
+@pytest.mark.parametrize(("words_at_once", "part_words"), [(1_000_000, 100_000), (1_000_000, 20), (90, 30)])
+def test_matches_brute_force(spark, monkeypatch, words_at_once, part_words):
     monkeypatch.setattr(decontamination, "WORDS_AT_ONCE", words_at_once)
+    monkeypatch.setattr(decontamination, "PART_WORDS", part_words)
     items, docs = made_up_tables()
     table = spark.createDataFrame(docs, "doc_id bigint, text string")
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
-    got = table.select("doc_id", "text", benchmark_matches(table["text"], benchmark).alias("m")).collect()
+    got = with_matches(table, benchmark, "m").collect()
     assert len(got) == len(docs)
     for row in got:
         assert (row.m.n_words, row.m.n_hit, row.m["items"]) == slow_match(row.text, items), row.text
@@ -68,3 +70,19 @@ def test_filter_keeps_columns_and_clean_rows(spark):
     assert {r.doc_id for r in kept.collect()} == {2, 3, None}
     assert drop_contaminated(docs, benchmark.limit(0)).count() == 4
     assert drop_contaminated(docs.limit(0), benchmark).count() == 0
+
+
+def test_blocks_hold_bounded_shares_of_the_items(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "WORDS_AT_ONCE", 100)
+    monkeypatch.setattr(decontamination, "PART_WORDS", 40)
+    rows = [(k, " ".join(f"w{k}x{i}" for i in range(n))) for k, n in enumerate([500, *[10] * 30])]
+    blocks = list(decontamination.item_blocks(spark.createDataFrame(rows, "item_id bigint, text string"), 13))
+    assert max(sum(len(part.split()) for _, part in b) for b in blocks) < 100 + 40
+    assert {int(name) for b in blocks for name, _ in b} == set(range(31))
+
+
+def test_repetitive_texts_take_linear_time():
+    items = decontamination.Items([("a", [b"x"] * 20_000)], 13)
+    start = time.perf_counter()
+    assert items.search([b"x"] * 200_000) == ([[0, 200_000]], {"a"})
+    assert time.perf_counter() - start < 10
