@@ -14,7 +14,7 @@ from corpuskit.functions.text import decode_utf8, starts_with_bom
 from corpuskit.operators import counts, documents
 from corpuskit.plans.corpus_sql import ACCEPTED_FILES_SQL, DECODED_CTES_SQL, TOKENS_CTES_SQL
 from corpuskit.sources.listing import accepted_entries, accepted_files, distinct_paths
-from corpuskit.sources.tables import corpus_files
+from corpuskit.sources.tables import corpus_files, listed_files
 
 
 def accepted(spark: SparkSession, tables_dir: str, root: str = TRAIN_ROOT) -> DataFrame:
@@ -90,20 +90,32 @@ def class_totals(spark: SparkSession, tables_dir: str, root: str = TRAIN_ROOT) -
     return counts.class_totals(accepted(spark, tables_dir, root))
 
 
-def class_length_summary(spark: SparkSession, tables_dir: str, root: str = TRAIN_ROOT) -> DataFrame:
+def class_length_summary(
+    spark: SparkSession, tables_dir: str, root: str = TRAIN_ROOT, facts: DataFrame | None = None
+) -> DataFrame:
     """Count, minimum, maximum, mean and median document length per class.
 
-    Token counts are taken where each file is read; only they are shuffled.
+    Token counts are taken where each file is read; only they are shuffled. With the
+    stored ``facts`` of the files no content is read.
     """
-    lengths = distinct_paths(counts.token_lengths(entries(spark, tables_dir, root)))
+    if facts is None:
+        lengths = counts.token_lengths(entries(spark, tables_dir, root))
+    else:
+        lengths = accepted_entries(listed_files(spark, tables_dir, facts), [root], also=["n_tokens"])
+    lengths = distinct_paths(lengths.select("path", "doc_class", "n_tokens"))
     return counts.class_length_summary(lengths)
 
 
-def class_storage_report(spark: SparkSession, tables_dir: str, root: str = TRAIN_ROOT) -> DataFrame:
-    """Per class: files, bytes, empty and small files, largest file, time span."""
+def class_storage_report(
+    spark: SparkSession, tables_dir: str, root: str = TRAIN_ROOT, facts: DataFrame | None = None
+) -> DataFrame:
+    """Per class: files, bytes, empty and small files, largest file, time span.
+
+    With the stored ``facts`` of the files no content is read.
+    """
     small_limit = 4096
     return (
-        accepted(spark, tables_dir, root)
+        accepted_files(listed_files(spark, tables_dir, facts), [root])
         .groupBy("doc_class")
         .agg(
             F.count(F.lit(1)).alias("n_files"),

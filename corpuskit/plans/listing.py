@@ -5,6 +5,9 @@ into documents and rejects; the other reports compare classes across the
 train/test split and against the class catalogue. Everything per class is
 aggregated first (one row per class) and only then joined, so the joins are
 between small results that adaptive execution broadcasts at run time.
+
+Reports with an argument ``facts`` take the stored table of file facts there (see
+``corpuskit.plans.facts``) and then read no file content.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from corpuskit.sources.listing import (
     paths_outside,
     rejected_entries as rejected,
 )
-from corpuskit.sources.tables import class_dirs, corpus_files, packed_records
+from corpuskit.sources.tables import class_dirs, corpus_files, listed_files, packed_records
 
 
 def _location(spark: SparkSession, location: str | None, job: str, tables_dir: str) -> str:
@@ -44,33 +47,35 @@ def check_within_roots(listing: DataFrame, roots=BOTH_ROOTS) -> None:
         raise ValueError(f"listed path outside the corpus roots: {outside[0]['path']!r}")
 
 
-def rejected_entries(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+def rejected_entries(
+    spark: SparkSession, tables_dir: str, location: str | None = None, facts: DataFrame | None = None
+) -> DataFrame:
     """Quarantine: entries under the roots that are not documents, with the
     reason, written as their own table; returns the written table."""
     loc = _location(spark, location, "rejected_entries", tables_dir)
-    gen = _write_table(rejected(corpus_files(spark, tables_dir), BOTH_ROOTS), loc)
+    gen = _write_table(rejected(listed_files(spark, tables_dir, facts), BOTH_ROOTS), loc)
     return spark.read.parquet(gen)
 
 
 def corpus_manifest(
-    spark: SparkSession, tables_dir: str, quarantine_location: str | None = None
+    spark: SparkSession, tables_dir: str, quarantine_location: str | None = None, facts: DataFrame | None = None
 ) -> DataFrame:
     """Every accepted file of both roots with split, class, name and size.
 
     Fails if a listed path lies outside both roots, and writes the rejected
     entries to the quarantine table before returning the manifest.
     """
-    listing = corpus_files(spark, tables_dir)
+    listing = listed_files(spark, tables_dir, facts)
     check_within_roots(listing, BOTH_ROOTS)
-    rejected_entries(spark, tables_dir, quarantine_location)
+    rejected_entries(spark, tables_dir, quarantine_location, facts)
     return accepted_files(listing, BOTH_ROOTS).select(
         "path", "split", "doc_class", "file_name", "length", "modified"
     )
 
 
-def _class_files(spark: SparkSession, tables_dir: str, roots=BOTH_ROOTS) -> DataFrame:
+def _class_files(spark: SparkSession, tables_dir: str, facts: DataFrame | None = None, roots=BOTH_ROOTS) -> DataFrame:
     """Accepted files in class directories only (no loose files)."""
-    return accepted_files(corpus_files(spark, tables_dir), roots, allow_loose=False)
+    return accepted_files(listed_files(spark, tables_dir, facts), roots, allow_loose=False)
 
 
 def _split_counts(files: DataFrame) -> DataFrame:
@@ -80,9 +85,9 @@ def _split_counts(files: DataFrame) -> DataFrame:
     )
 
 
-def class_split_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def class_split_counts(spark: SparkSession, tables_dir: str, facts: DataFrame | None = None) -> DataFrame:
     """Train and test files per class and the test share."""
-    return _split_counts(_class_files(spark, tables_dir)).select(
+    return _split_counts(_class_files(spark, tables_dir, facts)).select(
         "doc_class",
         "n_train",
         "n_test",
@@ -90,9 +95,9 @@ def class_split_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def catalog_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+def catalog_coverage(spark: SparkSession, tables_dir: str, facts: DataFrame | None = None) -> DataFrame:
     """Catalogue entries against directories present, byte-exact names."""
-    present = _split_counts(_class_files(spark, tables_dir)).withColumnRenamed("doc_class", "class_dir")
+    present = _split_counts(_class_files(spark, tables_dir, facts)).withColumnRenamed("doc_class", "class_dir")
     catalog = class_dirs(spark, tables_dir).select("class_dir", "label_id", "retired", F.lit(True).alias("_listed"))
     return present.join(catalog, "class_dir", "full").select(
         "class_dir",
@@ -104,9 +109,9 @@ def catalog_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def group_doc_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def group_doc_counts(spark: SparkSession, tables_dir: str, facts: DataFrame | None = None) -> DataFrame:
     """Training files rolled up to catalogue topic groups (NULL: uncatalogued)."""
-    per_class = counts.doc_class_count(_class_files(spark, tables_dir, [TRAIN_ROOT]))
+    per_class = counts.doc_class_count(_class_files(spark, tables_dir, facts, [TRAIN_ROOT]))
     catalog = class_dirs(spark, tables_dir).select(F.col("class_dir").alias("doc_class"), "top_group")
     return (
         per_class.join(catalog, "doc_class", "left")
@@ -118,10 +123,10 @@ def group_doc_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def class_merge_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def class_merge_report(spark: SparkSession, tables_dir: str, facts: DataFrame | None = None) -> DataFrame:
     """Class directories that collapse into one class once packed keys are
     cut at their first underscore."""
-    per_class = counts.doc_class_count(_class_files(spark, tables_dir, [TRAIN_ROOT])).select(
+    per_class = counts.doc_class_count(_class_files(spark, tables_dir, facts, [TRAIN_ROOT])).select(
         "doc_class", class_from_key("doc_class").alias("packed_class"), F.col("doc_count").alias("n_files")
     )
     shared = (
@@ -133,7 +138,7 @@ def class_merge_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_class.join(shared, "packed_class", "left_semi").select("doc_class", "packed_class", "n_files")
 
 
-def exact_duplicate_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
+def exact_duplicate_contents(spark: SparkSession, tables_dir: str, facts: DataFrame | None = None) -> DataFrame:
     """Accepted non-empty files whose bytes equal another path's bytes.
 
     Files are grouped by SHA-256 of their content: the digest is computed
@@ -143,10 +148,12 @@ def exact_duplicate_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
     cheap) joined back on the digest. Both sides of that join are saved first, so
     adaptive execution can split the files of one such content over many tasks.
     """
+    listing = listed_files(spark, tables_dir, facts)
+    digest = ["content_sha256"] if facts is not None else []
     files = store.saved(distinct_paths(
-        accepted_entries(corpus_files(spark, tables_dir), BOTH_ROOTS, allow_loose=False)
+        accepted_entries(listing, BOTH_ROOTS, allow_loose=False, also=digest)
         .where(F.col("length") > 0)
-        .select("path", "split", "doc_class", F.sha2("content", 256).alias("content_sha256"))
+        .select("path", "split", "doc_class", *(digest or [F.sha2("content", 256).alias("content_sha256")]))
     ), "file-digests")
     groups = (
         files.groupBy("content_sha256")

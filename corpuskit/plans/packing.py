@@ -29,7 +29,7 @@ from corpuskit.sinks.packed_store import files_for, write_packed_store
 from corpuskit.sinks.text import read_numbered_lines, write_tsv
 from corpuskit.sources.listing import accepted_files
 from corpuskit.sources.packed_store import read_generation
-from corpuskit.sources.tables import corpus_files, packed_records
+from corpuskit.sources.tables import corpus_files, listed_files, packed_records
 
 DOC_COUNT_FIELDS = ["doc_class", "doc_count"]
 WORD_COUNT_FIELDS = ["doc_class", "word", "word_count"]
@@ -213,11 +213,19 @@ def word_counts_tsv(
 
 
 def tree_class_doc_counts(
-    spark: SparkSession, tables_dir: str, location: str | None = None, root: str = TRAIN_ROOT, num_files: int = 1
+    spark: SparkSession,
+    tables_dir: str,
+    location: str | None = None,
+    root: str = TRAIN_ROOT,
+    num_files: int = 1,
+    facts: DataFrame | None = None,
 ) -> DataFrame:
-    """Accepted files per class (full directory names), also written as sorted TSV."""
+    """Accepted files per class (full directory names), also written as sorted TSV.
+
+    With the stored ``facts`` of the files no content is read.
+    """
     loc = _location(spark, location, "tree_class_doc_counts", tables_dir)
-    docs = accepted_files(corpus_files(spark, tables_dir), [root])
+    docs = accepted_files(listed_files(spark, tables_dir, facts), [root])
     return _write_and_read_counts(counts.doc_class_count(docs), loc, DOC_COUNT_FIELDS, ["doc_class"], num_files)
 
 

@@ -36,15 +36,18 @@ def accepted_entries(
     listing: DataFrame,
     roots: Sequence[str] = (P.TRAIN_ROOT,),
     allow_loose: bool = True,
+    also: Sequence[str] = (),
 ) -> DataFrame:
     """Accepted entries under ``roots`` with repeated entries still present.
 
+    ``also`` names further columns of the listing to keep.
+
     For statistics that repeats cannot change (distinct words, the largest
     file), this avoids the de-duplicating shuffle entirely.
     """
     laid = with_layout(listing, roots, allow_loose)
     return laid.where(F.col("reason").isNull() & F.col("content").isNotNull()).select(
-        "path", "split", "doc_class", "file_name", "modified", "length", "content"
+        "path", "split", "doc_class", "file_name", "modified", "length", "content", *also
     )
 
 

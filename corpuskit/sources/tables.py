@@ -10,6 +10,7 @@ Parquet under one directory, one table per ``<name>.parquet`` path.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CORPUS_FILES_SCHEMA = "path string, modified timestamp, length bigint, content binary"
 PACKED_RECORDS_SCHEMA = "doc_key string, content binary"
@@ -55,6 +56,17 @@ def corpus_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_table(spark, tables_dir, "corpus_files"), "path")
 
 
+def listed_files(spark: SparkSession, tables_dir: str, facts: DataFrame | None = None) -> DataFrame:
+    """The listing for reports that only ask whether a file has content.
+
+    With ``facts`` (from ``corpuskit.plans.facts``) it comes from that table, and readable
+    files have empty bytes as content; the facts follow as further columns.
+    """
+    if facts is None:
+        return corpus_files(spark, tables_dir)
+    return facts.withColumn("content", F.when(F.col("readable"), F.unhex(F.lit(""))))
+
+
 def packed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_table(spark, tables_dir, "packed_records"))
 
