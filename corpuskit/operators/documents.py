@@ -43,15 +43,23 @@ def document_stats(docs: DataFrame) -> DataFrame:
     )
 
 
-def document_word_counts(docs: DataFrame) -> DataFrame:
-    """Occurrences of each word within each document (its bag of words).
+def word_bags(docs: DataFrame) -> DataFrame:
+    """``path, doc_class, bag``: each document's words with their occurrences.
 
-    The grouping key starts with ``path``; when ``docs`` comes out of the
-    path-keyed de-duplication, Spark reuses that partitioning and this
-    aggregate runs without another exchange.
+    ``docs`` has one row for each document, as accepted files do. Its words are sorted and
+    counted within that row, so a task holds the words of one document at a time, however
+    many documents it gets. A document without words has a null bag.
     """
-    return (
-        words(docs, ["path", "doc_class"])
-        .groupBy("path", "doc_class", "word")
-        .agg(F.count(F.lit(1)).alias("word_count"))
+    sorted_words = F.sort_array(tokenize(decode_utf8("content"))).alias("tokens")
+    changes = lambda i: (i == 1) | (F.get("tokens", i - 1) != F.get("tokens", i - 2))
+    starts = F.when(F.size("tokens") > 0, F.filter(F.sequence(F.lit(1), F.size("tokens")), changes))
+    end = lambda k: F.coalesce(F.get("starts", k + 1), F.size("tokens") + 1)
+    counted = F.transform(
+        "starts", lambda i, k: F.struct(F.get("tokens", i - 1).alias("word"), (end(k) - i).cast("long").alias("word_count"))
     )
+    return docs.select("path", "doc_class", sorted_words).withColumn("starts", starts).select("path", "doc_class", counted.alias("bag"))
+
+
+def document_word_counts(docs: DataFrame) -> DataFrame:
+    """Occurrences of each word within each document (see :func:`word_bags`)."""
+    return word_bags(docs).select("path", "doc_class", F.inline("bag"))

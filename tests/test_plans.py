@@ -40,3 +40,8 @@ def test_filters_reach_the_scan(spark):
 def test_top_words_limits_each_class_before_the_exchange(spark):
     p = plan(D.top_words_per_class(spark, tables("sf0.01")))
     assert "WindowGroupLimit" in p
+
+
+def test_words_are_counted_within_each_document(spark):
+    # No hash aggregate holds a row for each word of all of a task's documents.
+    assert "HashAggregate(keys=[path" not in plan(D.document_word_counts(spark, tables("sf0.01")))
