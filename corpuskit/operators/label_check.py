@@ -4,27 +4,62 @@ A file must not vouch for itself, so each is scored by a naive Bayes model of al
 other files. The model is trained once: leaving one file out only lowers the counts
 of its own class by what the file holds, and takes the words that nothing else holds
 out of the vocabulary. Both are known when the file's bag of words meets the counts.
+
+Files are scored in blocks of bounded size. A block gets the counts of its own words once,
+however many of its files have them, so what is shuffled doesn't grow with files times classes.
 """
 
 from __future__ import annotations
 
-import json
-
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpuskit.operators.counts import with_document_markers
+from corpuskit.operators.documents import word_bags
 from corpuskit.operators.naive_bayes import TIE_TOLERANCE, Model
 from corpuskit.sinks.store import saved
 
+#: Tokens in a block of files, the least number of blocks, and words scored at once.
+BLOCK_TOKENS, LEAST_BLOCKS, WORDS_AT_ONCE = 3_000_000, 8, 200_000
+SCORES = "path string, doc_class string, scores array<struct<doc_class:string,score:double>>"
+
 
 def word_class_entries(model: Model) -> DataFrame:
-    """``word, total, entries``: a word's occurrences overall and in each class that has it.
+    """``word, total, classes, counts``: a word's occurrences overall and in each class that
+    has it, by the class's place in ``model.classes``.
 
     Saved, so that the join with documents can split very frequent words."""
-    entry = F.struct("doc_class", F.col("word_count").alias("n"))
+    names = F.split(F.lit("\0".join(c for c, *_ in model.classes)), "\0")
+    entry = F.struct((F.array_position(names, F.col("doc_class")) - 1).alias("k"), F.col("word_count").alias("n"))
     table = model.class_word_counts.groupBy("word").agg(F.sum("word_count").alias("total"), F.collect_list(entry).alias("entries"))
-    return saved(table, "word-class-counts")
+    return saved(table.select("word", "total", F.col("entries.k").alias("classes"), F.col("entries.n").alias("counts")), "word-class-counts")
+
+
+def word_sums(files: pa.Table, words: pa.Table, own: np.ndarray, n_classes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of each file: its tokens, those that other files have too, its words that no other
+    file has, and for each class the sum of its words' log counts there without the file."""
+    row = np.repeat(np.arange(len(files)), files["words"].combine_chunks().value_lengths().to_numpy())
+    n = files["counts"].combine_chunks().flatten().to_numpy()
+    word = pc.index_in(files["words"].combine_chunks().flatten(), value_set=words["word"].combine_chunks()).to_numpy()
+    elsewhere = words["total"].to_numpy()[word] > n
+    count = lambda weights: np.bincount(row, weights, len(files))
+    tokens, known, gone = count(n), count(n * elsewhere), count(~elsewhere)
+    row, n, word = row[elsewhere], n[elsewhere], word[elsewhere]
+    classes, counts = (words[c].combine_chunks().flatten().to_numpy() for c in ("classes", "counts"))
+    length = words["classes"].combine_chunks().value_lengths().to_numpy().astype(np.int64)
+    first, sums = np.cumsum(length) - length, np.zeros(len(files) * n_classes)
+    for start in range(0, len(word), WORDS_AT_ONCE):
+        some = slice(start, start + WORDS_AT_ONCE)
+        found = length[word[some]]
+        at = np.arange(found.sum()) + np.repeat(first[word[some]] - np.cumsum(found) + found, found)
+        file, times = np.repeat(row[some], found), np.repeat(n[some], found)
+        others = counts[at] - np.where(classes[at] == own[file], times, 0)
+        low = row[start] * n_classes
+        part = np.bincount(file * n_classes + classes[at] - low, times * np.log(others + 1))
+        sums[low : low + len(part)] += part
+    return tokens, known, gone, sums.reshape(len(files), n_classes)
 
 
 def leave_one_out_scores(model: Model, docs: DataFrame) -> DataFrame:
@@ -34,50 +69,35 @@ def leave_one_out_scores(model: Model, docs: DataFrame) -> DataFrame:
     of its share of them, plus the add-one smoothed log probability of each of the
     file's words that other files have.
     """
-    bag = (
-        with_document_markers(docs, ["path", "doc_class"])
-        .groupBy("path", F.col("doc_class").alias("own"), "word")
-        .agg(F.count("word").alias("n"))
-    )
-    only_here = F.col("total") == F.col("n")
-    elsewhere = lambda e: e["n"] - F.when(e["doc_class"] == F.col("own"), F.col("n")).otherwise(0)
-    logs = F.transform("entries", lambda e: F.struct(e["doc_class"].alias("doc_class"), (F.col("n") * F.log(elsewhere(e) + 1)).alias("s")))
-    # The entry without a class stands for the word itself, or for a file without words.
-    itself = F.array(F.struct(F.lit(None).cast("string").alias("doc_class"), F.lit(0.0).alias("s")))
-    by_class = (
-        bag.join(word_class_entries(model), "word", "left")
-        .select("path", "own", "n", only_here.alias("only_here"), F.explode(F.when(only_here | F.col("total").isNull(), itself).otherwise(F.concat(logs, itself))).alias("e"))
-        .groupBy("path", "own", F.col("e.doc_class").alias("doc_class"))
-        .agg(
-            F.sum("e.s").alias("s"),
-            F.sum("n").alias("tokens"),
-            F.sum(F.when(~F.col("only_here"), F.col("n")).otherwise(0)).alias("known"),
-            F.count(F.when(F.col("only_here"), 1)).alias("gone"),
-        )
-    )
-    of_file = lambda column: F.max(F.when(F.col("doc_class").isNull(), F.col(column))).alias(column)
-    per_file = by_class.groupBy("path", "own").agg(
-        of_file("tokens"),
-        of_file("known"),
-        of_file("gone"),
-        F.map_from_entries(F.collect_list(F.when(F.col("doc_class").isNotNull(), F.struct("doc_class", "s")))).alias("sums"),
+    names, vocabulary = [c for c, *_ in model.classes], model.vocab_size
+    class_tokens, class_docs = np.array([t for *_, t in model.classes]), np.array([model.class_docs[c] for c in names])
+    blocks = max(LEAST_BLOCKS, -(-int(class_tokens.sum()) // BLOCK_TOKENS))
+    listed = lambda field, kind: F.coalesce(F.col(f"bag.{field}"), F.array().cast(f"array<{kind}>"))
+    bags = saved(
+        word_bags(docs).select(
+            "path",
+            "doc_class",
+            listed("word", "string").alias("words"),
+            listed("word_count", "bigint").alias("counts"),
+            F.pmod(F.xxhash64("path"), F.lit(blocks)).alias("block"),
+        ),
+        "word-bags",
     )
-    constants = F.from_json(F.lit(class_sizes_json(model)), "array<struct<doc_class:string,docs:bigint,tokens:bigint>>")
-    others = F.lit(sum(model.class_docs.values()) - 1)
-
-    def score(c):
-        mine = c["doc_class"] == F.col("own")
-        size = c["tokens"] - F.when(mine, F.col("tokens")).otherwise(0) + model.vocab_size - F.col("gone")
-        words = F.coalesce(F.col("sums")[c["doc_class"]], F.lit(0.0)) - F.when(F.col("known") > 0, F.col("known") * F.log(size)).otherwise(0)
-        prior = F.log((c["docs"] - F.when(mine, 1).otherwise(0)) / others)
-        return F.struct(c["doc_class"].alias("doc_class"), (prior + words).alias("score"))
-
-    left = F.filter(constants, lambda c: (c["docs"] > 1) | (c["doc_class"] != F.col("own")))
-    return per_file.select("path", F.col("own").alias("doc_class"), F.transform(left, score).alias("scores"))
-
-
-def class_sizes_json(model: Model) -> str:
-    return json.dumps([{"doc_class": c, "docs": model.class_docs[c], "tokens": t} for c, _, t in model.classes])
+    needed = bags.select(F.col("block").alias("needed_by"), F.explode("words").alias("word")).distinct().join(word_class_entries(model), "word")
+
+    def score(files: pa.Table, words: pa.Table) -> pa.Table:
+        own = pc.index_in(files["doc_class"].combine_chunks(), value_set=pa.array(names, pa.string())).to_numpy()
+        tokens, known, gone, sums = word_sums(files, words, own, len(names))
+        mine = own[:, None] == np.arange(len(names))
+        size = class_tokens - mine * tokens[:, None] + vocabulary - gone[:, None]
+        left = class_docs - mine
+        scores = np.log(np.maximum(left, 1) / (class_docs.sum() - 1 or 1)) + sums - known[:, None] * np.log(np.maximum(size, 1))
+        judged = left > 0
+        entries = pa.StructArray.from_arrays([pa.array(names, pa.string()).take(pa.array(np.nonzero(judged)[1])), pa.array(scores[judged])], ["doc_class", "score"])
+        ends = pa.array(np.concatenate([[0], np.cumsum(judged.sum(axis=1))]), pa.int32())
+        return pa.table({"path": files["path"], "doc_class": files["doc_class"], "scores": pa.ListArray.from_arrays(ends, entries)})
+
+    return bags.groupBy("block").cogroup(needed.groupBy("needed_by")).applyInArrow(score, SCORES)
 
 
 def suspect_labels(model: Model, docs: DataFrame) -> DataFrame:
