@@ -62,4 +62,6 @@ def word_bags(docs: DataFrame) -> DataFrame:
 
 def document_word_counts(docs: DataFrame) -> DataFrame:
     """Occurrences of each word within each document (see :func:`word_bags`)."""
-    return word_bags(docs).select("path", "doc_class", F.inline("bag"))
+    # Before a plain ``inline`` Spark tests each bag for being empty, which counts its words
+    # again for every word.
+    return word_bags(docs).select("path", "doc_class", F.inline_outer("bag")).where(F.col("word").isNotNull())

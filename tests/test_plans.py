@@ -45,3 +45,7 @@ def test_top_words_limits_each_class_before_the_exchange(spark):
 def test_words_are_counted_within_each_document(spark):
     # No hash aggregate holds a row for each word of all of a task's documents.
     assert "HashAggregate(keys=[path" not in plan(D.document_word_counts(spark, tables("sf0.01")))
+
+
+def test_words_are_counted_once(spark):
+    assert plan(D.document_word_counts(spark, tables("sf0.01"))).count("sort_array") == 1
