@@ -37,13 +37,14 @@ from pyspark.sql import functions as F
 
 from corpuskit.functions.paths import TRAIN_ROOT
 from corpuskit.operators import changes as C
-from corpuskit.operators.documents import document_word_counts, words
+from corpuskit.operators.documents import word_bags, words
 from corpuskit.sinks import store
 from corpuskit.sources.listing import accepted_entries, accepted_files
 from corpuskit.sources.tables import FILE_CHANGES_SCHEMA
 
 #: Bytes of listed files whose words share a bucket of the word index, and most buckets.
-BUCKET_BYTES, MOST_BUCKETS = 256 << 20, 100_000
+#: A task sorts the words of a bucket in memory, at several times this size.
+BUCKET_BYTES, MOST_BUCKETS = 64 << 20, 100_000
 
 
 def read_change_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -155,19 +156,21 @@ class TreeFold:
         return spark.read.parquet(written[-1])
 
     def _word_index(self, spark: SparkSession) -> tuple[DataFrame, int]:
-        """Words of each accepted listed file (``path, doc_class, word, n``), and the
-        number of buckets they are stored in; written once under the job location."""
-        loc = f"{self.location}/word-index"
+        """Words of each accepted listed file (``path, doc_class, bucket, word, n``), and the
+        number of buckets they are stored in; written once under the job location, in one
+        row for each file."""
+        loc = f"{self.location}/word-bags"
         written = store.committed_generations(spark, loc)
         if not written:
             size = self.listing.agg(F.sum("length")).first()[0] or 0
             buckets = min(MOST_BUCKETS, 8 + size // BUCKET_BYTES)
             docs = accepted_files(self.listing, [self.root])
-            index = document_word_counts(docs).withColumnRenamed("word_count", "n").withColumn("bucket", bucket_of("path", buckets))
+            index = word_bags(docs).withColumn("bucket", bucket_of("path", buckets))
             written = [f"{store.new_generation(spark, loc)}-{buckets}"]
             index.repartition(buckets, "bucket").sortWithinPartitions("bucket", "path").write.partitionBy("bucket").parquet(written[0])
-        schema = "path string, doc_class string, word string, n bigint, bucket int"
-        return spark.read.schema(schema).parquet(written[-1]), int(written[-1].rsplit("-", 1)[1])
+        schema = "path string, doc_class string, bag array<struct<word:string,word_count:bigint>>, bucket int"
+        index = spark.read.schema(schema).parquet(written[-1]).select("path", "doc_class", "bucket", F.inline("bag"))
+        return index.withColumnRenamed("word_count", "n"), int(written[-1].rsplit("-", 1)[1])
 
     def _listed_words(self, old: DataFrame, new: DataFrame) -> DataFrame:
         """What listed files add to the word counts when ``new`` versions follow ``old``
