@@ -16,12 +16,33 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuskit.sinks import store
 from corpuskit.sources.listing import accepted_files
 
+#: Bytes that opening a file counts for when files are dealt out to tasks. Spark's own 4 MB
+#: give a task some 30 files, so that a tree of small files needs a task for every 30.
+OPEN_COST = 1 << 16
+
+
+def _small_files_session(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark``, except that its scans put many small files in a task."""
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            own.conf.set(key, value)
+    own.conf.set("spark.sql.files.openCostInBytes", str(OPEN_COST))
+    return own
+
+
+def _listed(raw: DataFrame) -> pa.Table:
+    """The file index of a scan, fetched in one piece: file by file it takes longer than the scan."""
+    names = raw.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join("\n", raw._jdf.inputFiles())
+    return pa.table({"raw": pa.array(names.split("\n") if names else [], pa.string())})
+
 
 def _uri(raw):
     """Index paths are percent-encoded ``file:///`` URIs; scanned paths are
@@ -34,21 +55,21 @@ def scan_whole_files(
     spark: SparkSession, paths: str | Sequence[str], recursive: bool = True, keep_empty: bool = True
 ) -> DataFrame:
     """Every file under ``paths`` as ``path, modified, length, content``."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
+    reader = _small_files_session(spark).read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
     raw = reader.load(paths if isinstance(paths, str) else list(paths))
     files = raw.select(
         "path", F.col("modificationTime").alias("modified"), F.col("length").cast("long"), "content"
     )
     if not keep_empty:
-        return files
-    index = spark.createDataFrame([(p,) for p in raw.inputFiles()], "raw string").select(_uri("raw").alias("path"))
+        return spark.createDataFrame([], files.schema).unionByName(files)
+    index = spark.createDataFrame(_listed(raw)).select(_uri("raw").alias("path"))
     empty = index.join(files.select("path"), "path", "left_anti").select(
         "path",
         F.lit(None).cast("timestamp").alias("modified"),
         F.lit(0).cast("long").alias("length"),
         F.unhex(F.lit("")).alias("content"),
     )
-    return files.unionByName(empty)
+    return empty.unionByName(files).select(files.columns)
 
 
 def scan_class_dirs(spark: SparkSession, root: str, keep_empty: bool = True) -> DataFrame:

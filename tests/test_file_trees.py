@@ -177,3 +177,10 @@ def test_whole_file_scan_can_skip_empty_files(spark, scratch):
     root = write_tree(scratch, EDGE)
     names = {os.path.relpath(local(r.path), root) for r in scan_whole_files(spark, root, keep_empty=False).collect()}
     assert "ws/empty.txt" not in names and "ws/blank.txt" in names
+
+
+def test_many_small_files_share_a_task(spark, scratch):
+    root = write_tree(scratch, {f"c/{k}.txt": b"word" for k in range(400)})
+    files = scan_whole_files(spark, root, keep_empty=False)
+    assert files.count() == 400 and files.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+    assert files.sparkSession is spark
