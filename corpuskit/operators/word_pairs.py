@@ -8,13 +8,26 @@ from pyspark.sql import functions as F
 from corpuskit.operators.documents import tokenized
 from corpuskit.sinks.store import saved
 
+#: Bytes of files whose pairs one task counts. Most pairs are rare, so the counts take some
+#: ten times that memory.
+BYTES_AT_ONCE = 32 << 20
+
+
+def in_even_parts(docs: DataFrame) -> DataFrame:
+    """``docs`` dealt out by path, BYTES_AT_ONCE to a part, or in smaller parts for all cores."""
+    total = docs.agg(F.sum("length")).first()[0] or 0
+    return docs.repartition(max(docs.sparkSession.sparkContext.defaultParallelism, -(-total // BYTES_AT_ONCE)), "path")
+
 
 def class_pair_counts(docs: DataFrame) -> DataFrame:
     """``doc_class, first_word, second_word, pair_count``: occurrences of two words next to
     each other, in that order."""
     tokens = F.col("tokens")
-    neighbours = F.arrays_zip(F.slice(tokens, F.lit(1), F.size(tokens) - 1).alias("first"), F.slice(tokens, F.lit(2), F.size(tokens) - 1).alias("second"))
-    pairs = tokenized(docs).where(F.size(tokens) > 1).select("doc_class", F.explode(neighbours).alias("p"))
+    n = F.greatest(F.size(tokens) - 1, F.lit(0))
+    neighbours = F.arrays_zip(F.slice(tokens, F.lit(1), n).alias("first"), F.slice(tokens, F.lit(2), n).alias("second"))
+    # A plain ``explode`` or a filter on the tokens is also evaluated before ``docs`` are
+    # dealt out, which splits every text twice.
+    pairs = tokenized(docs).select("doc_class", F.explode_outer(neighbours).alias("p")).where(F.col("p").isNotNull())
     return pairs.groupBy("doc_class", F.col("p.first").alias("first_word"), F.col("p.second").alias("second_word")).agg(F.count(F.lit(1)).alias("pair_count"))
 
 
@@ -40,7 +53,7 @@ def marker_pairs(docs: DataFrame, k: int = 20) -> DataFrame:
     class's pairs than of all pairs qualify. Each task keeps ``k`` pairs of a class before
     they are brought together, so a class with very many pairs isn't gathered.
     """
-    counts = saved(class_pair_counts(docs), "class-pair-counts")
+    counts = saved(class_pair_counts(in_even_parts(docs)), "class-pair-counts")
     classes = dict(counts.groupBy("doc_class").agg(F.sum("pair_count")).collect())
     if not classes:
         return counts.select("doc_class", F.lit(0).cast("bigint").alias("rank"), "first_word", "second_word", "pair_count", F.lit(0.0).alias("score"))

@@ -4,6 +4,7 @@ every exchange, no Python in the counting path, reuse of partitioning."""
 from __future__ import annotations
 
 from conftest import tables
+from corpuskit.operators import word_pairs
 from corpuskit.plans import documents as D
 from corpuskit.plans import packing as K
 
@@ -49,3 +50,13 @@ def test_words_are_counted_within_each_document(spark):
 
 def test_words_are_counted_once(spark):
     assert plan(D.document_word_counts(spark, tables("sf0.01"))).count("sort_array") == 1
+
+
+def test_pairs_are_counted_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(word_pairs, "BYTES_AT_ONCE", 20_000)
+    docs = D.accepted(spark, tables("sf0.01"))
+    total = docs.agg({"length": "sum"}).first()[0]
+    parts = word_pairs.in_even_parts(docs)
+    assert parts.rdd.getNumPartitions() == -(-total // 20_000) > 4
+    # Texts are split after that step only.
+    assert "make_valid_utf8" not in plan(word_pairs.class_pair_counts(parts)).split("REPARTITION_BY_NUM")[1]
