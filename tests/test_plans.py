@@ -53,10 +53,12 @@ def test_words_are_counted_once(spark):
 
 
 def test_pairs_are_counted_in_parts_of_bounded_size(spark, monkeypatch):
-    monkeypatch.setattr(word_pairs, "BYTES_AT_ONCE", 20_000)
-    docs = D.accepted(spark, tables("sf0.01"))
-    total = docs.agg({"length": "sum"}).first()[0]
+    monkeypatch.setattr(word_pairs, "BYTES_AT_ONCE", 100)
+    files = [(f"f{k}", "c", 10, bytearray(b"one two, x")) for k in range(75)] + [("empty", "c", 0, bytearray())]
+    docs = spark.createDataFrame(files, "path string, doc_class string, length bigint, content binary")
     parts = word_pairs.in_even_parts(docs)
-    assert parts.rdd.getNumPartitions() == -(-total // 20_000) > 4
+    assert parts.rdd.getNumPartitions() == 8
+    counts = sorted(tuple(r) for r in word_pairs.class_pair_counts(parts).collect())
+    assert counts == [("c", "one", "two,", 75), ("c", "two,", "x", 75)]
     # Texts are split after that step only.
     assert "make_valid_utf8" not in plan(word_pairs.class_pair_counts(parts)).split("REPARTITION_BY_NUM")[1]
